@@ -31,7 +31,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(v)
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v == v else None
     if hasattr(v, "to_pydatetime"):
@@ -76,8 +76,29 @@ def diff(spark_rows, duck_rows, limit=5) -> str:
     return f"spark={len(spark_rows)} duck={len(duck_rows)}\nonly spark: {only_a}\nonly duck: {only_b}"
 
 
+def _coarse(row):
+    return tuple(("~", round(v, 3)) if isinstance(v, float) else ("=", repr(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    if Counter(got) == Counter(expected):
+        return True
+    if len(got) != len(expected):
+        return False
+    for a, b in zip(sorted(got, key=_coarse), sorted(expected, key=_coarse)):
+        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
+            return False
+    return True
+
+
 def assert_same(spark_df, con, sql: str):
     cols, expected = rows_of_duck(con, sql)
     got = rows_of_spark(spark_df)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    assert Counter(got) == Counter(expected), diff(got, expected)
+    assert same_rows(got, expected), diff(got, expected)
