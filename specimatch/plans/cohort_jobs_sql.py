@@ -58,7 +58,7 @@ DUAL_TEST_PATIENTS_SQL = RUN + f""",
 k AS (SELECT b.patient_name, m.mrn, cv.display AS pt_location, b.accession_nbr, b.in_lab_dt_tm,
         CASE WHEN b.catalog_cd IN ({codes(C.cbc_orders)}) THEN 'cbc'
              WHEN b.catalog_cd IN ({codes(C.micro_orders)}) THEN 'micro' END AS fam
-      FROM base b LEFT JOIN mrn m ON m.person_id = b.person_id
+      FROM base b LEFT JOIN mrn m ON m.person_id = b.person_id AND m.run_at_utc = b.run_at_utc
       LEFT JOIN code_value cv ON cv.code_value = b.loc_nurse_unit_cd),
 c AS (SELECT patient_name, mrn, pt_location,
         count(DISTINCT row(accession_nbr, in_lab_dt_tm)) AS cbc_events

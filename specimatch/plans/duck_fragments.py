@@ -113,27 +113,66 @@ def mrn_cte(at_utc: str, name: str = "mrn") -> str:
       AND (end_effective_dt_tm IS NULL OR end_effective_dt_tm > {at_utc})) WHERE rn = 1)"""
 
 
-def extract_ctes(start, end, as_of, config: StudyConfig = DEFAULT_CONFIG) -> str:
-    """CTEs ``cbc`` and ``micro``: the two extracts with raw accessions kept."""
+def single_run_cte(start, end, as_of, zone: str = DEFAULT_CONFIG.zone) -> str:
+    return (f"runs AS (SELECT 'run' AS run_kind, {local_ts(as_of)} AS run_as_of, "
+            f"{utc_bound(start, zone)} AS start_utc,"
+            f" {utc_bound(end, zone)} AS end_utc, {utc_bound(as_of, zone)} AS run_at_utc)")
+
+
+def daily_runs_cte(slots, first_day: str = "2024-01-01", last_day: str = "2024-03-31",
+                   zone: str = DEFAULT_CONFIG.zone) -> str:
+    """Runs at (kind, window start, run time) local clock triples on every day of the span."""
+    parts = " UNION ALL ".join(
+        f"SELECT '{kind}' AS run_kind, d + TIME '{end}' AS run_as_of, "
+        f"d + TIME '{start}' AS start_local FROM days"
+        for kind, start, end in slots
+    )
+    return (f"days AS (SELECT CAST(range AS DATE) AS d FROM range(DATE '{first_day}', "
+            f"DATE '{last_day}' + INTERVAL 1 DAY, INTERVAL 1 DAY)),\n"
+            f"run_times AS ({parts}),\n"
+            f"runs AS (SELECT run_kind, run_as_of, {to_utc('start_local', zone)} AS start_utc, "
+            f"{to_utc('run_as_of', zone)} AS end_utc, {to_utc('run_as_of', zone)} AS run_at_utc "
+            f"FROM run_times)")
+
+
+def extract_ctes(start=None, end=None, as_of=None, config: StudyConfig = DEFAULT_CONFIG,
+                 runs_cte: str | None = None) -> str:
+    """CTEs ``cbc``, ``micro`` and ``report`` for one run or a table of runs.
+
+    Every CTE carries ``run_as_of``; raw accessions and person ids are kept.
+    """
     z = config.zone
+    runs = runs_cte or single_run_cte(start, end, as_of, z)
     meanings = ", ".join(lit(m) for m in config.accepted_meanings)
     return f"""WITH
+{runs},
 fmt AS (SELECT service_resource_cd, task_assay_cd, max(decimals) AS decimals
         FROM result_format GROUP BY service_resource_cd, task_assay_cd),
 plain AS (SELECT long_text_id, {plain_text('long_text')} AS plain_text FROM long_text),
-{mrn_cte(utc_bound(as_of, z))},
 base AS (
   SELECT e.*, enc.loc_nurse_unit_cd, p.person_id, p.name_full_formatted AS patient_name,
-         {to_local('e.in_lab_dt_tm', z)} AS in_lab_local
+         {to_local('e.in_lab_dt_tm', z)} AS in_lab_local, r.run_kind, r.run_as_of, r.run_at_utc
   FROM um_charge_event_st e
+  JOIN runs r ON e.in_lab_dt_tm BETWEEN r.start_utc AND r.end_utc
   JOIN encounter enc ON e.encntr_id = enc.encntr_id
   JOIN person p ON e.patient_id = p.person_id
-  WHERE e.in_lab_dt_tm BETWEEN {utc_bound(start, z)} AND {utc_bound(end, z)}
-    AND enc.loc_nurse_unit_cd IN ({codes(config.units)})
+  WHERE enc.loc_nurse_unit_cd IN ({codes(config.units)})
     AND (e.patient_fac_cd IS NULL OR e.patient_fac_cd IN ({codes(config.facilities)}))),
-cbc_rows AS (
-  SELECT DISTINCT b.person_id, b.patient_name, b.accession_nbr, b.in_lab_local, b.catalog_cd,
-    b.loc_nurse_unit_cd, b.activity_type_cd, ad.display AS assay,
+mrn AS (
+  SELECT person_id, run_at_utc, alias AS mrn FROM (
+    SELECT k.person_id, k.run_at_utc, a.alias, row_number() OVER (
+      PARTITION BY k.person_id, k.run_at_utc
+      ORDER BY a.beg_effective_dt_tm DESC, a.alias DESC) AS rn
+    FROM (SELECT DISTINCT person_id, run_at_utc FROM base) k
+    JOIN person_alias a ON a.person_id = k.person_id
+    WHERE a.alias_type = 'MRN' AND a.alias IS NOT NULL
+      AND a.beg_effective_dt_tm <= k.run_at_utc
+      AND (a.end_effective_dt_tm IS NULL OR a.end_effective_dt_tm > k.run_at_utc))
+  WHERE rn = 1),
+cbc_perf AS (
+  SELECT b.run_kind, b.run_as_of, b.run_at_utc, b.person_id, b.patient_name, b.accession_nbr,
+    b.in_lab_local, b.catalog_cd, b.loc_nurse_unit_cd, b.activity_type_cd, ad.display AS assay,
+    pr.perform_result_id, pr.updt_dt_tm AS perform_updt_dt_tm, b.updt_dt_tm AS event_updt_dt_tm,
     {render('tt.cdf_meaning', 'pr.result_value_alpha',
             fmt_decimal('pr.result_value_numeric', 'coalesce(f1.decimals, 2)'),
             'pr.long_text_id', 'lt.plain_text', 'pr.result_value_dt_tm', 'pr.ascii_text',
@@ -158,28 +197,32 @@ cbc_rows AS (
     AND (r.task_assay_cd IS NULL OR r.task_assay_cd IN ({codes(config.assays)}))
     AND pr.result_status_cd IN (SELECT code_value FROM code_value
         WHERE code_set = {config.status_code_set} AND cdf_meaning IN ({meanings}))),
+cbc_rows AS (
+  SELECT DISTINCT run_kind, run_as_of, run_at_utc, person_id, patient_name, accession_nbr, in_lab_local,
+    catalog_cd, loc_nurse_unit_cd, activity_type_cd, assay, cbc_result, reference_low,
+    reference_high FROM cbc_perf),
 cbc AS (
-  SELECT k.patient_name, {fmt_accession('k.accession_nbr')} AS cbc_accession_nbr, m.mrn,
-    k.in_lab_local AS cbc_date_time_in_lab, c1.display AS cbc_order_procedure,
+  SELECT k.run_kind, k.run_as_of, k.patient_name, {fmt_accession('k.accession_nbr')} AS cbc_accession_nbr,
+    m.mrn, k.in_lab_local AS cbc_date_time_in_lab, c1.display AS cbc_order_procedure,
     c2.display AS pt_location, c3.display AS cbc_activity_type, k.assay, k.cbc_result,
     k.reference_low, k.reference_high, k.accession_nbr AS cbc_raw_accession,
     k.person_id AS cbc_person_id
   FROM cbc_rows k
-  LEFT JOIN mrn m ON m.person_id = k.person_id
+  LEFT JOIN mrn m ON m.person_id = k.person_id AND m.run_at_utc = k.run_at_utc
   LEFT JOIN code_value c1 ON c1.code_value = k.catalog_cd
   LEFT JOIN code_value c2 ON c2.code_value = k.loc_nurse_unit_cd
   LEFT JOIN code_value c3 ON c3.code_value = k.activity_type_cd),
 micro_rows AS (
-  SELECT DISTINCT person_id, patient_name, accession_nbr, in_lab_local, catalog_cd,
-    loc_nurse_unit_cd, activity_type_cd
+  SELECT DISTINCT run_kind, run_as_of, run_at_utc, person_id, patient_name, accession_nbr, in_lab_local,
+    catalog_cd, loc_nurse_unit_cd, activity_type_cd
   FROM base WHERE catalog_cd IN ({codes(config.micro_orders)})),
 micro AS (
-  SELECT k.patient_name, {fmt_accession('k.accession_nbr')} AS micro_accession_nbr, m.mrn,
-    k.in_lab_local AS micro_date_time_in_lab, c1.display AS micro_order_procedure,
+  SELECT k.run_kind, k.run_as_of, k.patient_name, {fmt_accession('k.accession_nbr')} AS micro_accession_nbr,
+    m.mrn, k.in_lab_local AS micro_date_time_in_lab, c1.display AS micro_order_procedure,
     c2.display AS pt_location, c3.display AS micro_activity_type,
     k.accession_nbr AS micro_raw_accession, k.person_id AS micro_person_id
   FROM micro_rows k
-  LEFT JOIN mrn m ON m.person_id = k.person_id
+  LEFT JOIN mrn m ON m.person_id = k.person_id AND m.run_at_utc = k.run_at_utc
   LEFT JOIN code_value c1 ON c1.code_value = k.catalog_cd
   LEFT JOIN code_value c2 ON c2.code_value = k.loc_nurse_unit_cd
   LEFT JOIN code_value c3 ON c3.code_value = k.activity_type_cd),
@@ -187,7 +230,8 @@ report AS (
   SELECT c.*, m.micro_accession_nbr, m.micro_date_time_in_lab, m.micro_order_procedure,
     m.micro_activity_type, m.micro_raw_accession, m.micro_person_id
   FROM cbc c JOIN micro m
-    ON c.patient_name IS NOT DISTINCT FROM m.patient_name
+    ON c.run_kind = m.run_kind AND c.run_as_of = m.run_as_of
+   AND c.patient_name IS NOT DISTINCT FROM m.patient_name
    AND c.mrn IS NOT DISTINCT FROM m.mrn
    AND c.pt_location IS NOT DISTINCT FROM m.pt_location)
 """
