@@ -152,3 +152,19 @@ JOIN first f ON f.result_id = pr.result_id
 LEFT JOIN code_value cv ON cv.code_value = pr.result_status_cd
 GROUP BY ALL
 """
+
+PATIENT_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT a.person_id, a.alias_type, trim(a.alias, ' ') AS k
+  FROM person_alias a JOIN person p ON p.person_id = a.person_id
+  WHERE a.alias IS NOT NULL AND trim(a.alias, ' ') <> ''),
+hubs AS (SELECT alias_type, k, min(person_id) AS hub FROM links GROUP BY ALL),
+e AS (SELECT l.person_id AS a, h.hub AS b FROM links l JOIN hubs h
+      ON h.alias_type = l.alias_type AND h.k = l.k WHERE l.person_id <> h.hub),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+reach(a, b) AS (SELECT a, b FROM u UNION SELECT r.a, u.b FROM reach r JOIN u ON r.b = u.a),
+comp AS (SELECT a AS person_id, least(a, min(b)) AS cluster_id FROM reach GROUP BY a),
+c AS (SELECT p.person_id, coalesce(comp.cluster_id, p.person_id) AS cluster_id
+      FROM person p LEFT JOIN comp ON comp.person_id = p.person_id)
+SELECT person_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
+"""
