@@ -111,10 +111,43 @@ def assign_single_run(events: DataFrame, run: SingleRun, zone: str = DEFAULT_CON
     )
 
 
+# Upper bound on the runs of one schedule that may be broadcast: the runs table
+# grows with days x slots of the schedule, never with the data.
+MAX_BROADCAST_RUNS = 200_000
+
+
+def schedule_size(schedule: DaySchedule) -> int:
+    first = datetime.strptime(schedule.first_day, "%Y-%m-%d")
+    last = datetime.strptime(schedule.last_day, "%Y-%m-%d")
+    return ((last - first).days + 1) * len(schedule.slots)
+
+
+def schedule_windows(spark: SparkSession, schedule: DaySchedule,
+                     zone: str = DEFAULT_CONFIG.zone) -> DataFrame:
+    """Every run with its UTC window, once per UTC date the window touches.
+
+    Zones are converted here, on days x slots rows, instead of on every event.
+    """
+    runs = schedule_runs(spark, schedule).select(
+        RUN_AS_OF,
+        F.expr(f"convert_timezone('{zone}', 'UTC', window_start)").alias("__start_utc"),
+        F.expr(f"convert_timezone('{zone}', 'UTC', {RUN_AS_OF})").alias("__end_utc"),
+    )
+    return runs.withColumn(RUN_AT_UTC, F.col("__end_utc")).withColumn(
+        "__utc_day",
+        F.explode(F.sequence(F.to_date("__start_utc"), F.to_date("__end_utc"))),
+    )
+
+
 def assign_day_schedule(
     events: DataFrame, schedule: DaySchedule, zone: str = DEFAULT_CONFIG.zone
 ) -> DataFrame:
-    """Each event once per scheduled run of its local day whose window holds it."""
+    """Each event once per scheduled run whose window holds it.
+
+    Events meet the runs of their UTC arrival date through an equi-join with
+    the small runs table (broadcast: its size is bounded by the schedule),
+    then the exact window test; no per-event time-zone conversion is needed.
+    """
     first = datetime.strptime(schedule.first_day, "%Y-%m-%d")
     last = datetime.strptime(schedule.last_day, "%Y-%m-%d")
     # Coarse constant bounds first so the scan can skip row groups outside the span.
@@ -124,26 +157,13 @@ def assign_day_schedule(
             utc_bound(last.replace(hour=23, minute=59, second=59), zone),
         )
     )
-    day = F.to_date(utc_to_local(F.col("in_lab_dt_tm"), zone))
-    candidates = F.array(
-        *[
-            F.struct(
-                local_to_utc(_at(day, start), zone).alias("start_utc"),
-                local_to_utc(_at(day, end), zone).alias("end_utc"),
-                _at(day, end).alias("as_of"),
-            )
-            for start, end in schedule.slots
-        ]
-    )
+    runs = schedule_windows(events.sparkSession, schedule, zone)
+    if schedule_size(schedule) <= MAX_BROADCAST_RUNS:
+        runs = F.broadcast(runs)
     return (
-        coarse.withColumn("__day", day)
-        .where(F.col("__day").between(F.lit(schedule.first_day).cast("date"),
-                                      F.lit(schedule.last_day).cast("date")))
-        .withColumn("__run", F.explode(candidates))
-        .where(F.col("in_lab_dt_tm").between(F.col("__run.start_utc"), F.col("__run.end_utc")))
-        .withColumn(RUN_AS_OF, F.col("__run.as_of"))
-        .withColumn(RUN_AT_UTC, local_to_utc(F.col("__run.as_of"), zone))
-        .drop("__day", "__run")
+        coarse.join(runs, F.expr("CAST(in_lab_dt_tm AS DATE)") == F.col("__utc_day"))
+        .where(F.col("in_lab_dt_tm").between(F.col("__start_utc"), F.col("__end_utc")))
+        .drop("__utc_day", "__start_utc", "__end_utc")
     )
 
 

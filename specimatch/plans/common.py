@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -16,16 +17,29 @@ def load_tables(spark: SparkSession, tables_dir: str) -> LabTables:
     return LabTables.load(spark, tables_dir)
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Digest of the library's source, so outputs of another version are never resumed."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()[:8]
+
+
 def output_root(spark: SparkSession, tables_dir: str, config: StudyConfig,
                 output_dir: str | None = None) -> str:
-    """Folder of a job's outputs for one extract and configuration.
+    """Folder of a job's outputs for one extract, configuration and library version.
 
-    Outputs of different extracts or study settings never share a folder, so
-    resumable jobs only ever resume their own work.
+    Outputs of different extracts, study settings or code never share a
+    folder, so resumable jobs only ever resume their own work.
     """
     if output_dir:
         return output_dir
     key = hashlib.sha1(
-        (os.path.abspath(tables_dir) + "|" + repr(config)).encode("utf-8")
+        (os.path.abspath(tables_dir) + "|" + repr(config) + "|" + code_fingerprint()).encode()
     ).hexdigest()[:12]
     return job_dir(spark, key)
