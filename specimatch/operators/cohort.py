@@ -8,8 +8,6 @@ is the report's meaning, not an accident.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +18,7 @@ from specimatch.operators.runs import RUN_AS_OF
 
 def null_safe_keys(left_cols: list[str], right_cols: list[str]) -> Column:
     """AND of ``left <=> right`` over paired column names (names must be distinct)."""
-    return reduce(
-        lambda a, b: a & b,
-        [F.col(lc).eqNullSafe(F.col(rc)) for lc, rc in zip(left_cols, right_cols)],
-    )
+    return F.expr(" AND ".join(f"`{lc}` <=> `{rc}`" for lc, rc in zip(left_cols, right_cols)))
 
 
 def match_wide(cbc_wide: DataFrame, micro_wide: DataFrame,
@@ -33,9 +28,8 @@ def match_wide(cbc_wide: DataFrame, micro_wide: DataFrame,
     Output keeps both sides' person ids and raw accessions for audits.
     """
     keys = [RUN_AS_OF, *config.match_keys]
-    micro = micro_wide.select(
-        *[F.col(k).alias(f"__m_{k}") for k in keys],
-        F.col("person_id").alias("micro_person_id"),
+    micro = micro_wide.selectExpr(
+        *[f"{k} AS __m_{k}" for k in keys], "person_id AS micro_person_id",
         "micro_raw_accession", "micro_accession_nbr", "micro_date_time_in_lab",
         "micro_order_procedure", "micro_activity_type",
     )
@@ -56,5 +50,5 @@ def public_report(matched: DataFrame, with_run: bool = False) -> DataFrame:
 
 def key_presence(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Left rows whose keys do (``left_semi``) or do not (``left_anti``) occur on the right."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys]).distinct()
+    r = right.selectExpr(*[f"`{k}` AS `__r_{k}`" for k in keys]).distinct()
     return left.join(r, null_safe_keys(keys, [f"__r_{k}" for k in keys]), how)

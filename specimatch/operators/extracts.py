@@ -69,12 +69,10 @@ def study_events(tagged: DataFrame, tables: LabTables, config: StudyConfig = DEF
     """Run-tagged events of study orders joined to a study-unit encounter and a person."""
     ev = study_order_events(tagged, orders or config.study_orders, config)
     enc = study_unit_encounters(tables.encounter, config)
-    per = tables.person.select(
-        F.col("person_id").alias("person_id"), F.col("name_full_formatted").alias("patient_name")
-    )
+    per = tables.person.selectExpr("person_id", "name_full_formatted AS patient_name")
     return (
         ev.join(enc, "encntr_id")
-        .join(per, F.col("patient_id") == per["person_id"])
+        .join(per, F.expr("patient_id = person_id"))
         .withColumn("family", F.expr(family_sql("catalog_cd", config)))
     )
 
@@ -122,16 +120,15 @@ def cbc_performance_rows(tagged: DataFrame, tables: LabTables,
     res = tables.lab_result.select("result_id", "task_assay_cd").where(
         assay_allowed_sql("task_assay_cd", config)
     )
-    pr = accepted_performances(tables.perform_result, tables.code_value, config).select(
+    pr = accepted_performances(tables.perform_result, tables.code_value, config).selectExpr(
         "perform_result_id", "result_id", "result_type_cd", "reference_range_factor_id",
         "service_resource_cd", "long_text_id", "result_value_alpha", "result_value_numeric",
         "result_value_dt_tm", "ascii_text", "result_code_set_cd",
-        F.col("updt_dt_tm").alias("perform_updt_dt_tm"),
+        "updt_dt_tm AS perform_updt_dt_tm",
     )
-    rrf = tables.reference_range.select(
+    rrf = tables.reference_range.selectExpr(
         "reference_range_factor_id", "normal_ind", "normal_low", "normal_high",
-        F.col("service_resource_cd").alias("range_resource_cd"),
-        F.col("task_assay_cd").alias("range_assay_cd"),
+        "service_resource_cd AS range_resource_cd", "task_assay_cd AS range_assay_cd",
     )
     rows = ev.join(res, "result_id").join(pr, "result_id").join(rrf, "reference_range_factor_id")
     rows = render_performances(rows, tables, config, out_col="cbc_result")
@@ -152,12 +149,10 @@ def _finish(keys: DataFrame, tables: LabTables, prefix: str) -> DataFrame:
 def cbc_extract_wide(tagged: DataFrame, tables: LabTables,
                      config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     rows = cbc_performance_rows(tagged, tables, config)
-    keys = rows.select(
-        RUN_AS_OF, RUN_AT_UTC, "person_id", "patient_name",
-        F.col("accession_nbr").alias("cbc_raw_accession"),
-        F.col("in_lab_local").alias("cbc_date_time_in_lab"),
-        "catalog_cd", "loc_nurse_unit_cd", "activity_type_cd", "assay", "cbc_result",
-        "reference_low", "reference_high",
+    keys = rows.selectExpr(
+        RUN_AS_OF, RUN_AT_UTC, "person_id", "patient_name", "accession_nbr AS cbc_raw_accession",
+        "in_lab_local AS cbc_date_time_in_lab", "catalog_cd", "loc_nurse_unit_cd",
+        "activity_type_cd", "assay", "cbc_result", "reference_low", "reference_high",
     ).distinct()
     return _finish(keys, tables, "cbc")
 
@@ -165,10 +160,9 @@ def cbc_extract_wide(tagged: DataFrame, tables: LabTables,
 def micro_extract_wide(tagged: DataFrame, tables: LabTables,
                        config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     ev = study_events(tagged, tables, config, config.micro_orders)
-    keys = ev.select(
-        RUN_AS_OF, RUN_AT_UTC, "person_id", "patient_name",
-        F.col("accession_nbr").alias("micro_raw_accession"),
-        F.expr(utc_to_local_sql("in_lab_dt_tm", config.zone)).alias("micro_date_time_in_lab"),
+    keys = ev.selectExpr(
+        RUN_AS_OF, RUN_AT_UTC, "person_id", "patient_name", "accession_nbr AS micro_raw_accession",
+        f"{utc_to_local_sql('in_lab_dt_tm', config.zone)} AS micro_date_time_in_lab",
         "catalog_cd", "loc_nurse_unit_cd", "activity_type_cd",
     ).distinct()
     return _finish(keys, tables, "micro")

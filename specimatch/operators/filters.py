@@ -67,9 +67,5 @@ def accepted_performances(
     perform_result: DataFrame, code_value: DataFrame, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Performances whose status is accepted (uncorrelated IN as a left semi join)."""
-    codes = accepted_status_codes(code_value, config).select(
-        F.col("code_value").alias("__status")
-    )
-    return perform_result.join(
-        codes, perform_result["result_status_cd"] == codes["__status"], "left_semi"
-    )
+    codes = accepted_status_codes(code_value, config).selectExpr("code_value AS __status")
+    return perform_result.join(codes, F.expr("result_status_cd = __status"), "left_semi")

@@ -34,8 +34,8 @@ def attach_code_column(
     and unknown codes give NULL.
     """
     key = _fresh("code")
-    side = code_value.select(F.col("code_value").alias(key), F.col(field).alias(out_col))
-    return df.join(side, F.col(code_col) == F.col(key), "left").drop(key)
+    side = code_value.selectExpr(f"code_value AS {key}", f"{field} AS {out_col}")
+    return df.join(side, F.expr(f"{code_col} = {key}"), "left").drop(key)
 
 
 def attach_display(df: DataFrame, code_col: str, out_col: str, code_value: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def attach_meaning(df: DataFrame, code_col: str, out_col: str, code_value: DataF
 def unique_formats(result_format: DataFrame) -> DataFrame:
     """One decimals value per analyzer and assay (rows per pair are copies)."""
     return result_format.groupBy("service_resource_cd", "task_assay_cd").agg(
-        F.max("decimals").alias("decimals")
+        F.expr("max(decimals) AS decimals")
     )
 
 
@@ -63,15 +63,12 @@ def attach_decimals(
 ) -> DataFrame:
     """Display decimals for (analyzer, assay); no row or a NULL key gives the default."""
     r, a = _fresh("res"), _fresh("assay")
-    side = unique_formats(result_format).select(
-        F.col("service_resource_cd").alias(r),
-        F.col("task_assay_cd").alias(a),
-        F.col("decimals").alias(out_col),
+    side = unique_formats(result_format).selectExpr(
+        f"service_resource_cd AS {r}", f"task_assay_cd AS {a}", f"decimals AS {out_col}"
     )
-    joined = df.join(
-        side, (F.col(resource_col) == F.col(r)) & (F.col(assay_col) == F.col(a)), "left"
-    ).drop(r, a)
-    return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(config.default_decimals)))
+    joined = df.join(side, F.expr(f"{resource_col} = {r} AND {assay_col} = {a}"), "left").drop(r, a)
+    return joined.withColumn(out_col,
+                             F.expr(f"coalesce({out_col}, {int(config.default_decimals)})"))
 
 
 def plain_long_text(long_text: DataFrame) -> DataFrame:
@@ -82,15 +79,13 @@ def plain_long_text(long_text: DataFrame) -> DataFrame:
 def attach_plain_text(df: DataFrame, id_col: str, out_col: str, long_text: DataFrame) -> DataFrame:
     """Plain narrative for ``id_col``; ids 0 or below are never looked up."""
     key = _fresh("text")
-    side = plain_long_text(long_text).select(
-        F.col("long_text_id").alias(key), F.col("plain_text").alias(out_col)
-    )
-    return df.join(side, (F.col(id_col) == F.col(key)) & (F.col(id_col) > 0), "left").drop(key)
+    side = plain_long_text(long_text).selectExpr(f"long_text_id AS {key}", f"plain_text AS {out_col}")
+    return df.join(side, F.expr(f"{id_col} = {key} AND {id_col} > 0"), "left").drop(key)
 
 
 def mrn_candidates(person_alias: DataFrame) -> DataFrame:
     """Alias rows that can serve as an MRN: type exactly 'MRN' and a non-NULL alias."""
-    return person_alias.where((F.col("alias_type") == "MRN") & F.col("alias").isNotNull()).select(
+    return person_alias.where("alias_type = 'MRN' AND alias IS NOT NULL").select(
         "person_id", "alias", "beg_effective_dt_tm", "end_effective_dt_tm"
     )
 
@@ -105,7 +100,7 @@ def valid_at(at_utc: str) -> Column:
 
 def best_alias() -> Column:
     """Latest begin wins, then the greatest alias in binary order."""
-    return F.max(F.struct("beg_effective_dt_tm", "alias"))["alias"]
+    return F.expr("max(struct(beg_effective_dt_tm, alias)).alias")
 
 
 def mrn_at(
@@ -117,18 +112,16 @@ def mrn_at(
     the lookup keeps the row count whatever the number of alias rows.
     """
     p, t = _fresh("person"), _fresh("at")
-    keys = df.select(F.col(person_col).alias(p), F.col(at_col).alias(t)).distinct()
+    keys = df.selectExpr(f"{person_col} AS {p}", f"{at_col} AS {t}").distinct()
     cands = mrn_candidates(person_alias)
     resolved = (
-        keys.join(cands, F.col(p) == cands["person_id"])
+        keys.join(cands, F.expr(f"{p} = person_id"))
         .where(valid_at(t))
         .groupBy(p, t)
         .agg(best_alias().alias(out_col))
     )
     return df.join(
-        resolved,
-        (F.col(person_col) == F.col(p)) & (F.col(at_col) == F.col(t)),
-        "left",
+        resolved, F.expr(f"{person_col} = {p} AND {at_col} = {t}"), "left"
     ).drop(p, t)
 
 

@@ -13,8 +13,15 @@ from specimatch.session import job_dir
 from specimatch.sources.tables import LabTables
 
 
+_LOADED: dict[tuple[int, str], LabTables] = {}
+
+
 def load_tables(spark: SparkSession, tables_dir: str) -> LabTables:
-    return LabTables.load(spark, tables_dir)
+    """The source tables of one folder; handles are reused within a session."""
+    key = (id(spark), os.path.abspath(tables_dir))
+    if key not in _LOADED:
+        _LOADED[key] = LabTables.load(spark, tables_dir)
+    return _LOADED[key]
 
 
 @functools.lru_cache(maxsize=1)
