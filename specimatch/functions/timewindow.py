@@ -19,10 +19,23 @@ from specimatch.config import DEFAULT_CONFIG, StudyConfig
 TEXT_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
-def parse_local(text: str | datetime) -> datetime:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` local wall-clock text, keeping the time."""
+def now_local(zone: str = DEFAULT_CONFIG.zone) -> datetime:
+    """The current wall-clock time of the zone, truncated to the second."""
+    from zoneinfo import ZoneInfo
+
+    return datetime.now(ZoneInfo(zone)).replace(tzinfo=None, microsecond=0)
+
+
+def parse_local(text: str | datetime, zone: str = DEFAULT_CONFIG.zone) -> datetime:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` local wall-clock text, keeping the time.
+
+    ``"now"`` is the current local time, read once, so one value fixes both
+    the window and the MRN moment of a run.
+    """
     if isinstance(text, datetime):
         return text.replace(microsecond=0)
+    if text.strip().lower() == "now":
+        return now_local(zone)
     return datetime.strptime(text.strip(), TEXT_FORMAT)
 
 
@@ -45,7 +58,7 @@ class ReportWindow:
 
 def report_window(as_of: str | datetime, config: StudyConfig = DEFAULT_CONFIG) -> ReportWindow:
     """Start at the early start before the cutoff, else at the late start; end at as_of."""
-    run = parse_local(as_of)
+    run = parse_local(as_of, config.zone)
     start_time = config.early_start if run.time() < config.cutoff else config.late_start
     return ReportWindow(run, datetime.combine(run.date(), start_time), run)
 
