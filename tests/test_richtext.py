@@ -10,7 +10,7 @@ from specimatch.functions.richtext import plain_text
 
 
 def tokens_reference(text):
-    """Straightforward left-to-right tokenizer of the rules (test oracle)."""
+    """Straightforward left-to-right tokenizer of the rules, written for the test."""
     if text is None:
         return None
     if not re.match(r"^\s*\{\\rtf", text):
