@@ -38,7 +38,7 @@ from specimatch.operators.lookups import (
     attach_display,
     attach_meaning,
     attach_plain_text,
-    mrn_at,
+    mrn_at_unique_rows,
 )
 from specimatch.operators.runs import RUN_AS_OF, RUN_AT_UTC
 from specimatch.sources.tables import LabTables
@@ -139,7 +139,7 @@ def cbc_performance_rows(tagged: DataFrame, tables: LabTables,
 
 def _finish(keys: DataFrame, tables: LabTables, prefix: str) -> DataFrame:
     """MRN at the run time, displays and accession form for de-duplicated rows."""
-    df = mrn_at(keys, "person_id", RUN_AT_UTC, tables.person_alias)
+    df = mrn_at_unique_rows(keys, "person_id", RUN_AT_UTC, tables.person_alias)
     df = attach_display(df, "catalog_cd", f"{prefix}_order_procedure", tables.code_value)
     df = attach_display(df, "loc_nurse_unit_cd", "pt_location", tables.code_value)
     df = attach_display(df, "activity_type_cd", f"{prefix}_activity_type", tables.code_value)

@@ -125,6 +125,28 @@ def mrn_at(
     ).drop(p, t)
 
 
+def mrn_at_unique_rows(
+    df: DataFrame, person_col: str, at_col: str, person_alias: DataFrame, out_col: str = "mrn"
+) -> DataFrame:
+    """Attach the MRN to rows that are unique in all their columns (after a distinct).
+
+    One left join to the alias candidates and a group-by over the row's own
+    columns: the rows are computed once, where resolving distinct keys and
+    joining back would compute them twice.
+    """
+    cols = df.columns
+    p = _fresh("person")
+    cands = mrn_candidates(person_alias).withColumnRenamed("person_id", p)
+    cond = F.expr(
+        f"{person_col} = {p} AND beg_effective_dt_tm <= {at_col} AND "
+        f"(end_effective_dt_tm IS NULL OR end_effective_dt_tm > {at_col})"
+    )
+    return df.join(cands, cond, "left").groupBy(*cols).agg(
+        F.expr("max(CASE WHEN alias IS NOT NULL THEN struct(beg_effective_dt_tm, alias) END).alias")
+        .alias(out_col)
+    )
+
+
 def mrn_as_of_table(person: DataFrame, person_alias: DataFrame, at_utc: str) -> DataFrame:
     """(person_id, mrn) for every person at one UTC moment."""
     best = (

@@ -24,6 +24,7 @@ from specimatch.functions.timewindow import (
     parse_local,
     report_window,
     utc_bound,
+    utc_bound_sql,
     utc_to_local,
 )
 
@@ -102,9 +103,21 @@ def _at(day: Column, t: time) -> Column:
     )
 
 
+def prune_dates(events: DataFrame, start_local, end_local, zone: str) -> DataFrame:
+    """On a table partitioned by UTC arrival date, keep only the dates a window touches."""
+    if "in_lab_date" not in events.columns:
+        return events
+    return events.where(
+        F.col("in_lab_date").between(
+            F.expr(f"CAST({utc_bound_sql(start_local, zone)} AS DATE)"),
+            F.expr(f"CAST({utc_bound_sql(end_local, zone)} AS DATE)"),
+        )
+    )
+
+
 def assign_single_run(events: DataFrame, run: SingleRun, zone: str = DEFAULT_CONFIG.zone) -> DataFrame:
     """Events in the run's window, tagged with the run; NULL arrivals never qualify."""
-    return events.where(
+    return prune_dates(events, run.start, run.end, zone).where(
         F.col("in_lab_dt_tm").between(utc_bound(run.start, zone), utc_bound(run.end, zone))
     ).withColumns(
         {RUN_AS_OF: local_literal(run.as_of), RUN_AT_UTC: utc_bound(run.as_of, zone)}
@@ -151,11 +164,9 @@ def assign_day_schedule(
     first = datetime.strptime(schedule.first_day, "%Y-%m-%d")
     last = datetime.strptime(schedule.last_day, "%Y-%m-%d")
     # Coarse constant bounds first so the scan can skip row groups outside the span.
-    coarse = events.where(
-        F.col("in_lab_dt_tm").between(
-            utc_bound(first.replace(hour=0, minute=0, second=0), zone),
-            utc_bound(last.replace(hour=23, minute=59, second=59), zone),
-        )
+    lo, hi = first.replace(hour=0, minute=0, second=0), last.replace(hour=23, minute=59, second=59)
+    coarse = prune_dates(events, lo, hi, zone).where(
+        F.col("in_lab_dt_tm").between(utc_bound(lo, zone), utc_bound(hi, zone))
     )
     runs = schedule_windows(events.sparkSession, schedule, zone)
     if schedule_size(schedule) <= MAX_BROADCAST_RUNS:

@@ -177,6 +177,9 @@ def lab_event_ingest(spark: SparkSession, tables_dir: str, config: StudyConfig =
     out = ev.withColumn("accession_nbr", F.expr("nullif(accession_nbr, '')")).withColumn(
         "in_lab_date", F.expr("CAST(in_lab_dt_tm AS DATE)")
     )
+    # Range partitioning by date and time gives few, time-ordered files per date and
+    # splits a busy date over several tasks.
+    out = out.repartitionByRange("in_lab_date", "in_lab_dt_tm")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "in_lab_date"
     ).parquet(path)

@@ -13,14 +13,18 @@ from specimatch.session import job_dir
 from specimatch.sources.tables import LabTables
 
 
-_LOADED: dict[tuple[int, str], LabTables] = {}
+_LOADED: dict[tuple[int, str, str | None], LabTables] = {}
 
 
-def load_tables(spark: SparkSession, tables_dir: str) -> LabTables:
-    """The source tables of one folder; handles are reused within a session."""
-    key = (id(spark), os.path.abspath(tables_dir))
+def load_tables(spark: SparkSession, tables_dir: str, events_path: str | None = None) -> LabTables:
+    """The source tables of one folder; handles are reused within a session.
+
+    ``events_path`` names an ingested, date-partitioned event table to read in
+    place of the raw events, so windowed jobs prune partitions.
+    """
+    key = (id(spark), os.path.abspath(tables_dir), events_path)
     if key not in _LOADED:
-        _LOADED[key] = LabTables.load(spark, tables_dir)
+        _LOADED[key] = LabTables.load(spark, tables_dir, events_path)
     return _LOADED[key]
 
 

@@ -51,23 +51,27 @@ def report_wide(tables: LabTables, run: SingleRun, config: StudyConfig = DEFAULT
 
 
 def cbc_extract(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+                config: StudyConfig = DEFAULT_CONFIG, events_path: str | None = None) -> DataFrame:
     """Verified CBC results of study-unit patients that arrived in the run's window."""
-    cbc, _ = run_extracts(load_tables(spark, tables_dir), SingleRun.at(as_of, config), config)
+    tables = load_tables(spark, tables_dir, events_path)
+    cbc, _ = run_extracts(tables, SingleRun.at(as_of, config), config)
     return public_cbc(cbc)
 
 
 def micro_extract(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                  config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+                  config: StudyConfig = DEFAULT_CONFIG, events_path: str | None = None
+                  ) -> DataFrame:
     """Microbiology orders of study-unit patients that arrived in the run's window."""
-    _, micro = run_extracts(load_tables(spark, tables_dir), SingleRun.at(as_of, config), config)
+    tables = load_tables(spark, tables_dir, events_path)
+    _, micro = run_extracts(tables, SingleRun.at(as_of, config), config)
     return public_micro(micro)
 
 
 def enrollment_report_range(spark: SparkSession, tables_dir: str, start: str = SPAN_START,
-                            end: str = SPAN_END, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+                            end: str = SPAN_END, config: StudyConfig = DEFAULT_CONFIG,
+                            events_path: str | None = None) -> DataFrame:
     """The report for explicit local bounds (both inclusive); the MRN is taken at the end."""
-    tables = load_tables(spark, tables_dir)
+    tables = load_tables(spark, tables_dir, events_path)
     return public_report(report_wide(tables, SingleRun.between(start, end), config))
 
 
@@ -75,9 +79,11 @@ class ReportPublication:
     """One run of the report and its published outputs."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                 config: StudyConfig = DEFAULT_CONFIG, output_dir: str | None = None):
+                 config: StudyConfig = DEFAULT_CONFIG, output_dir: str | None = None,
+                 events_path: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.events_path = events_path
         self.config = config
         self.window = report_window(as_of, config)
         self.stamp = self.window.as_of.strftime("%Y%m%d%H%M%S")
@@ -90,7 +96,7 @@ class ReportPublication:
     # -- rows -------------------------------------------------------------
     def materialize(self) -> "ReportPublication":
         if not self._materialized:
-            tables = load_tables(self.spark, self.tables_dir)
+            tables = load_tables(self.spark, self.tables_dir, self.events_path)
             run = SingleRun(self.window.start, self.window.end, self.window.as_of)
             report_wide(tables, run, self.config).write.mode("overwrite").parquet(self.rows_path)
             self._materialized = True
@@ -170,11 +176,12 @@ class ReportPublication:
 
 
 def enrollment_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                      config: StudyConfig = DEFAULT_CONFIG, output_dir: str | None = None
-                      ) -> DataFrame:
+                      config: StudyConfig = DEFAULT_CONFIG, output_dir: str | None = None,
+                      events_path: str | None = None) -> DataFrame:
     """Every verified CBC result paired with every micro order of the same patient
     name, MRN and unit in the run's window; writes the CSV and the outbox row."""
-    return ReportPublication(spark, tables_dir, as_of, config, output_dir).publish().report()
+    pub = ReportPublication(spark, tables_dir, as_of, config, output_dir, events_path)
+    return pub.publish().report()
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,

@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from specimatch.sources.schemas import SCHEMAS
 
@@ -43,6 +44,16 @@ def read_jdbc_table(
     return conform(reader.load(), name)
 
 
+INGESTED_EVENTS = StructType(
+    SCHEMAS["um_charge_event_st"].fields + [StructField("in_lab_date", DateType(), True)]
+)
+
+
+def read_ingested_events(spark: SparkSession, path: str) -> DataFrame:
+    """The event table written by the ingest job, partitioned by UTC arrival date."""
+    return spark.read.schema(INGESTED_EVENTS).parquet(path)
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Give a result its declared lower-case column names and types."""
     by_lower = {c.lower(): c for c in df.columns}
@@ -68,15 +79,21 @@ class LabTables:
     result_format: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, tables_dir: str) -> "LabTables":
+    def load(cls, spark: SparkSession, tables_dir: str,
+             events_path: str | None = None) -> "LabTables":
+        """Load the tables; ``events_path`` names an ingested event table
+        partitioned by ``in_lab_date`` to read instead of the raw events."""
+
         def r(name: str) -> DataFrame:
             return read_table(spark, tables_dir, name)
 
+        events = r("um_charge_event_st") if events_path is None else read_ingested_events(
+            spark, events_path)
         return cls(
             person=r("person"),
             person_alias=r("person_alias"),
             encounter=r("encounter"),
-            events=r("um_charge_event_st"),
+            events=events,
             lab_result=r("lab_result"),
             perform_result=r("perform_result"),
             long_text=r("long_text"),

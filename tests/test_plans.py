@@ -4,14 +4,15 @@ from specimatch.plans import report
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_window_bounds_reach_the_scan(spark, sf001):
     plan = _plan(report.cbc_extract(spark, sf001))
-    scans = [line for line in plan.split("\n") if "um_charge_event_st" in line]
-    assert scans and all("in_lab_dt_tm" in s and "PushedFilters" in s for s in scans)
-    assert all("GreaterThanOrEqual(in_lab_dt_tm" in s for s in scans)
+    pushed = [line for line in plan.split("\n") if line.startswith("PushedFilters")]
+    assert pushed and any("GreaterThanOrEqual(in_lab_dt_tm" in s and "LessThanOrEqual(in_lab_dt_tm"
+                          in s for s in pushed)
+    assert plan.count("um_charge_event_st.parquet]") == 1
 
 
 def test_no_cartesian_or_python_in_report(spark, sf001):
@@ -23,5 +24,19 @@ def test_no_cartesian_or_python_in_report(spark, sf001):
 
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(report.micro_extract(spark, sf001))
-    lab = [line for line in plan.split("\n") if "perform_result" in line]
-    assert not lab  # the micro extract never touches results
+    assert "perform_result" not in plan  # the micro extract never touches results
+
+
+def test_report_from_ingested_events_prunes_dates(spark, odd, out_dir):
+    import os
+
+    from specimatch.plans.cohort_jobs import lab_event_ingest
+
+    lab_event_ingest(spark, odd, output_dir=out_dir)
+    path = os.path.join(out_dir, "lab_events")
+    pruned = report.cbc_extract(spark, odd, events_path=path)
+    plan = _plan(pruned)
+    filters = [line for line in plan.split("\n") if line.startswith("PartitionFilters")]
+    assert any("in_lab_date" in f and ">=" in f for f in filters)
+    raw = report.cbc_extract(spark, odd)
+    assert sorted(map(tuple, pruned.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
