@@ -77,10 +77,15 @@ def plain_long_text(long_text: DataFrame) -> DataFrame:
 
 
 def attach_plain_text(df: DataFrame, id_col: str, out_col: str, long_text: DataFrame) -> DataFrame:
-    """Plain narrative for ``id_col``; ids 0 or below are never looked up."""
-    key = _fresh("text")
-    side = plain_long_text(long_text).selectExpr(f"long_text_id AS {key}", f"plain_text AS {out_col}")
-    return df.join(side, F.expr(f"{id_col} = {key} AND {id_col} > 0"), "left").drop(key)
+    """Plain narrative for ``id_col``; ids 0 or below are never looked up.
+
+    The raw text is joined first and converted after, so only the narratives
+    the rows refer to are parsed, not the whole text table.
+    """
+    key, raw = _fresh("text"), _fresh("raw")
+    side = long_text.selectExpr(f"long_text_id AS {key}", f"long_text AS {raw}")
+    joined = df.join(side, F.expr(f"{id_col} = {key} AND {id_col} > 0"), "left")
+    return joined.withColumn(out_col, plain_text(raw)).drop(key, raw)
 
 
 def mrn_candidates(person_alias: DataFrame) -> DataFrame:
