@@ -255,3 +255,26 @@ def late_verification_loss(spark: SparkSession, tables_dir: str,
         F.count(F.lit(1)).alias("total_performances"),
         F.count_if(F.col("__loaded") > F.col(RUN_AT_UTC)).alias("late_performances"),
     )
+
+
+def unit_daily_match_rate(spark: SparkSession, tables_dir: str,
+                          config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per local day and study unit: CBC patients of the whole-day window, how many of
+    them also had a micro order there, and the share matched."""
+    tables = load_tables(spark, tables_dir)
+    tagged = assign_day_schedule(tables.events, whole_day(config), config.zone)
+    cbc = cbc_extract_wide(tagged, tables, config)
+    micro = micro_extract_wide(tagged, tables, config)
+    who = [RUN_AS_OF, *KEYS]
+    patients = cbc.select(*who).distinct()
+    matched = key_presence(patients, micro.select(*who).distinct(), who, "left_semi").withColumn(
+        "__m", F.lit(1))
+    m = matched.selectExpr(*[f"`{k}` AS `__x_{k}`" for k in who], "__m")
+    from specimatch.operators.cohort import null_safe_keys
+
+    joined = patients.join(m, null_safe_keys(who, [f"__x_{k}" for k in who]), "left")
+    g = joined.groupBy(F.to_date(RUN_AS_OF).alias("report_date"), "pt_location").agg(
+        F.count(F.lit(1)).alias("cbc_patients"),
+        F.count("__m").alias("matched_patients"),
+    )
+    return g.withColumn("match_rate", (F.col("matched_patients") / F.col("cbc_patients")).cast("double"))

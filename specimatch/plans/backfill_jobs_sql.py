@@ -74,3 +74,16 @@ SELECT CAST(run_as_of AS DATE) AS in_lab_date, count(*) AS total_performances,
   count(*) FILTER (WHERE loaded > run_at_utc) AS late_performances
 FROM p GROUP BY 1
 """
+
+UNIT_DAILY_MATCH_RATE_SQL = DAY + """,
+p AS (SELECT DISTINCT run_as_of, patient_name, mrn, pt_location FROM cbc),
+m AS (SELECT DISTINCT run_as_of, patient_name, mrn, pt_location FROM micro)
+SELECT CAST(p.run_as_of AS DATE) AS report_date, p.pt_location, count(*) AS cbc_patients,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM m WHERE m.run_as_of = p.run_as_of
+    AND m.patient_name IS NOT DISTINCT FROM p.patient_name AND m.mrn IS NOT DISTINCT FROM p.mrn
+    AND m.pt_location IS NOT DISTINCT FROM p.pt_location)) AS matched_patients,
+  CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM m WHERE m.run_as_of = p.run_as_of
+    AND m.patient_name IS NOT DISTINCT FROM p.patient_name AND m.mrn IS NOT DISTINCT FROM p.mrn
+    AND m.pt_location IS NOT DISTINCT FROM p.pt_location)) AS DOUBLE) / count(*) AS match_rate
+FROM p GROUP BY ALL
+"""

@@ -75,4 +75,5 @@ CHECKED = [
     ("streaming_micro_arrivals", specimatch.streaming.arrivals.streaming_micro_arrivals, specimatch.streaming.streaming_sql.STREAMING_MICRO_ARRIVALS_SQL),
     ("streaming_new_match_alerts", specimatch.streaming.alerts.streaming_new_match_alerts, specimatch.streaming.streaming_sql.STREAMING_NEW_MATCH_ALERTS_SQL),
     ("streaming_enrollment_match", specimatch.streaming.matching.streaming_enrollment_match, specimatch.streaming.streaming_sql.STREAMING_ENROLLMENT_MATCH_SQL),
+    ("unit_daily_match_rate", specimatch.plans.backfill_jobs.unit_daily_match_rate, specimatch.plans.backfill_jobs_sql.UNIT_DAILY_MATCH_RATE_SQL),
 ]

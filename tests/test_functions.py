@@ -122,3 +122,19 @@ def test_csv_field_and_html_escape(spark):
     got = [tuple(r) for r in df.select(csv_field(F.col("s")), html_escape(F.col("s"))).collect()]
     assert got == [('"DOE, J ""x"""', 'DOE, J "x"'), ("", None), ("a b", "a b"),
                    ("<b>&", "&lt;b&gt;&amp;")]
+
+
+def test_conform_gives_declared_names_and_types(spark):
+    from decimal import Decimal
+
+    from specimatch.sources.schemas import LAB_RESULT
+    from specimatch.sources.tables import conform
+
+    # a result set as a database driver returns it: upper-case names, decimal ids
+    raw = spark.createDataFrame(
+        [(Decimal("3500000000001"), Decimal("2750000001"), Decimal("2730000001"))],
+        "RESULT_ID decimal(20,2), TASK_ASSAY_CD decimal(20,2), CATALOG_CD decimal(20,2)",
+    )
+    out = conform(raw, "lab_result")
+    assert out.schema == LAB_RESULT
+    assert out.first().result_id == 3500000000001
