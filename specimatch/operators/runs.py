@@ -3,16 +3,17 @@
 A run is identified by its local run time ``run_as_of``; its window has local
 bounds, both inclusive, compared with the stored UTC arrival after converting
 the bounds.  One run filters with constant bounds that reach the parquet scan.
-A day schedule (for example the early and late run of every day) assigns each
-event to the runs of its own local day in one pass: every event meets at most
-as many candidate runs as the schedule has slots, so there is no range join
-against a table of runs.
+A day schedule (for example the early and late run of every day) assigns all
+events to all runs in one pass: the small runs table (days x slots, with its
+UTC windows) is joined to the events on the UTC arrival date, then each pair
+gets the exact window test, so there is no range join and no per-event zone
+conversion.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +21,16 @@ from pyspark.sql import functions as F
 from specimatch.config import DEFAULT_CONFIG, SPAN_FIRST_DAY, SPAN_LAST_DAY, StudyConfig
 from specimatch.functions.timewindow import (
     local_literal,
-    local_to_utc,
     parse_local,
     report_window,
     utc_bound,
     utc_bound_sql,
-    utc_to_local,
 )
 
 RUN_AS_OF = "run_as_of"
 RUN_AT_UTC = "run_at_utc"
+# A calendar day used only for clock-time arithmetic of the schedule slots.
+_ANY_DAY = date(2000, 1, 3)
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class DaySchedule:
         """Slots of report runs at the given local times, windows by the report rule."""
         slots = []
         for t in run_times:
-            w = report_window(datetime.combine(datetime(2000, 1, 3).date(), t), config)
+            w = report_window(datetime.combine(_ANY_DAY, t), config)
             slots.append((w.start.time(), t))
         return cls(tuple(slots), first_day, last_day)
 
@@ -79,8 +80,7 @@ class DaySchedule:
 def twice_daily(config: StudyConfig = DEFAULT_CONFIG, first_day: str = SPAN_FIRST_DAY,
                 last_day: str = SPAN_LAST_DAY) -> DaySchedule:
     """The early run just before the cutoff and the late run at the end of the day."""
-    cut = config.cutoff
-    early = (datetime.combine(datetime(2000, 1, 3).date(), cut) - _one_second()).time()
+    early = (datetime.combine(_ANY_DAY, config.cutoff) - timedelta(seconds=1)).time()
     return DaySchedule.report_runs((early, time(23, 59, 59)), config, first_day, last_day)
 
 
@@ -90,12 +90,6 @@ def whole_day(config: StudyConfig = DEFAULT_CONFIG, first_day: str = SPAN_FIRST_
     return DaySchedule(((config.early_start, time(23, 59, 59)),), first_day, last_day)
 
 
-def _one_second():
-    from datetime import timedelta
-
-    return timedelta(seconds=1)
-
-
 def _at(day: Column, t: time) -> Column:
     return F.make_timestamp_ntz(
         F.year(day), F.month(day), F.dayofmonth(day), F.lit(t.hour), F.lit(t.minute),
@@ -193,6 +187,3 @@ def schedule_runs(spark: SparkSession, schedule: DaySchedule) -> DataFrame:
         F.col("r.as_of").alias(RUN_AS_OF), F.col("r.start").alias("window_start")
     )
 
-
-def run_time_literal(value: str | datetime) -> Column:
-    return local_literal(value)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from specimatch.config import DEFAULT_AS_OF, DEFAULT_CONFIG as C
 from specimatch.plans.audit_jobs import CHECKED_CODES
-from specimatch.plans.duck_fragments import codes, lit, mrn_cte, to_local, utc_bound
+from specimatch.plans.duck_fragments import lit, mrn_cte, to_local, utc_bound
 from specimatch.plans.lookup_jobs_sql import ACCEPTED_CODES_CTE, EVENT_COLS, RENDERED_CTE
 
 ORPHAN_EVENT_AUDIT_SQL = """

@@ -3,9 +3,7 @@
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
-from specimatch.functions.timewindow import utc_to_local_sql
 from specimatch.operators.cohort import match_wide, public_report
 from specimatch.operators.extracts import cbc_extract_wide, micro_extract_wide, public_cbc
 from specimatch.operators.runs import SingleRun, assign_single_run
