@@ -13,7 +13,7 @@ from specimatch.session import job_dir
 from specimatch.sources.tables import LabTables
 
 
-_LOADED: dict[tuple[int, str, str | None], LabTables] = {}
+_LOADED: dict[tuple[str, int, str, str | None], LabTables] = {}
 
 
 def load_tables(spark: SparkSession, tables_dir: str, events_path: str | None = None) -> LabTables:
@@ -22,7 +22,7 @@ def load_tables(spark: SparkSession, tables_dir: str, events_path: str | None =
     ``events_path`` names an ingested, date-partitioned event table to read in
     place of the raw events, so windowed jobs prune partitions.
     """
-    key = (id(spark), os.path.abspath(tables_dir), events_path)
+    key = (spark.sparkContext.applicationId, id(spark), os.path.abspath(tables_dir), events_path)
     if key not in _LOADED:
         _LOADED[key] = LabTables.load(spark, tables_dir, events_path)
     return _LOADED[key]
