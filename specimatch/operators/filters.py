@@ -63,9 +63,17 @@ def accepted_status_codes(code_value: DataFrame, config: StudyConfig = DEFAULT_C
     )
 
 
+def accepted_status_filter(code_value: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows of the accepted statuses; a semi join needs no de-duplication."""
+    meanings = ", ".join(sql_str(m) for m in config.accepted_meanings)
+    return code_value.where(
+        f"code_set = {int(config.status_code_set)} AND cdf_meaning IN ({meanings})"
+    )
+
+
 def accepted_performances(
     perform_result: DataFrame, code_value: DataFrame, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Performances whose status is accepted (uncorrelated IN as a left semi join)."""
-    codes = accepted_status_codes(code_value, config).selectExpr("code_value AS __status")
+    codes = accepted_status_filter(code_value, config).selectExpr("code_value AS __status")
     return perform_result.join(codes, F.expr("result_status_cd = __status"), "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from specimatch.config import DEFAULT_AS_OF, DEFAULT_CONFIG, StudyConfig
 from specimatch.functions.timewindow import utc_bound_sql, utc_to_local_sql
 from specimatch.operators.extracts import render_performances
-from specimatch.operators.filters import accepted_status_codes
+from specimatch.operators.filters import accepted_status_filter
 from specimatch.operators.lookups import (
     attach_display,
     attach_meaning,
@@ -23,8 +23,10 @@ from specimatch.plans.common import load_tables, output_root
 from specimatch.sources.schemas import EVENT_COLUMNS
 
 
-def _keys(df: DataFrame, col: str, alias: str) -> DataFrame:
-    return df.select(F.col(col).alias(alias)).distinct()
+def _keys(df: DataFrame, col: str, alias: str, unique: bool = True) -> DataFrame:
+    """Key column of a lookup side; tables promised unique on it need no distinct."""
+    keys = df.selectExpr(f"{col} AS {alias}")
+    return keys if unique else keys.distinct()
 
 
 def orphan_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +37,8 @@ def orphan_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(_keys(t.encounter, "encntr_id", "__e"), F.col("encntr_id") == F.col("__e"), "left")
         .join(_keys(t.person, "person_id", "__p"), F.col("patient_id") == F.col("__p"), "left")
         .join(_keys(t.lab_result, "result_id", "__r"), F.col("result_id") == F.col("__r"), "left")
-        .join(_keys(t.perform_result, "result_id", "__f"), F.col("__r") == F.col("__f"), "left")
+        .join(_keys(t.perform_result, "result_id", "__f", unique=False),
+              F.col("__r") == F.col("__f"), "left")
     )
     counts = df.agg(
         F.count_if(F.col("__e").isNull()).alias("no_encounter"),
@@ -109,7 +112,7 @@ def corrected_result_history(spark: SparkSession, tables_dir: str,
     pr = t.perform_result.join(t.lab_result.select("result_id", "task_assay_cd"), "result_id")
     repeated = pr.groupBy("result_id").agg(F.count(F.lit(1)).alias("__n")).where("__n >= 2")
     rows = pr.join(repeated.select("result_id"), "result_id", "left_semi")
-    acc = accepted_status_codes(t.code_value, config).select(F.col("code_value").alias("__acc"))
+    acc = accepted_status_filter(t.code_value, config).selectExpr("code_value AS __acc")
     rows = rows.join(acc, F.col("result_status_cd") == F.col("__acc"), "left")
     rows = attach_meaning(rows, "result_status_cd", "__meaning", t.code_value)
     rows = render_performances(rows, t, config)
@@ -265,7 +268,7 @@ def approx_distinct_patients_unit_day(spark: SparkSession, tables_dir: str,
 
 
 def _verified(t, config: StudyConfig) -> DataFrame:
-    acc = accepted_status_codes(t.code_value, config).select(F.col("code_value").alias("__acc"))
+    acc = accepted_status_filter(t.code_value, config).selectExpr("code_value AS __acc")
     pr = t.perform_result.join(acc, F.col("result_status_cd") == F.col("__acc"), "left_semi")
     return pr.join(t.lab_result.select("result_id", "task_assay_cd"), "result_id")
 
