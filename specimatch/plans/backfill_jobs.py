@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimatch.config import DEFAULT_CONFIG, SPAN_FIRST_DAY, SPAN_LAST_DAY, StudyConfig
-from specimatch.functions.timewindow import local_to_utc_sql
+from specimatch.functions.timewindow import local_literal, local_to_utc_sql
 from specimatch.operators.cohort import key_presence, match_wide, report_sort_keys
 from specimatch.operators.extracts import (
     REPORT_COLUMNS,
@@ -132,53 +132,49 @@ def enrollment_ledger_upsert(spark: SparkSession, tables_dir: str,
                              output_dir: str | None = None, runs_per_merge: int = 62) -> DataFrame:
     """Merge the backfill's runs, in run order, into a ledger of distinct report rows.
 
-    The ledger is a versioned table; a log of applied run times makes every
-    merge idempotent and lets a stopped merge resume at the first unapplied
-    run.  Merging a batch of consecutive runs at once gives the same ledger as
-    merging them one by one, since first/last seen are min/max and runs_seen
-    counts distinct runs.
+    The ledger is partitioned by the local date of the row's own CBC arrival,
+    so a merge touches only the dates its runs reported and replaces just
+    those partitions; each is recomputed from the backfill rows of every run
+    applied so far.  A log of applied run times makes a merge idempotent and
+    lets a stopped merge resume at the first unapplied run.  Merging a batch
+    of consecutive runs equals merging them one by one: first and last seen
+    are min and max, and runs_seen counts distinct runs.
     """
     root = output_root(spark, tables_dir, config, output_dir)
-    ledger_root = os.path.join(root, "ledger")
-    log_path = os.path.join(ledger_root, "applied")
-    rows = _backfill_rows(spark, tables_dir, config, output_dir)
+    ledger_path = os.path.join(root, "ledger", "rows")
+    log_path = os.path.join(root, "ledger", "applied")
+    rows = _backfill_rows(spark, tables_dir, config, output_dir).withColumn(
+        "cbc_day", F.to_date("cbc_date_time_in_lab"))
     all_runs = sorted(r[RUN_AS_OF] for r in schedule_runs(spark, twice_daily(config)).collect())
     try:
-        log = spark.read.parquet(log_path)
-        applied = {r[RUN_AS_OF] for r in log.select(RUN_AS_OF).collect()}
-        version = log.agg(F.max("version")).first()[0]
+        applied = {r[RUN_AS_OF] for r in spark.read.parquet(log_path).select(RUN_AS_OF).collect()}
     except AnalysisException:  # nothing applied yet
-        applied, version = set(), 0
+        applied = set()
     pending = [r for r in all_runs if r not in applied]
     key_cols = list(REPORT_COLUMNS)
     for i in range(0, len(pending), runs_per_merge):
         batch = pending[i:i + runs_per_merge]
-        lo, hi = batch[0], batch[-1]
-        fresh = rows.where(F.col(RUN_AS_OF).between(F.lit(lo), F.lit(hi))).groupBy(*key_cols).agg(
-            F.min(RUN_AS_OF).alias("first_seen_as_of"),
-            F.max(RUN_AS_OF).alias("last_seen_as_of"),
-            F.count_distinct(RUN_AS_OF).alias("runs_seen"),
-        )
-        if version > 0:
-            current = spark.read.parquet(os.path.join(ledger_root, f"v{version:05d}"))
-            fresh = current.unionByName(fresh).groupBy(*key_cols).agg(
-                F.min("first_seen_as_of").alias("first_seen_as_of"),
-                F.max("last_seen_as_of").alias("last_seen_as_of"),
-                F.sum("runs_seen").alias("runs_seen"),
+        lo, hi = local_literal(batch[0]), local_literal(batch[-1])
+        days = [r[0] for r in rows.where(F.col(RUN_AS_OF).between(lo, hi))
+                .select("cbc_day").distinct().collect()]
+        if days:
+            upto = rows.where((F.col(RUN_AS_OF) <= hi) & F.col("cbc_day").isin(days))
+            merged = upto.groupBy(*key_cols, "cbc_day").agg(
+                F.min(RUN_AS_OF).alias("first_seen_as_of"),
+                F.max(RUN_AS_OF).alias("last_seen_as_of"),
+                F.count_distinct(RUN_AS_OF).cast("bigint").alias("runs_seen"),
             )
-        version += 1
-        fresh.select(*key_cols, "first_seen_as_of", "last_seen_as_of",
-                     F.col("runs_seen").cast("bigint").alias("runs_seen")).write.mode(
-            "overwrite").parquet(os.path.join(ledger_root, f"v{version:05d}"))
-        spark.createDataFrame([(r, version) for r in batch],
-                              f"{RUN_AS_OF} timestamp_ntz, version int").write.mode(
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "cbc_day").parquet(ledger_path)
+        spark.createDataFrame([(r,) for r in batch], f"{RUN_AS_OF} timestamp_ntz").write.mode(
             "append").parquet(log_path)
-    if version == 0:
-        empty = rows.limit(0).groupBy(*key_cols).agg(
+    out_cols = [*key_cols, "first_seen_as_of", "last_seen_as_of", "runs_seen"]
+    try:
+        return spark.read.parquet(ledger_path).select(*out_cols)
+    except AnalysisException:  # no run reported anything
+        return rows.limit(0).groupBy(*key_cols).agg(
             F.min(RUN_AS_OF).alias("first_seen_as_of"), F.max(RUN_AS_OF).alias("last_seen_as_of"),
-            F.count(F.lit(1)).alias("runs_seen"))
-        return empty
-    return spark.read.parquet(os.path.join(ledger_root, f"v{version:05d}"))
+            F.count(F.lit(1)).alias("runs_seen")).select(*out_cols)
 
 
 def _day_wide(spark: SparkSession, tables_dir: str, config: StudyConfig) -> DataFrame:

@@ -38,3 +38,19 @@ def test_ledger_is_idempotent(spark, odd, out_dir):
     again = backfill_jobs.enrollment_ledger_upsert(spark, odd, output_dir=out_dir)
     assert sorted(map(tuple, again.collect()), key=repr) == rows1
     assert first.select(*REPORT_COLUMNS).distinct().count() == first.count()
+
+
+def test_ledger_does_not_depend_on_session_zone(spark, odd, out_dir):
+    import tempfile
+
+    base = sorted(map(tuple, backfill_jobs.enrollment_ledger_upsert(
+        spark, odd, output_dir=out_dir).collect()), key=repr)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        other = backfill_jobs.enrollment_ledger_upsert(
+            spark, odd, output_dir=tempfile.mkdtemp(prefix="specimatch-zone-"))
+        got = sorted(map(tuple, other.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == base
