@@ -76,7 +76,8 @@ def streaming_new_match_alerts(spark: SparkSession, tables_dir: str,
                  "first_micro_in_lab timestamp_ntz", "batch_id long"])).where(
                 values_in("alert_date", dates))
             key_presence(current, sent, KEYS, "left_anti").withColumn(
-                "batch_id", F.lit(batch_id)).write.mode("append").parquet(outbox)
+                "batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
+                "alert_date").parquet(outbox)
         firsts.unpersist()
 
     run_batches(event_stream(spark, tables_dir), folder, handle)

@@ -30,11 +30,14 @@ ARRIVAL_SCHEMA = ("patient_name string, mrn string, pt_location string, family s
 MATCH_COLUMNS = KEYS + ["cbc_accession_nbr", "micro_accession_nbr", "cbc_in_lab", "micro_in_lab"]
 
 
+KEY_BUCKET_SQL = f"CAST(pmod(xxhash64({', '.join(KEYS)}), {BUCKETS}) AS INT)"
+
+
 def accession_arrivals(keyed: DataFrame) -> DataFrame:
     """Earliest arrival of each (key, family, displayed accession), with its key bucket."""
     return keyed.groupBy(*KEYS, "family", F.col("accession_display").alias("accession")).agg(
         F.min("in_lab_dt_tm").alias("arrival_utc"), F.min("in_lab_local").alias("arrival")
-    ).withColumn("key_bucket", F.expr(f"CAST(pmod(xxhash64({', '.join(KEYS)}), {BUCKETS}) AS INT)"))
+    ).withColumn("key_bucket", F.expr(KEY_BUCKET_SQL))
 
 
 def pairs_within(arrivals: DataFrame, hours: int = TOLERANCE_HOURS) -> DataFrame:
@@ -75,10 +78,12 @@ def streaming_enrollment_match(spark: SparkSession, tables_dir: str,
             done = read_or_empty(spark, matches, ", ".join(
                 ["patient_name string", "mrn string", "pt_location string",
                  "cbc_accession_nbr string", "micro_accession_nbr string",
-                 "cbc_in_lab timestamp_ntz", "micro_in_lab timestamp_ntz", "batch_id long"]))
+                 "cbc_in_lab timestamp_ntz", "micro_in_lab timestamp_ntz", "batch_id long",
+                 "key_bucket int"])).where(values_in("key_bucket", buckets))
             key_presence(current, done, KEYS + ["cbc_accession_nbr", "micro_accession_nbr"],
-                         "left_anti").withColumn("batch_id", F.lit(batch_id)).write.mode(
-                "append").parquet(matches)
+                         "left_anti").withColumn("batch_id", F.lit(batch_id)).withColumn(
+                "key_bucket", F.expr(KEY_BUCKET_SQL)).write.mode("append").partitionBy(
+                "key_bucket").parquet(matches)
         arrivals.unpersist()
 
     run_batches(event_stream(spark, tables_dir), folder, handle)

@@ -31,3 +31,14 @@ def test_match_table_holds_each_pair_once(spark, odd, out_dir):
     matches = spark.read.parquet(os.path.join(out_dir, "streams", "enrollment_match", "matches"))
     keys = ["patient_name", "mrn", "pt_location", "cbc_accession_nbr", "micro_accession_nbr"]
     assert matches.count() == matches.select(*keys).distinct().count() == result.count()
+
+
+def test_alerts_sent_once_per_key(spark, odd, out_dir):
+    import os
+
+    from specimatch.streaming.alerts import KEYS, streaming_new_match_alerts
+
+    result = streaming_new_match_alerts(spark, odd, output_dir=out_dir)
+    streaming_new_match_alerts(spark, odd, output_dir=out_dir)
+    outbox = spark.read.parquet(os.path.join(out_dir, "streams", "match_alerts", "outbox"))
+    assert outbox.count() == outbox.select(*KEYS).distinct().count() == result.count()
