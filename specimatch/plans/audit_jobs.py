@@ -308,7 +308,9 @@ def daily_assay_stats(spark: SparkSession, tables_dir: str,
         F.count("result_value_numeric").alias("numeric_count"),
         F.min("result_value_numeric").alias("min_value"),
         F.max("result_value_numeric").alias("max_value"),
-        F.avg("result_value_numeric").cast("double").alias("mean_value"),
+        # exact decimal sum over the count (16 decimals) before the one rounding to double
+        F.expr("CAST(sum(result_value_numeric) / CAST(count(result_value_numeric) AS DECIMAL(10,0))"
+               " AS DOUBLE)").alias("mean_value"),
     )
 
 
