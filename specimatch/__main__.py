@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--end", help="local window end for range jobs")
     parser.add_argument("--output-dir", help="folder for the job's own tables and files")
     parser.add_argument("--out", help="write the result here as parquet")
+    parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on")
     args = parser.parse_args(argv)
 
     fn = jobs[args.job]
@@ -36,7 +37,11 @@ def main(argv: list[str] | None = None) -> None:
             if name not in accepted:
                 parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
             kwargs[name] = value
-    spark = SparkSession.builder.appName(f"specimatch-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"specimatch-{args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     result = fn(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
