@@ -138,3 +138,13 @@ def test_conform_gives_declared_names_and_types(spark):
     out = conform(raw, "lab_result")
     assert out.schema == LAB_RESULT
     assert out.first().result_id == 3500000000001
+
+
+def test_window_start_for_a_column_of_run_times(spark):
+    from specimatch.functions.timewindow import window_start_col
+
+    runs = ["2024-01-15 03:59:59", "2024-01-15 10:35:59", "2024-01-15 10:36:00",
+            "2024-03-10 23:59:59"]
+    df = spark.createDataFrame([(datetime.fromisoformat(r),) for r in runs], "t timestamp_ntz")
+    got = [r.s for r in df.select(window_start_col(F.col("t")).alias("s")).collect()]
+    assert got == [report_window(r).start for r in runs]
