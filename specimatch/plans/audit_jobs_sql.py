@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from specimatch.config import DEFAULT_AS_OF, DEFAULT_CONFIG as C
-from specimatch.plans.audit_jobs import CHECKED_CODES
+from specimatch.plans.audit_jobs import CHECKED_CODES, study_lists
 from specimatch.plans.duck_fragments import lit, mrn_cte, to_local, utc_bound
 from specimatch.plans.lookup_jobs_sql import ACCEPTED_CODES_CTE, EVENT_COLS, RENDERED_CTE
 
@@ -85,8 +85,6 @@ GROUP BY 1 HAVING count(DISTINCT patient_id) >= 2
 
 
 def _lists_values() -> str:
-    from specimatch.plans.audit_jobs import study_lists
-
     return ", ".join(f"({lit(n)}, {c})" for n, c in study_lists(C))
 
 

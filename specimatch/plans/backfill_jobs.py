@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from specimatch.config import DEFAULT_CONFIG, SPAN_FIRST_DAY, SPAN_LAST_DAY, StudyConfig
 from specimatch.functions.timewindow import local_literal, local_to_utc_sql
-from specimatch.operators.cohort import key_presence, match_wide, report_sort_keys
+from specimatch.operators.cohort import key_presence, match_wide, null_safe_keys, report_sort_keys
 from specimatch.operators.extracts import (
     REPORT_COLUMNS,
     cbc_extract_wide,
@@ -266,8 +266,6 @@ def unit_daily_match_rate(spark: SparkSession, tables_dir: str,
     matched = key_presence(patients, micro.select(*who).distinct(), who, "left_semi").withColumn(
         "__m", F.lit(1))
     m = matched.selectExpr(*[f"`{k}` AS `__x_{k}`" for k in who], "__m")
-    from specimatch.operators.cohort import null_safe_keys
-
     joined = patients.join(m, null_safe_keys(who, [f"__x_{k}" for k in who]), "left")
     g = joined.groupBy(F.to_date(RUN_AS_OF).alias("report_date"), "pt_location").agg(
         F.count(F.lit(1)).alias("cbc_patients"),
