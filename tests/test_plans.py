@@ -40,3 +40,12 @@ def test_report_from_ingested_events_prunes_dates(spark, odd, out_dir):
     assert any("in_lab_date" in f and ">=" in f for f in filters)
     raw = report.cbc_extract(spark, odd)
     assert sorted(map(tuple, pruned.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
+
+
+def test_day_schedule_uses_an_equi_join_with_the_runs_table(spark, sf001):
+    from specimatch.plans.backfill_jobs import unit_daily_match_counts
+
+    plan = _plan(unit_daily_match_counts(spark, sf001))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert bad not in plan
+    assert "__utc_day" in plan  # events meet runs on their UTC arrival date
