@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--start", help="local window start for range jobs")
     parser.add_argument("--end", help="local window end for range jobs")
     parser.add_argument("--output-dir", help="folder for the job's own tables and files")
+    parser.add_argument("--events-path", help="ingested event table partitioned by in_lab_date")
     parser.add_argument("--out", help="write the result here as parquet")
     parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on")
     args = parser.parse_args(argv)
@@ -32,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     accepted = inspect.signature(fn).parameters
     kwargs = {}
     for name, value in (("as_of", args.as_of), ("start", args.start), ("end", args.end),
-                        ("output_dir", args.output_dir)):
+                        ("output_dir", args.output_dir), ("events_path", args.events_path)):
         if value is not None:
             if name not in accepted:
                 parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
