@@ -31,6 +31,7 @@ from specimatch.operators.lookups import (
 from specimatch.functions.values import format_accession
 from specimatch.plans.common import load_tables
 from specimatch.sources.schemas import EVENT_COLUMNS
+from specimatch.sources.tables import read_table
 
 DEFAULT_SCAN_START = "2024-01-15 04:00:00"
 DEFAULT_SCAN_END = "2024-01-15 23:59:59"
@@ -133,7 +134,7 @@ def window_event_scan(spark: SparkSession, tables_dir: str, start_date: str = DE
                       end_date: str = DEFAULT_SCAN_END, config: StudyConfig = DEFAULT_CONFIG
                       ) -> DataFrame:
     """Raw events between two local bound texts (named SQL parameters), both inclusive."""
-    events = load_tables(spark, tables_dir).events
+    events = read_table(spark, tables_dir, "um_charge_event_st")
     return spark.sql(
         WINDOW_SCAN_SQL,
         args={"start_date": start_date, "end_date": end_date, "zone": config.zone},
