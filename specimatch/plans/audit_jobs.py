@@ -21,6 +21,7 @@ from specimatch.operators.lookups import (
 from specimatch.operators.names import normalize_name
 from specimatch.plans.common import load_tables, output_root
 from specimatch.sources.schemas import EVENT_COLUMNS
+from specimatch.sources.tables import read_table
 
 
 def _keys(df: DataFrame, col: str, alias: str, unique: bool = True) -> DataFrame:
@@ -101,7 +102,7 @@ def missing_reference_range_audit(spark: SparkSession, tables_dir: str) -> DataF
 
 def duplicate_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event rows stored more than once, with their number of copies."""
-    ev = load_tables(spark, tables_dir).events
+    ev = read_table(spark, tables_dir, "um_charge_event_st")
     return ev.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
@@ -149,7 +150,7 @@ def mrn_overlap_audit(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
 
 def accession_patient_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trimmed accessions carried by events of two or more patients."""
-    ev = load_tables(spark, tables_dir).events.select(
+    ev = read_table(spark, tables_dir, "um_charge_event_st").select(
         F.expr("trim(accession_nbr)").alias("accession"), "patient_id"
     ).where("accession IS NOT NULL AND accession <> ''")
     return ev.groupBy("accession").agg(

@@ -72,7 +72,7 @@ def long_text_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accession_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display form of every distinct raw accession (NULL included once)."""
-    ev = load_tables(spark, tables_dir).events.select("accession_nbr").distinct()
+    ev = read_table(spark, tables_dir, "um_charge_event_st").select("accession_nbr").distinct()
     return ev.withColumn("accession_display", format_accession("accession_nbr"))
 
 
@@ -145,7 +145,7 @@ def window_event_scan(spark: SparkSession, tables_dir: str, start_date: str = DE
 def local_time_rendering(spark: SparkSession, tables_dir: str,
                          config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Local wall-clock forms of every arrival."""
-    ev = load_tables(spark, tables_dir).events.where("in_lab_dt_tm IS NOT NULL")
+    ev = read_table(spark, tables_dir, "um_charge_event_st").where("in_lab_dt_tm IS NOT NULL")
     local = F.expr(utc_to_local_sql("in_lab_dt_tm", config.zone))
     return ev.select("in_lab_dt_tm", local.alias("in_lab_local")).select(
         "in_lab_dt_tm", "in_lab_local",
