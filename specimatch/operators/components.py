@@ -1,10 +1,11 @@
-"""Connected components of an undirected graph by min-label propagation.
-
-Each round gives every node the smallest label among itself and its
-neighbours, then jumps each label to its own label (pointer jumping), which
-roughly halves the distance to the component minimum per round.  Labels are
-checkpointed every round so the lineage stays one round long and a lost
-executor recomputes at most one round.
+"""Connected components of an undirected graph by repeated contraction.
+
+Each round merges every node into the smallest-ranked node of its closed
+neighbourhood, under an order drawn anew every second round, and keeps only the
+edges between merged nodes.  A constant share of the nodes goes in each round
+on any graph, so long chains and huge stars both need few rounds, and the loop
+ends when no edge is left, never at a fixed count.  Every round is stored in
+the shared work folder: a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimatch.session import work_dir
+from specimatch.session import Scratch
 
 
 def star_edges(members: DataFrame, group_cols: list[str], node_col: str) -> DataFrame:
@@ -26,27 +27,34 @@ def star_edges(members: DataFrame, group_cols: list[str], node_col: str) -> Data
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node touching an edge; label = smallest node of its component."""
-    work_dir(edges.sparkSession)  # makes sure a checkpoint folder is configured
-    und = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offers = und.join(labels, und["dst"] == labels["node"]).select(
-            und["src"].alias("node"), labels["label"]
+    scratch = Scratch(edges.sparkSession)
+    left = scratch.store(edges.select("src", "dst").where("src <> dst").distinct())
+    merges: list[DataFrame] = []
+    while not left.isEmpty():
+        order = F.xxhash64(F.lit(len(merges) // 2), "node")
+        both = left.select(F.col("src").alias("at"), F.col("dst").alias("node")).unionByName(
+            left.select(F.col("dst").alias("at"), F.col("src").alias("node")))
+        near = both.groupBy("at").agg(F.min(F.struct(order.alias("rank"), "node")).alias("near"))
+        own = F.struct(F.xxhash64(F.lit(len(merges) // 2), "at").alias("rank"),
+                       F.col("at").alias("node"))
+        merge = scratch.store(near.select(F.col("at").alias("node"),
+                                          F.least(own, "near")["node"].alias("into")))
+        merges.append(merge)
+        left = scratch.store(
+            left.join(merge.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+            .join(merge.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
+            .where("a <> b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
         )
-        best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("node").alias("__n"), F.col("label").alias("__l"))
-        jumped = best.join(hop, best["label"] == hop["__n"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("__l"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(
-            labels.withColumnRenamed("label", "__old"), "node"
-        ).where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    root = merges.pop() if merges else left.select(F.col("src").alias("node"), F.col("dst").alias("into"))
+    while merges:
+        later = root.select(F.col("node").alias("into"), F.col("into").alias("root"))
+        root = scratch.store(merges.pop().join(later, "into", "left").select(
+            "node", F.coalesce("root", "into").alias("into")))
+    root = root.checkpoint()
+    scratch.remove()
+    smallest = root.groupBy("into").agg(F.min("node").alias("label"))
+    return root.join(smallest, "into").select("node", "label")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -35,3 +36,25 @@ def work_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A stable sub-folder of the work folder for one job's tables."""
     return os.path.join(work_dir(spark), "specimatch", *parts)
+
+
+class Scratch:
+    """A folder of intermediate tables in the shared work folder, made for one run.
+
+    A stored table cuts the lineage like a checkpoint, survives lost executors,
+    and tells the planner its true size.  ``remove`` deletes the folder, which
+    nobody else knows of.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.path = job_dir(spark, "scratch", uuid.uuid4().hex)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = os.path.join(self.path, uuid.uuid4().hex)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
