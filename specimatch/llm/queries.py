@@ -71,10 +71,10 @@ def tokenised(docs: DataFrame, folder: str, end_id: int = END_OF_DOCUMENT) -> Da
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for shard, base in zip(batch["shard"], batch["base"]):
+            for shard, width, base in zip(batch["shard"], batch["width"], batch["base"]):
                 yield pd.DataFrame(
-                    [(doc, start, len(ids), crc32(ids)) for doc, start, ids in
-                     shard_documents(folder, shard, base)],
+                    [(doc, start, len(ids), crc32(ids.astype("<u4"))) for doc, start, ids in
+                     shard_documents(folder, shard, width, base)],
                     columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return shards.repartition(max(1, shards.count()), "shard").mapInPandas(

@@ -3,11 +3,12 @@
 Layout of a folder, one set of files per shard, shards and documents in
 ascending doc_id order:
 
-* ``shard-N.tokens``: token ids as little-endian unsigned 32-bit integers;
+* ``shard-N.tokens``: token ids as little-endian unsigned integers of 16 bits, or of 32 bits
+  for a vocabulary beyond 65,536;
 * ``shard-N.offsets``: unsigned 64-bit offsets of the documents in that file, and its length;
 * ``shard-N.docs``: the signed 64-bit document ids;
-* ``shards``: a table of (shard, base, docs, tokens), where base is the number
-  of tokens in all shards before, a prefix sum over the shards.
+* ``shards``: a table of (shard, width, base, docs, tokens), where width is the bytes of an id
+  and base the number of tokens in all shards before, a prefix sum over the shards.
 
 A task writes its files under a name of its own and then renames them, so
 repeated and concurrent attempts leave whole files.  The folder may lie in any
@@ -21,9 +22,10 @@ from __future__ import annotations
 
 import functools
 import os
+import sys
 import uuid
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,28 +35,46 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 200_000
+CACHED_PIECES = 400_000
 
 
 class Encoder:
     """Token ids of whole texts, encoding each distinct piece between blanks once.
 
     The tokenizer drops blanks and never joins what they separate, so a text's
-    ids are those of its pieces in a row.
+    ids are those of its pieces in a row.  Two generations of pieces are kept:
+    when the young one is full it becomes the old one, and what is used again
+    moves back, so frequent pieces stay and memory is bounded.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
-    def __call__(self, text: str | None) -> np.ndarray:
+    def __call__(self, text: str | None) -> bytes:
+        """The ids as flat unsigned integers."""
         pieces = (text or "").replace("\n", " ").split(" ")
-        new = [p for p in set(pieces) if p not in self.known]
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known, new = {"": ()}, [p for p in set(pieces) if p]
+        if len(self.young) > CACHED_PIECES:
+            self.young, self.old = {}, self.young
+        new = []
+        for piece in set(pieces).difference(self.young):
+            known = self.old.get(piece)
+            if known is None:
+                new.append(piece)
+            else:
+                self.young[piece] = known
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = tuple(found.ids)
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), "<u4")
+            self.young[piece] = self.flat(found.ids)
+        return b"".join(map(self.young.__getitem__, pieces))
+
+    def flat(self, ids: list[int]) -> bytes:
+        """Ids as little-endian integers of the vocabulary's width."""
+        out = array(self.code, ids)
+        if sys.byteorder == "big":
+            out.byteswap()
+        return out.tobytes()
 
 
 @functools.lru_cache(maxsize=1)
@@ -75,6 +95,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         store, base = _store(folder)
         store.create_dir(base, recursive=True)
         name, own = f"{base}/shard-{shard:06d}", f"{base}/attempt-{uuid.uuid4().hex}"
+        end = encode.flat([end_id])
         at, docs_written = 0, 0
         with store.open_output_stream(f"{own}.tokens") as tokens, \
                 store.open_output_stream(f"{own}.offsets") as offsets, \
@@ -82,27 +103,27 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             for batch in batches:
                 for doc_id, text in zip(batch["doc_id"], batch["text"]):
                     found = encode(text)
-                    tokens.write(found.tobytes() + end_id.to_bytes(4, "little"))
+                    tokens.write(found + end)
                     offsets.write(at.to_bytes(8, "little"))
                     ids.write(int(doc_id).to_bytes(8, "little", signed=True))
-                    at += len(found) + 1
+                    at += len(found) // len(end) + 1
                     docs_written += 1
             offsets.write(at.to_bytes(8, "little"))
         for part in ("tokens", "offsets", "docs"):
             store.move(f"{own}.{part}", f"{name}.{part}")
-        yield pd.DataFrame({"shard": [shard], "docs": [docs_written], "tokens": [at]})
+        yield pd.DataFrame({"shard": [shard], "width": [len(end)], "docs": [docs_written], "tokens": [at]})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    shards = ordered.mapInPandas(write, "shard long, docs long, tokens long").checkpoint()
+    shards = ordered.mapInPandas(write, "shard long, width long, docs long, tokens long").checkpoint()
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     table = shards.where("docs > 0").withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    table.select("shard", "base", "docs", "tokens").write.parquet(f"{folder}/shards")
+    table.select("shard", "width", "base", "docs", "tokens").write.parquet(f"{folder}/shards")
     return read_shards(docs.sparkSession, folder)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard table of a folder of token files."""
-    return spark.read.schema("shard long, base long, docs long, tokens long").parquet(f"{folder}/shards")
+    return spark.read.schema("shard long, width long, base long, docs long, tokens long").parquet(f"{folder}/shards")
 
 
 def open_flat(folder: str, name: str, kind: str) -> np.ndarray:
@@ -118,13 +139,13 @@ def open_flat(folder: str, name: str, kind: str) -> np.ndarray:
 def read_token_files(spark: SparkSession, folder: str) -> Iterator[tuple[int, int, np.ndarray]]:
     """Read (doc_id, start, ids) of every document in order, for use outside Spark."""
     for row in read_shards(spark, folder).orderBy("shard").toLocalIterator():
-        yield from shard_documents(folder, row["shard"], row["base"])
+        yield from shard_documents(folder, row["shard"], row["width"], row["base"])
 
 
-def shard_documents(folder: str, shard: int, base: int) -> Iterator[tuple[int, int, np.ndarray]]:
+def shard_documents(folder: str, shard: int, width: int, base: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """(doc_id, start, ids) of the documents of one shard; start counts all tokens before."""
     name = f"shard-{shard:06d}"
-    tokens = open_flat(folder, f"{name}.tokens", "<u4")
+    tokens = open_flat(folder, f"{name}.tokens", f"<u{width}")
     offsets, ids = open_flat(folder, f"{name}.offsets", "<u8"), open_flat(folder, f"{name}.docs", "<i8")
     for doc_id, a, b in zip(ids.tolist(), offsets[:-1].tolist(), offsets[1:].tolist()):
         yield doc_id, base + a, tokens[a:b]

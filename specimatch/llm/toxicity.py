@@ -6,9 +6,9 @@ are one automaton that adds up what a clause says: an insult weighs more next to
 a target, and less when negated or when the clause reports somebody's words.  A
 document's score comes from its clauses, never from isolated words alone.
 
-The grammar knows general word lists.  Labelled documents teach it further
-insults (words that toxic documents use and others hardly ever do) and how
-clause weights map to a probability.
+The grammar knows general English word lists.  Labelled documents teach it
+further insults of any language (words that toxic documents use and others
+hardly ever do), and how clause weights map to a probability.
 
 Defined cases: a null text counts as empty; a text in which no clause matches
 gets the probability learnt for such texts.
@@ -30,7 +30,7 @@ from specimatch.llm.common import labelled_sample
 
 INSULTS = """idiot idiots moron morons stupid dumb fool fools loser losers scum trash garbage clown clowns
 pathetic worthless disgusting ugly filthy vermin coward cowards liar liars imbecile jerk bastard""".split()
-THREATS = """kill hurt destroy beat burn shoot stab strangle smash punish die hang""".split()
+THREATS = """kill hurt destroy beat burn shoot stab strangle smash punish hang""".split()
 TARGETS = """you your yours he him his she her they them their these those people everyone""".split()
 NEGATIONS = """not never no nobody isn't aren't wasn't don't doesn't won't cannot can't""".split()
 REPORTS = """said says wrote writes quoted claimed claims called reported alleged shouted""".split()
@@ -83,7 +83,7 @@ class ToxicityModel(NamedTuple):
     def clauses(self, text: str | None, grammar: Transducer) -> list[float]:
         """Weights of the clauses that hold an insult or a threat."""
         tokens = TOKEN.findall((text or "").lower())
-        if not any(self.lexicon.get(t, ("", 0))[1] for t in self.lexicon.keys() & set(tokens)):
+        if not any(self.lexicon[w][1] for w in self.lexicon.keys() & set(tokens)):
             return []
         found, state, total = [], 0, 0.0
         for token in [*tokens, "\n"]:
@@ -91,8 +91,8 @@ class ToxicityModel(NamedTuple):
                 if total:
                     found.append(total * grammar.final[state])
                 state, total = 0, 0.0
-            elif token in self.lexicon:
-                symbol, weight = self.lexicon[token]
+            elif known := self.lexicon.get(token):
+                symbol, weight = known
                 state, factor = grammar.arcs[state, symbol]
                 total += weight * factor
         return found
@@ -133,7 +133,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, decay: float = 0.01
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0,
-                   max_rows: int = 10_000, min_share: float = 0.1, min_odds: float = 4.0,
+                   max_rows: int = 10_000, min_share: float = 0.01, min_odds: float = 4.0,
                    max_words: int = 500) -> ToxicityModel:
     """Learn from at most ``max_rows`` labelled documents outside the held-out fold."""
     sample = labelled_sample(docs, labels, "toxic", folds, fold, max_rows).checkpoint()
