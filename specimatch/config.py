@@ -18,6 +18,8 @@ def code_range(first: int, last: int) -> tuple[int, ...]:
 
 @dataclass(frozen=True)
 class StudyConfig:
+    # Names the folder of the study's outputs.
+    study: str = "enrollment"
     # Wall-clock zone of the sites; stored times are UTC.
     zone: str = "America/New_York"
     # Report window rule: a run before the cutoff starts at early_start,

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_DECIMALS = 6
+# Stored numbers have this many decimals; a longer format appends zeros.
+STORED_DECIMALS = 6
 
 
 def sql_list(codes) -> str:
@@ -45,9 +46,11 @@ def format_decimal_sql(value: str, decimals: str) -> str:
     """
     branches = " ".join(
         f"WHEN {d} THEN CAST(CAST(round({value}, {d}) AS DECIMAL(38,{d})) AS STRING)"
-        for d in range(MAX_DECIMALS + 1)
+        for d in range(STORED_DECIMALS + 1)
     )
-    return f"(CASE {decimals} {branches} END)"
+    longest = f"CAST(CAST({value} AS DECIMAL(38,{STORED_DECIMALS})) AS STRING)"
+    return (f"(CASE {decimals} {branches} ELSE CASE WHEN {decimals} > {STORED_DECIMALS} "
+            f"THEN concat({longest}, repeat('0', {decimals} - {STORED_DECIMALS})) END END)")
 
 
 def format_decimal(value: str, decimals: str) -> Column:
@@ -59,7 +62,7 @@ def format_accession_sql(raw: str) -> str:
     t = f"trim({raw})"
     grouped = (f"concat_ws('-', substring({t}, 1, 5), substring({t}, 6, 4), "
                f"substring({t}, 10, 3), substring({t}, 13, 6))")
-    return f"nullif(CASE WHEN {t} RLIKE '^[0-9]{{18}}$' THEN {grouped} ELSE {t} END, '')"
+    return f"nullif(CASE WHEN {t} RLIKE '^[0-9]{{18}}\\\\z' THEN {grouped} ELSE {t} END, '')"
 
 
 def format_accession(raw: str) -> Column:

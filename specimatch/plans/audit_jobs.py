@@ -218,7 +218,7 @@ def quarantine_bad_events(spark: SparkSession, tables_dir: str,
         "status", F.expr("CASE WHEN size(reasons) = 0 THEN 'clean' ELSE 'quarantine' END")
     )
     classified.write.mode("overwrite").partitionBy("status").parquet(path)
-    return spark.read.parquet(os.path.join(path, "status=quarantine")).select(
+    return spark.read.schema(classified.schema).parquet(path).where("status = 'quarantine'").select(
         *EVENT_COLUMNS, "reasons"
     )
 

@@ -12,12 +12,11 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimatch.config import DEFAULT_CONFIG, SPAN_FIRST_DAY, SPAN_LAST_DAY, StudyConfig
-from specimatch.functions.timewindow import local_literal, local_to_utc_sql
+from specimatch.functions.timewindow import local_literal, local_to_utc_sql, now_local
 from specimatch.operators.cohort import key_presence, match_wide, null_safe_keys, report_sort_keys
 from specimatch.operators.extracts import (
     REPORT_COLUMNS,
@@ -34,8 +33,8 @@ from specimatch.operators.runs import (
     twice_daily,
     whole_day,
 )
-from specimatch.plans.common import load_tables, output_root
-from specimatch.sources.tables import LabTables
+from specimatch.plans.common import load_tables, output_root, read_if_written
+from specimatch.sources.tables import LabTables, read_table
 
 KEYS = ["patient_name", "mrn", "pt_location"]
 CHUNK_DAYS = 31
@@ -61,11 +60,8 @@ def _chunks(first_day: str, last_day: str, days: int) -> list[tuple[str, str]]:
 
 
 def _done_chunks(spark: SparkSession, progress_path: str) -> set[tuple[str, str]]:
-    try:
-        done = spark.read.parquet(progress_path)
-    except AnalysisException:  # no progress table yet
-        return set()
-    return {(r["first_day"], r["last_day"]) for r in done.collect()}
+    done = read_if_written(spark, progress_path)
+    return set() if done is None else {(r["first_day"], r["last_day"]) for r in done.collect()}
 
 
 def backfill_table(spark: SparkSession, tables_dir: str, config: StudyConfig = DEFAULT_CONFIG,
@@ -84,21 +80,22 @@ def backfill_table(spark: SparkSession, tables_dir: str, config: StudyConfig = D
         wide.withColumn("run_date", F.to_date(RUN_AS_OF)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("run_date").parquet(path)
-        spark.createDataFrame([(lo, hi)], "first_day string, last_day string").write.mode(
-            "append"
-        ).parquet(progress)
+        if hi < now_local(config.zone).date().isoformat():  # later days still get data
+            spark.createDataFrame([(lo, hi)], "first_day string, last_day string").write.mode(
+                "append"
+            ).parquet(progress)
     return path
 
 
 def _backfill_rows(spark: SparkSession, tables_dir: str, config: StudyConfig,
                    output_dir: str | None) -> DataFrame:
     path = backfill_table(spark, tables_dir, config, output_dir)
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:  # every run was empty: nothing was written
-        tables = load_tables(spark, tables_dir)
-        empty = schedule_report_wide(tables, twice_daily(config), config).limit(0)
-        return empty.withColumn("run_date", F.to_date(RUN_AS_OF))
+    written = read_if_written(spark, path)
+    if written is not None:
+        return written
+    tables = load_tables(spark, tables_dir)  # every run was empty
+    empty = schedule_report_wide(tables, twice_daily(config), config).limit(0)
+    return empty.withColumn("run_date", F.to_date(RUN_AS_OF))
 
 
 def daily_enrollment_backfill(spark: SparkSession, tables_dir: str,
@@ -145,12 +142,12 @@ def enrollment_ledger_upsert(spark: SparkSession, tables_dir: str,
     log_path = os.path.join(root, "ledger", "applied")
     rows = _backfill_rows(spark, tables_dir, config, output_dir).withColumn(
         "cbc_day", F.to_date("cbc_date_time_in_lab"))
-    all_runs = sorted(r[RUN_AS_OF] for r in schedule_runs(spark, twice_daily(config)).collect())
-    try:
-        applied = {r[RUN_AS_OF] for r in spark.read.parquet(log_path).select(RUN_AS_OF).collect()}
-    except AnalysisException:  # nothing applied yet
-        applied = set()
-    pending = [r for r in all_runs if r not in applied]
+    now = now_local(config.zone)
+    past_runs = sorted(r[RUN_AS_OF] for r in schedule_runs(spark, twice_daily(config)).collect()
+                       if r[RUN_AS_OF] <= now)
+    log = read_if_written(spark, log_path)
+    applied = set() if log is None else {r[RUN_AS_OF] for r in log.select(RUN_AS_OF).collect()}
+    pending = [r for r in past_runs if r not in applied]
     key_cols = list(REPORT_COLUMNS)
     for i in range(0, len(pending), runs_per_merge):
         batch = pending[i:i + runs_per_merge]
@@ -169,12 +166,26 @@ def enrollment_ledger_upsert(spark: SparkSession, tables_dir: str,
         spark.createDataFrame([(r,) for r in batch], f"{RUN_AS_OF} timestamp_ntz").write.mode(
             "append").parquet(log_path)
     out_cols = [*key_cols, "first_seen_as_of", "last_seen_as_of", "runs_seen"]
-    try:
-        return spark.read.parquet(ledger_path).select(*out_cols)
-    except AnalysisException:  # no run reported anything
-        return rows.limit(0).groupBy(*key_cols).agg(
-            F.min(RUN_AS_OF).alias("first_seen_as_of"), F.max(RUN_AS_OF).alias("last_seen_as_of"),
-            F.count(F.lit(1)).alias("runs_seen")).select(*out_cols)
+    ledger = read_if_written(spark, ledger_path)
+    if ledger is not None:
+        return ledger.select(*out_cols)
+    return rows.limit(0).groupBy(*key_cols).agg(  # no run reported anything
+        F.min(RUN_AS_OF).alias("first_seen_as_of"), F.max(RUN_AS_OF).alias("last_seen_as_of"),
+        F.count(F.lit(1)).alias("runs_seen")).select(*out_cols)
+
+
+def report_window_runs(spark: SparkSession, tables_dir: str, first_date: str = SPAN_FIRST_DAY,
+                       last_date: str = SPAN_LAST_DAY, config: StudyConfig = DEFAULT_CONFIG
+                       ) -> DataFrame:
+    """The window of every scheduled run, local and UTC, and the lab events that arrived in it."""
+    schedule = twice_daily(config, first_date, last_date)
+    events = read_table(spark, tables_dir, "um_charge_event_st").select("in_lab_dt_tm")
+    counts = assign_day_schedule(events, schedule, config.zone).groupBy(RUN_AS_OF).count()
+    return schedule_runs(spark, schedule).join(counts, RUN_AS_OF, "left").select(
+        RUN_AS_OF, "window_start", F.col(RUN_AS_OF).alias("window_end"),
+        F.expr(local_to_utc_sql("window_start", config.zone)).alias("window_start_utc"),
+        F.expr(local_to_utc_sql(RUN_AS_OF, config.zone)).alias("window_end_utc"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("event_rows"))
 
 
 def _day_wide(spark: SparkSession, tables_dir: str, config: StudyConfig) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specimatch.config import DEFAULT_AS_OF, DEFAULT_CONFIG, StudyConfig
+from specimatch.functions.timewindow import local_to_utc_sql, utc_bound, utc_to_local_sql
 from specimatch.operators.cohort import key_presence, match_wide, null_safe_keys
 from specimatch.operators.extracts import public_cbc, public_micro, study_events
 from specimatch.operators.lookups import attach_display, mrn_at
@@ -15,6 +16,7 @@ from specimatch.operators.runs import RUN_AT_UTC, SingleRun, assign_single_run
 from specimatch.plans.common import load_tables, output_root
 from specimatch.plans.report import SPAN_END, SPAN_START, run_extracts
 from specimatch.sources.schemas import EVENT_COLUMNS
+from specimatch.sources.tables import read_ingested_events
 
 KEYS = ["patient_name", "mrn", "pt_location"]
 
@@ -45,6 +47,27 @@ def pending_cbc_specimens(spark: SparkSession, tables_dir: str, as_of: str = DEF
     return public_cbc(key_presence(cbc, micro, KEYS, "left_anti"))
 
 
+def specimen_discard_deadline(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                              retention_hours: int = 24, config: StudyConfig = DEFAULT_CONFIG
+                              ) -> DataFrame:
+    """Pending CBC specimens with the time left before the lab may discard them, soonest first.
+
+    Both spans are elapsed time, so a clock change between the moments does not
+    stretch them; specimens past the limit stay with negative minutes.
+    """
+    arrived = pending_cbc_specimens(spark, tables_dir, as_of, config).groupBy(
+        *KEYS, "cbc_accession_nbr").agg(F.min("cbc_date_time_in_lab").alias("cbc_in_lab"))
+    discard = f"({local_to_utc_sql('cbc_in_lab', config.zone)} + INTERVAL {int(retention_hours)} HOURS)"
+    now = utc_bound(SingleRun.at(as_of, config).as_of, config.zone)
+    return (
+        arrived.withColumn("__discard", F.expr(discard))
+        .withColumn("discard_at", F.expr(utc_to_local_sql("__discard", config.zone)))
+        .withColumn("__now", now)
+        .withColumn("minutes_left", F.expr("timestampdiff(MICROSECOND, __now, __discard) div 60000000"))
+        .orderBy("discard_at").select(*KEYS, "cbc_accession_nbr", "cbc_in_lab", "discard_at", "minutes_left")
+    )
+
+
 def micro_without_cbc(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                       config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Micro rows whose key has no verified CBC result in the window."""
@@ -65,19 +88,34 @@ def cbc_panel_completeness(spark: SparkSession, tables_dir: str, as_of: str = DE
                     F.array_contains("assays", "Abs Neut").alias("has_abs_neut"), "results")
 
 
-PLAIN_DECIMAL = "'^-?[0-9]+([.][0-9]+)?$'"
+PLAIN_DECIMAL = "'^-?[0-9]+([.][0-9]+)?\\\\z'"
+
+
+def _less(a: str, b: str) -> str:
+    """Whether the plain decimal text ``a`` is below ``b``, exact at any length; else NULL.
+
+    Without leading zeros, numbers of as many integer digits compare like text.
+    """
+
+    def size(x: str) -> str:
+        whole = f"ltrim('0', substring_index(ltrim('-', {x}), '.', 1))"
+        part = f"rtrim('0', CASE WHEN {x} LIKE '%.%' THEN substring_index({x}, '.', -1) ELSE '' END)"
+        return f"concat(lpad(length({whole}), 10, '0'), {whole}, '.', {part})"
 
+    def negative(x: str) -> str:
+        return f"({x} LIKE '-%' AND {x} RLIKE '[1-9]')"
 
-def _exact(col: str) -> str:
-    return f"(CASE WHEN {col} RLIKE {PLAIN_DECIMAL} THEN try_cast({col} AS DECIMAL(38,18)) END)"
+    return (f"(CASE WHEN {a} RLIKE {PLAIN_DECIMAL} AND {b} RLIKE {PLAIN_DECIMAL} THEN "
+            f"CASE WHEN {negative(a)} <> {negative(b)} THEN {negative(a)} "
+            f"WHEN {negative(a)} THEN {size(b)} < {size(a)} ELSE {size(a)} < {size(b)} END END)")
 
 
 def abnormal_cbc_results(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                          config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """CBC rows whose plain decimal value lies below the shown low or above the shown high."""
     cbc, _ = _extracts(spark, tables_dir, SingleRun.at(as_of, config), config)
-    v, lo, hi = _exact("cbc_result"), _exact("reference_low"), _exact("reference_high")
-    flag = F.expr(f"CASE WHEN {v} < {lo} THEN 'L' WHEN {v} > {hi} THEN 'H' END")
+    low, high = _less("cbc_result", "reference_low"), _less("reference_high", "cbc_result")
+    flag = F.expr(f"CASE WHEN {low} THEN 'L' WHEN {high} THEN 'H' END")
     rows = public_cbc(cbc)
     return rows.withColumn("flag", flag).where("flag IS NOT NULL")
 
@@ -179,9 +217,9 @@ def lab_event_ingest(spark: SparkSession, tables_dir: str, config: StudyConfig =
     )
     # Range partitioning by date and time gives few, time-ordered files per date and
     # splits a busy date over several tasks.
-    out = out.repartitionByRange("in_lab_date", "in_lab_dt_tm")
+    # A hash of the row spreads the rows without an arrival.
+    out = out.repartitionByRange("in_lab_date", "in_lab_dt_tm", F.xxhash64(*EVENT_COLUMNS))
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "in_lab_date"
     ).parquet(path)
-    back = spark.read.parquet(path)
-    return back.select(*EVENT_COLUMNS, F.col("in_lab_date").cast("date").alias("in_lab_date"))
+    return read_ingested_events(spark, path)

@@ -2,55 +2,47 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from specimatch.config import StudyConfig
 from specimatch.session import job_dir
 from specimatch.sources.tables import LabTables
 
 
-_LOADED: dict[tuple[str, int, str, str | None], LabTables] = {}
-
-
 def load_tables(spark: SparkSession, tables_dir: str, events_path: str | None = None) -> LabTables:
-    """The source tables of one folder; handles are reused within a session.
+    """The source tables of one folder as they are now, with files added since the last job.
 
     ``events_path`` names an ingested, date-partitioned event table to read in
     place of the raw events, so windowed jobs prune partitions.
     """
-    key = (spark.sparkContext.applicationId, id(spark), os.path.abspath(tables_dir), events_path)
-    if key not in _LOADED:
-        _LOADED[key] = LabTables.load(spark, tables_dir, events_path)
-    return _LOADED[key]
+    return LabTables.load(spark, tables_dir, events_path)
 
 
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Digest of the library's source, so outputs of another version are never resumed."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:8]
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The dataset at ``path``, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def output_root(spark: SparkSession, tables_dir: str, config: StudyConfig,
                 output_dir: str | None = None) -> str:
-    """Folder of a job's outputs for one extract, configuration and library version.
+    """Folder of a job's outputs for one extract and study.
 
-    Outputs of different extracts, study settings or code never share a
-    folder, so resumable jobs only ever resume their own work.
+    The name depends on where the tables are and on the study's name only, so
+    ledgers, backfills and stream checkpoints go on after the code, another
+    setting or the working directory has changed.  Give a changed study its own
+    name to start it afresh.
     """
     if output_dir:
         return output_dir
-    key = hashlib.sha1(
-        (os.path.abspath(tables_dir) + "|" + repr(config) + "|" + code_fingerprint()).encode()
-    ).hexdigest()[:12]
-    return job_dir(spark, key)
+    place = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    key = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
+    return job_dir(spark, config.study, key)

@@ -22,13 +22,14 @@ from specimatch.operators.filters import (
     in_list_sql,
 )
 from specimatch.operators.lookups import (
+    attach_decimals,
     attach_display,
     attach_meaning,
     mrn_as_of_table,
     mrn_at,
     plain_long_text,
 )
-from specimatch.functions.values import format_accession
+from specimatch.functions.values import format_accession, format_decimal
 from specimatch.plans.common import load_tables
 from specimatch.sources.schemas import EVENT_COLUMNS
 from specimatch.sources.tables import read_table
@@ -84,10 +85,10 @@ def numeric_result_format(spark: SparkSession, tables_dir: str,
                           config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Display text of every numeric result with its analyzer/assay decimals."""
     t = load_tables(spark, tables_dir)
-    df = render_performances(
-        _performances_with_assay(t).where("result_value_numeric IS NOT NULL"), t, config
-    )
-    return df.select("perform_result_id", "decimals", "numeric_text")
+    df = attach_decimals(_performances_with_assay(t).where("result_value_numeric IS NOT NULL"),
+                         "service_resource_cd", "task_assay_cd", "decimals", t.result_format, config)
+    return df.select("perform_result_id", "decimals",
+                     format_decimal("result_value_numeric", "decimals").alias("numeric_text"))
 
 
 def result_rendering(spark: SparkSession, tables_dir: str,

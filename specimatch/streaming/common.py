@@ -14,25 +14,29 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimatch.config import DEFAULT_CONFIG, StudyConfig
-from specimatch.plans.common import output_root
+from specimatch.plans.common import output_root, read_if_written
 from specimatch.sources.schemas import CHARGE_EVENT
 
 STREAM_MRN_AS_OF = "2024-04-01 00:00:00"
 
 
-def event_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The event table read as a stream, in storage order, with its declared schema."""
-    return (
-        spark.readStream.schema(CHARGE_EVENT)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "um_charge_event_st*.parquet")
-        .parquet(tables_dir)
-    )
+def event_stream(spark: SparkSession, tables_dir: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """The event table read as a stream, in storage order, with its declared schema.
+
+    The table is a single file, a folder of files, or a folder partitioned by
+    date.  A batch takes new files up to ``bytes_per_batch``, one file at least.
+    """
+    table = os.path.join(tables_dir, "um_charge_event_st.parquet")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(CHARGE_EVENT).option("maxBytesPerTrigger", bytes_per_batch)
+    if store.getFileStatus(path).isDirectory():
+        return reader.option("recursiveFileLookup", True).parquet(table)
+    return reader.option("pathGlobFilter", "um_charge_event_st*.parquet").parquet(tables_dir)
 
 
 def stream_dir(spark: SparkSession, tables_dir: str, name: str,
@@ -53,10 +57,8 @@ def run_batches(stream: DataFrame, folder: str,
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    written = read_if_written(spark, path)
+    return spark.createDataFrame([], schema) if written is None else written
 
 
 def values_in(col: str, values: list) -> F.Column:
