@@ -44,14 +44,14 @@ user username validate value variable version virtual visible window 0123456789
 ABCDEFGHIJKLMNOPQRSTUVWXYZ"""
 CONTEXT_CHARS = 60
 AROUND_CHARS = 400
-NOVEL_SHARE = 0.6
+NOVEL_SHARE = 0.9
 
 
 def marginal_bytes(candidate: str, around: str) -> int:
     """Compressed bytes that a string adds after common identifiers and the text around it."""
     primer = zstandard.ZstdCompressionDict((IDENTIFIERS + around).encode("utf-8"),
                                            dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    squeeze = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False,
+    squeeze = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False,
                                        write_checksum=False, write_dict_id=False)
     return len(squeeze.compress(candidate.encode("utf-8"))) - len(squeeze.compress(b""))
 
