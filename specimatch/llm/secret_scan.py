@@ -1,9 +1,9 @@
 """Secrets in documents: known forms, and strings that no dictionary explains.
 
 Known forms are found by their patterns.  Any other long token near a sensitive
-word is judged by novelty: a zstandard compressor is primed with common
-identifiers and with the text around the token, and the bytes that the token
-adds to the compressed output are measured.  Identifiers, words and repeated
+word is judged by novelty: a zstandard compressor primed with common identifiers
+compresses the text around the token with and without it, and the difference is
+what the token adds.  Identifiers, words and repeated
 strings add next to nothing; random keys cannot be compressed.
 
 Spans are (start, end) in code points, end exclusive.  Defined cases: a null
@@ -44,16 +44,17 @@ user username validate value variable version virtual visible window 0123456789
 ABCDEFGHIJKLMNOPQRSTUVWXYZ"""
 CONTEXT_CHARS = 60
 AROUND_CHARS = 400
-NOVEL_SHARE = 0.9
+NOVEL_SHARE = 0.85
+
+
+PRIMER = zstandard.ZstdCompressionDict(IDENTIFIERS.encode("utf-8"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
 def marginal_bytes(candidate: str, around: str) -> int:
-    """Compressed bytes that a string adds after common identifiers and the text around it."""
-    primer = zstandard.ZstdCompressionDict((IDENTIFIERS + around).encode("utf-8"),
-                                           dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    squeeze = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False,
-                                       write_checksum=False, write_dict_id=False)
-    return len(squeeze.compress(candidate.encode("utf-8"))) - len(squeeze.compress(b""))
+    """Compressed bytes that a string adds to the text around it, after common identifiers."""
+    squeeze = zstandard.ZstdCompressor(level=19, dict_data=PRIMER)
+    alone, both = around.encode("utf-8"), (around + candidate).encode("utf-8")
+    return len(squeeze.compress(both)) - len(squeeze.compress(alone))
 
 
 def _novel(text: str, taken: list[tuple[int, str, int]]) -> Iterator[tuple[int, int]]:

@@ -79,7 +79,8 @@ class Encoder:
 
 @functools.lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    """One encoder per worker process."""
+    """One encoder per worker process, on one thread: Spark runs a worker for each core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(path)
 
 

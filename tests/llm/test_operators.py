@@ -66,11 +66,13 @@ def test_personal_data_spans_and_checks(spark):
 
 def test_secrets(spark):
     key = "AKIA" + "ABCDEFGH12345678"
+    code = "def load(path): config = read_config(path); client = connect(config.endpoint, private_key_data="
     texts = ["password: 'hunter22' token=abc", key, "id 0123456789abcdef0123456789", None,
-             "private_key_data Zx9Qv7Lm2Rt8Wp4Ks6Yb1Nc3Hd5", "private_key_data index_of_response_0001"]
+             f"{code} Zx9Qv7Lm2Rt8Wp4Ks6Yb1Nc3Hd5", f"{code} server_response_index_0123"]
     got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in find_secrets(documents(spark, texts)).collect()}
+    start = len(code) + 1
     assert got == {0: [(0, "assign", 19)], 1: [(0, "access", 20)], 2: [(3, "hex", 29)], 3: [],
-                   4: [(17, "novel", 44)], 5: []}
+                   4: [(start, "novel", start + 27)], 5: []}
 
 
 def test_near_copies_equal_all_pairs_search(spark):
@@ -132,7 +134,7 @@ def test_top_k_equals_full_sort(spark, scale):
 
 
 def test_token_files_round_trip(spark, out_dir):
-    texts = ["Hello, world!", None, "", "naïve  café\n\tx 12", "a" * 5000]
+    texts = ["Hello, world!", None, "", "naïve  café\n\tx 12", "a" * 5000, "IT'S 3.5, É., Word.,. ., ..."]
     docs = documents(spark, texts)
     write_token_files(docs.union(docs.limit(1)), out_dir, queries.tokenizer_path(), end_id=2)
     from tokenizers import Tokenizer
