@@ -104,6 +104,11 @@ def utc_to_local_sql(ts: str, zone: str = DEFAULT_CONFIG.zone) -> str:
     return f"convert_timezone('UTC', '{zone}', {ts})"
 
 
+def minutes_between_sql(start: str, end: str) -> str:
+    """Whole minutes from start to end, truncated toward zero, whatever the session time zone."""
+    return f"CAST(CAST({end} - {start} AS INTERVAL MINUTE) AS BIGINT)"
+
+
 def utc_bound_sql(value: str | datetime, zone: str = DEFAULT_CONFIG.zone) -> str:
     return local_to_utc_sql(local_literal_sql(value), zone)
 

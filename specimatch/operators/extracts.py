@@ -14,6 +14,8 @@ beside the public columns; ``public_*`` projects and sorts them.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ from specimatch.operators.lookups import (
     attach_plain_text,
     mrn_at_unique_rows,
 )
-from specimatch.operators.runs import RUN_AS_OF, RUN_AT_UTC
+from specimatch.operators.runs import RUN_AS_OF, RUN_AT_UTC, prune_dates
 from specimatch.sources.tables import LabTables
 
 CBC_COLUMNS: tuple[str, ...] = (
@@ -111,17 +113,27 @@ def range_bounds(df: DataFrame, tables: LabTables, config: StudyConfig = DEFAULT
     ).drop("__rr_dec")
 
 
+def results_between(tables: LabTables, start_local, end_local, zone: str) -> LabTables:
+    """The tables with ingested results cut to the arrival dates between two local times."""
+    return replace(tables, lab_result=prune_dates(tables.lab_result, start_local, end_local, zone),
+                   perform_result=prune_dates(tables.perform_result, start_local, end_local, zone))
+
+
 def cbc_performance_rows(tagged: DataFrame, tables: LabTables,
                          config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per (run, event, accepted performance) that passes every CBC filter."""
     ev = study_events(tagged, tables, config, config.cbc_orders).withColumnRenamed(
         "updt_dt_tm", "event_updt_dt_tm"
     )
-    res = tables.lab_result.select("result_id", "task_assay_cd").where(
+    by = ["result_id"]
+    if "in_lab_date" in tables.lab_result.columns:  # ingested: a result lies under each arrival date
+        by.append("in_lab_date")
+        ev = ev.withColumn("in_lab_date", F.expr("CAST(in_lab_dt_tm AS DATE)"))
+    res = tables.lab_result.select(*by, "task_assay_cd").where(
         assay_allowed_sql("task_assay_cd", config)
     )
     pr = accepted_performances(tables.perform_result, tables.code_value, config).selectExpr(
-        "perform_result_id", "result_id", "result_type_cd", "reference_range_factor_id",
+        "perform_result_id", *by, "result_type_cd", "reference_range_factor_id",
         "service_resource_cd", "long_text_id", "result_value_alpha", "result_value_numeric",
         "result_value_dt_tm", "ascii_text", "result_code_set_cd",
         "updt_dt_tm AS perform_updt_dt_tm",
@@ -130,7 +142,7 @@ def cbc_performance_rows(tagged: DataFrame, tables: LabTables,
         "reference_range_factor_id", "normal_ind", "normal_low", "normal_high",
         "service_resource_cd AS range_resource_cd", "task_assay_cd AS range_assay_cd",
     )
-    rows = ev.join(res, "result_id").join(pr, "result_id").join(rrf, "reference_range_factor_id")
+    rows = ev.join(res, by).join(pr, by).join(rrf, "reference_range_factor_id")
     rows = render_performances(rows, tables, config, out_col="cbc_result")
     rows = range_bounds(rows, tables, config, "range_resource_cd", "range_assay_cd")
     rows = attach_display(rows, "task_assay_cd", "assay", tables.code_value)

@@ -152,6 +152,18 @@ def mrn_at_unique_rows(
     )
 
 
+def mrn_at_moment(
+    df: DataFrame, person_col: str, at_utc: str, person_alias: DataFrame, out_col: str = "mrn"
+) -> DataFrame:
+    """Attach the MRN valid at one UTC moment, an SQL constant; ``df`` is read only once."""
+    p = _fresh("person")
+    best = (
+        mrn_candidates(person_alias).where(valid_at(at_utc))
+        .groupBy(F.col("person_id").alias(p)).agg(best_alias().alias(out_col))
+    )
+    return df.join(best, F.expr(f"{person_col} = {p}"), "left").drop(p)
+
+
 def mrn_as_of_table(person: DataFrame, person_alias: DataFrame, at_utc: str) -> DataFrame:
     """(person_id, mrn) for every person at one UTC moment."""
     best = (

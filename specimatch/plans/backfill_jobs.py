@@ -16,13 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimatch.config import DEFAULT_CONFIG, SPAN_FIRST_DAY, SPAN_LAST_DAY, StudyConfig
-from specimatch.functions.timewindow import local_literal, local_to_utc_sql, now_local
+from specimatch.functions.timewindow import (
+    local_literal,
+    local_to_utc_sql,
+    minutes_between_sql,
+    now_local,
+)
 from specimatch.operators.cohort import key_presence, match_wide, null_safe_keys, report_sort_keys
 from specimatch.operators.extracts import (
     REPORT_COLUMNS,
     cbc_extract_wide,
     cbc_performance_rows,
     micro_extract_wide,
+    results_between,
 )
 from specimatch.operators.runs import (
     RUN_AS_OF,
@@ -44,6 +50,8 @@ def schedule_report_wide(tables: LabTables, schedule: DaySchedule,
                          config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Matched rows of every scheduled run, keyed by ``run_as_of``."""
     tagged = assign_day_schedule(tables.events, schedule, config.zone)
+    tables = results_between(tables, f"{schedule.first_day} 00:00:00", f"{schedule.last_day} 23:59:59",
+                             config.zone)
     return match_wide(cbc_extract_wide(tagged, tables, config),
                       micro_extract_wide(tagged, tables, config), config)
 
@@ -87,7 +95,7 @@ def backfill_table(spark: SparkSession, tables_dir: str, config: StudyConfig = D
     return path
 
 
-def _backfill_rows(spark: SparkSession, tables_dir: str, config: StudyConfig,
+def backfill_rows(spark: SparkSession, tables_dir: str, config: StudyConfig,
                    output_dir: str | None) -> DataFrame:
     path = backfill_table(spark, tables_dir, config, output_dir)
     written = read_if_written(spark, path)
@@ -102,7 +110,7 @@ def daily_enrollment_backfill(spark: SparkSession, tables_dir: str,
                               config: StudyConfig = DEFAULT_CONFIG,
                               output_dir: str | None = None) -> DataFrame:
     """Report rows of the early and late run of every day, labelled by run time."""
-    rows = _backfill_rows(spark, tables_dir, config, output_dir)
+    rows = backfill_rows(spark, tables_dir, config, output_dir)
     return rows.orderBy(RUN_AS_OF, *report_sort_keys()).select(RUN_AS_OF, *REPORT_COLUMNS)
 
 
@@ -110,7 +118,7 @@ def backfill_run_summary(spark: SparkSession, tables_dir: str,
                          config: StudyConfig = DEFAULT_CONFIG,
                          output_dir: str | None = None) -> DataFrame:
     """One line per replayed run, empty runs included."""
-    rows = _backfill_rows(spark, tables_dir, config, output_dir)
+    rows = backfill_rows(spark, tables_dir, config, output_dir)
     per_run = rows.groupBy(RUN_AS_OF).agg(
         F.count(F.lit(1)).alias("report_rows"),
         F.count_distinct(F.struct(*KEYS)).alias("matched_keys"),
@@ -140,7 +148,7 @@ def enrollment_ledger_upsert(spark: SparkSession, tables_dir: str,
     root = output_root(spark, tables_dir, config, output_dir)
     ledger_path = os.path.join(root, "ledger", "rows")
     log_path = os.path.join(root, "ledger", "applied")
-    rows = _backfill_rows(spark, tables_dir, config, output_dir).withColumn(
+    rows = backfill_rows(spark, tables_dir, config, output_dir).withColumn(
         "cbc_day", F.to_date("cbc_date_time_in_lab"))
     now = now_local(config.zone)
     past_runs = sorted(r[RUN_AS_OF] for r in schedule_runs(spark, twice_daily(config)).collect()
@@ -188,20 +196,42 @@ def report_window_runs(spark: SparkSession, tables_dir: str, first_date: str = S
         F.coalesce("count", F.lit(0)).cast("bigint").alias("event_rows"))
 
 
-def _day_wide(spark: SparkSession, tables_dir: str, config: StudyConfig) -> DataFrame:
-    """Whole-day report (04:00:00-23:59:59 local, MRN at the end) of every day."""
-    return schedule_report_wide(load_tables(spark, tables_dir), whole_day(config), config)
+def _day_matches(spark: SparkSession, tables_dir: str, config: StudyConfig) -> DataFrame:
+    """Per day and key that both extracts of the whole day hold (04:00:00-23:59:59 local,
+    MRN at the end): the rows, accessions and first arrival of either side.
+
+    Each side is reduced to its keys before they meet, so no report row is built.
+    """
+    tables = load_tables(spark, tables_dir)
+    tagged = assign_day_schedule(tables.events, whole_day(config), config.zone)
+    who = [RUN_AS_OF, *KEYS]
+
+    def side(extract: DataFrame, kind: str) -> DataFrame:
+        return extract.groupBy(*who).agg(
+            F.count(F.lit(1)).alias(f"{kind}_rows"),
+            F.collect_set(f"{kind}_accession_nbr").alias(f"{kind}_accessions"),
+            F.min(f"{kind}_date_time_in_lab").alias(f"{kind}_first_in_lab"))
+
+    micro = side(micro_extract_wide(tagged, tables, config), "micro").withColumnsRenamed(
+        {k: f"__m_{k}" for k in who})
+    return side(cbc_extract_wide(tagged, tables, config), "cbc").join(
+        micro, null_safe_keys(who, [f"__m_{k}" for k in who])).withColumn("run_date", F.to_date(RUN_AS_OF))
 
 
 def unit_daily_match_counts(spark: SparkSession, tables_dir: str,
                             config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Patients, accessions and report rows of each day's whole-day report per unit."""
-    wide = _day_wide(spark, tables_dir, config).withColumn("report_date", F.to_date(RUN_AS_OF))
-    return wide.groupBy("report_date", "pt_location").agg(
-        F.count_distinct(F.struct("patient_name", "mrn")).alias("matched_keys"),
-        F.count_distinct("cbc_accession_nbr").alias("cbc_accessions"),
-        F.count_distinct("micro_accession_nbr").alias("micro_accessions"),
-        F.count(F.lit(1)).alias("report_rows"),
+    none = "CAST(NULL AS STRING)"
+    parts = _day_matches(spark, tables_dir, config).selectExpr(
+        "run_date AS report_date", "pt_location", f"""inline(concat(
+            array(struct({none} AS cbc, {none} AS micro, 1L AS patients, cbc_rows * micro_rows AS pairs)),
+            transform(cbc_accessions, a -> struct(a AS cbc, {none} AS micro, 0L AS patients, 0L AS pairs)),
+            transform(micro_accessions, a -> struct({none} AS cbc, a AS micro, 0L AS patients, 0L AS pairs))))""")
+    return parts.groupBy("report_date", "pt_location").agg(
+        F.sum("patients").alias("matched_keys"),
+        F.count_distinct("cbc").alias("cbc_accessions"),
+        F.count_distinct("micro").alias("micro_accessions"),
+        F.sum("pairs").alias("report_rows"),
     )
 
 
@@ -209,7 +239,7 @@ def window_overlap_repeats(spark: SparkSession, tables_dir: str,
                            config: StudyConfig = DEFAULT_CONFIG,
                            output_dir: str | None = None) -> DataFrame:
     """Distinct report rows delivered by both runs of one day."""
-    rows = _backfill_rows(spark, tables_dir, config, output_dir)
+    rows = backfill_rows(spark, tables_dir, config, output_dir)
     return (
         rows.groupBy("run_date", *REPORT_COLUMNS)
         .agg(F.count_distinct(RUN_AS_OF).alias("__runs"))
@@ -221,12 +251,9 @@ def window_overlap_repeats(spark: SparkSession, tables_dir: str,
 def window_gap_misses(spark: SparkSession, tables_dir: str, config: StudyConfig = DEFAULT_CONFIG,
                       output_dir: str | None = None) -> DataFrame:
     """Keys pairing in the whole-day report but in neither run of that day."""
-    day = _day_wide(spark, tables_dir, config).withColumn("run_date", F.to_date(RUN_AS_OF))
-    day_keys = day.groupBy("run_date", *KEYS).agg(
-        F.min("cbc_date_time_in_lab").alias("cbc_first_in_lab"),
-        F.min("micro_date_time_in_lab").alias("micro_first_in_lab"),
-    )
-    runs = _backfill_rows(spark, tables_dir, config, output_dir).select("run_date", *KEYS)
+    day_keys = _day_matches(spark, tables_dir, config).select(
+        "run_date", *KEYS, "cbc_first_in_lab", "micro_first_in_lab")
+    runs = backfill_rows(spark, tables_dir, config, output_dir).select("run_date", *KEYS)
     return key_presence(day_keys, runs, ["run_date", *KEYS], "left_anti")
 
 
@@ -234,16 +261,14 @@ def specimen_age_at_match(spark: SparkSession, tables_dir: str,
                           config: StudyConfig = DEFAULT_CONFIG,
                           output_dir: str | None = None) -> DataFrame:
     """Minutes from CBC arrival to micro arrival for each reported accession pair and run."""
-    rows = _backfill_rows(spark, tables_dir, config, output_dir)
+    rows = backfill_rows(spark, tables_dir, config, output_dir)
     g = rows.groupBy(RUN_AS_OF, *KEYS, "cbc_accession_nbr", "micro_accession_nbr").agg(
         F.min("cbc_date_time_in_lab").alias("cbc_in_lab"),
         F.min("micro_date_time_in_lab").alias("micro_in_lab"),
     )
-    elapsed = F.expr(
-        f"timestampdiff(MICROSECOND, {local_to_utc_sql('cbc_in_lab', config.zone)}, "
-        f"{local_to_utc_sql('micro_in_lab', config.zone)}) div 60000000"
-    )
-    return g.withColumn("minutes_after_cbc", elapsed.cast("bigint")).select(
+    elapsed = F.expr(minutes_between_sql(local_to_utc_sql("cbc_in_lab", config.zone),
+                                         local_to_utc_sql("micro_in_lab", config.zone)))
+    return g.withColumn("minutes_after_cbc", elapsed).select(
         RUN_AS_OF, *KEYS, "cbc_accession_nbr", "micro_accession_nbr", "cbc_in_lab",
         "micro_in_lab", "minutes_after_cbc",
     )

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specimatch.config import DEFAULT_AS_OF, DEFAULT_CONFIG, StudyConfig
-from specimatch.functions.timewindow import local_to_utc_sql, utc_bound, utc_to_local_sql
-from specimatch.operators.cohort import key_presence, match_wide, null_safe_keys
+from specimatch.functions.timewindow import (
+    local_to_utc_sql,
+    minutes_between_sql,
+    utc_bound,
+    utc_bound_sql,
+    utc_to_local_sql,
+)
+from specimatch.operators.cohort import key_presence, null_safe_keys
 from specimatch.operators.extracts import public_cbc, public_micro, study_events
-from specimatch.operators.lookups import attach_display, mrn_at
-from specimatch.operators.runs import RUN_AT_UTC, SingleRun, assign_single_run
+from specimatch.operators.lookups import attach_display, mrn_at_moment
+from specimatch.operators.runs import SingleRun, assign_single_run
 from specimatch.plans.common import load_tables, output_root
 from specimatch.plans.report import SPAN_END, SPAN_START, run_extracts
 from specimatch.sources.schemas import EVENT_COLUMNS
-from specimatch.sources.tables import read_ingested_events
+from specimatch.sources.tables import read_ingested, read_ingested_events
 
 KEYS = ["patient_name", "mrn", "pt_location"]
 
@@ -63,7 +69,7 @@ def specimen_discard_deadline(spark: SparkSession, tables_dir: str, as_of: str =
         arrived.withColumn("__discard", F.expr(discard))
         .withColumn("discard_at", F.expr(utc_to_local_sql("__discard", config.zone)))
         .withColumn("__now", now)
-        .withColumn("minutes_left", F.expr("timestampdiff(MICROSECOND, __now, __discard) div 60000000"))
+        .withColumn("minutes_left", F.expr(minutes_between_sql("__now", "__discard")))
         .orderBy("discard_at").select(*KEYS, "cbc_accession_nbr", "cbc_in_lab", "discard_at", "minutes_left")
     )
 
@@ -120,28 +126,21 @@ def abnormal_cbc_results(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     return rows.withColumn("flag", flag).where("flag IS NOT NULL")
 
 
-def _keyed_study_events(spark: SparkSession, tables_dir: str, tagged: DataFrame,
-                        config: StudyConfig) -> DataFrame:
-    """Study events with their (patient_name, mrn, pt_location) key and family."""
-    t = load_tables(spark, tables_dir)
-    ev = study_events(tagged, t, config)
-    ev = mrn_at(ev, "person_id", RUN_AT_UTC, t.person_alias)
-    return attach_display(ev, "loc_nurse_unit_cd", "pt_location", t.code_value)
-
-
 def dual_test_patients(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                        config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keys with both a CBC and a micro order arriving in the run's window (no results read)."""
     tables = load_tables(spark, tables_dir)
-    tagged = assign_single_run(tables.events, SingleRun.at(as_of, config), config.zone)
-    ev = _keyed_study_events(spark, tables_dir, tagged, config)
-    pair = F.count_distinct(F.struct("accession_nbr", "in_lab_dt_tm"))
-    c = ev.where("family = 'cbc'").groupBy(*KEYS).agg(pair.alias("cbc_events"))
-    m = ev.where("family = 'micro'").groupBy(*KEYS).agg(pair.alias("micro_events"))
-    m = m.select(*[F.col(k).alias(f"__m_{k}") for k in KEYS], "micro_events")
-    return c.join(m, null_safe_keys(KEYS, [f"__m_{k}" for k in KEYS])).select(
-        *KEYS, "cbc_events", "micro_events"
-    )
+    run = SingleRun.at(as_of, config)
+    ev = study_events(assign_single_run(tables.events, run, config.zone), tables, config)
+    ev = mrn_at_moment(ev, "person_id", utc_bound_sql(run.as_of, config.zone), tables.person_alias)
+    ev = attach_display(ev, "loc_nurse_unit_cd", "pt_location", tables.code_value)
+
+    def arrivals(family: str) -> Column:
+        return F.count_distinct(F.when(F.col("family") == family, F.struct("accession_nbr", "in_lab_dt_tm")))
+
+    return ev.groupBy(*KEYS).agg(
+        arrivals("cbc").alias("cbc_events"), arrivals("micro").alias("micro_events")
+    ).where("cbc_events > 0 AND micro_events > 0")
 
 
 def cross_unit_misses(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -165,8 +164,10 @@ def namesake_match_risk(spark: SparkSession, tables_dir: str, start: str = SPAN_
                         end: str = SPAN_END, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Report pairings that join two different persons on name, MRN and unit."""
     cbc, micro = _extracts(spark, tables_dir, SingleRun.between(start, end), config)
-    pairs = match_wide(cbc, micro, config).where("cbc_person_id <> micro_person_id")
-    return pairs.select(*KEYS, "cbc_person_id", "micro_person_id").distinct()
+    c = cbc.selectExpr(*KEYS, "person_id AS cbc_person_id").distinct()
+    m = micro.selectExpr(*[f"{k} AS __m_{k}" for k in KEYS], "person_id AS micro_person_id").distinct()
+    return c.join(m, null_safe_keys(KEYS, [f"__m_{k}" for k in KEYS])).where(
+        "cbc_person_id <> micro_person_id").select(*KEYS, "cbc_person_id", "micro_person_id")
 
 
 def _span_micro(spark: SparkSession, tables_dir: str, config: StudyConfig) -> DataFrame:
@@ -223,3 +224,26 @@ def lab_event_ingest(spark: SparkSession, tables_dir: str, config: StudyConfig =
         "in_lab_date"
     ).parquet(path)
     return read_ingested_events(spark, path)
+
+
+def lab_result_ingest(spark: SparkSession, tables_dir: str, config: StudyConfig = DEFAULT_CONFIG,
+                      output_dir: str | None = None) -> DataFrame:
+    """Load results and performances into tables partitioned by UTC arrival date.
+
+    A row is stored once for each date on which events of its result arrived,
+    and under the NULL date where none did; empty text becomes NULL.  Returns the
+    performances.  A rerun replaces both tables whole, as a late event can move
+    a result out of the NULL date.
+    """
+    root = os.path.join(output_root(spark, tables_dir, config, output_dir), "lab_results")
+    t = load_tables(spark, tables_dir)
+    arrivals = t.events.where("result_id IS NOT NULL AND in_lab_dt_tm IS NOT NULL").selectExpr(
+        "result_id", "CAST(in_lab_dt_tm AS DATE) AS in_lab_date").distinct()
+    performed = t.perform_result.withColumns(
+        {c: F.expr(f"nullif({c}, '')") for c in ("result_value_alpha", "ascii_text")})
+    for name, table, key in (("lab_result", t.lab_result, "result_id"),
+                             ("perform_result", performed, "perform_result_id")):
+        dated = table.join(arrivals, "result_id", "left").select(*table.columns, "in_lab_date")
+        dated.repartitionByRange("in_lab_date", key).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("in_lab_date").parquet(os.path.join(root, name))
+    return read_ingested(spark, os.path.join(root, "perform_result"), "perform_result")

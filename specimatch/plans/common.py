@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specimatch.config import StudyConfig
 from specimatch.session import job_dir
-from specimatch.sources.tables import LabTables
+from specimatch.sources.tables import LabTables, read_ingested_events
 
 
-def load_tables(spark: SparkSession, tables_dir: str, events_path: str | None = None) -> LabTables:
+def load_tables(spark: SparkSession, tables_dir: str | LabTables,
+                events_path: str | None = None) -> LabTables:
     """The source tables of one folder as they are now, with files added since the last job.
 
     ``events_path`` names an ingested, date-partitioned event table to read in
-    place of the raw events, so windowed jobs prune partitions.
+    place of the raw events, so windowed jobs prune partitions.  Tables that are
+    ready, read from a database for example, are taken as they are.
     """
+    if isinstance(tables_dir, LabTables):
+        return tables_dir if events_path is None else tables_dir.with_events(
+            read_ingested_events(spark, events_path))
     return LabTables.load(spark, tables_dir, events_path)
 
 
@@ -43,6 +48,8 @@ def output_root(spark: SparkSession, tables_dir: str, config: StudyConfig,
     """
     if output_dir:
         return output_dir
+    if isinstance(tables_dir, LabTables):
+        raise ValueError("name an output_dir for tables that come from no folder")
     place = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
     key = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
     return job_dir(spark, config.study, key)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specimatch.config import DEFAULT_CONFIG, StudyConfig
+from specimatch.functions.timewindow import local_to_utc_sql, utc_to_local_sql
 from specimatch.operators.cohort import null_safe_keys
 from specimatch.operators.components import connected_components, star_edges
+from specimatch.operators.lookups import mrn_candidates
 from specimatch.operators.pairs import band_join
 from specimatch.plans.common import load_tables
+from specimatch.session import Scratch
 from specimatch.streaming.common import STREAM_MRN_AS_OF
 from specimatch.streaming.keyed import keyed_study_events
 from specimatch.streaming.matching import accession_arrivals
@@ -35,6 +38,29 @@ def patient_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     return clustered.join(sizes, "cluster_id").select("person_id", "cluster_id", "cluster_size")
 
 
+def mrn_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person's MRN over time, as the longest periods (UTC, end exclusive) with one value.
+
+    The value can change only where an alias begins or ends.  A person has few
+    aliases, so they are gathered per person and looked up at each such moment.
+    """
+    t = load_tables(spark, tables_dir)
+    known = (
+        mrn_candidates(t.person_alias).join(t.person, "person_id", "left_semi")
+        .where("end_effective_dt_tm IS NULL OR end_effective_dt_tm > beg_effective_dt_tm")
+        .groupBy("person_id").agg(F.expr(
+            "collect_set(struct(beg_effective_dt_tm AS since, alias, end_effective_dt_tm AS until)) AS held"))
+    )
+    moments = known.selectExpr("person_id", "held", "explode(array_distinct(concat("
+                               "held.since, array_compact(held.until)))) AS valid_from")
+    valued = moments.selectExpr("person_id", "valid_from", "array_max(filter(held, h -> h.since <= valid_from "
+                                "AND (h.until IS NULL OR h.until > valid_from))).alias AS mrn")
+    in_time = Window.partitionBy("person_id").orderBy("valid_from")
+    changes = valued.withColumn("__before", F.lag("mrn").over(in_time)).where("NOT mrn <=> __before")
+    return changes.withColumn("valid_to", F.lead("valid_from").over(in_time)).where("mrn IS NOT NULL").select(
+        "person_id", "mrn", "valid_from", "valid_to")
+
+
 def specimen_outcomes(spark: SparkSession, tables_dir: str, horizon_hours: int = 12,
                       config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every CBC specimen (first arrival per key and accession) and whether a micro
@@ -62,28 +88,34 @@ def micro_order_propensity(spark: SparkSession, tables_dir: str, horizon_hours:
                            ) -> DataFrame:
     """Score each CBC specimen by the chance that a micro order of its key follows it.
 
-    The score is an empirical-Bayes rate learnt only from earlier days: the
-    follow-up rate of specimens of the same unit and arrival hour, shrunk
-    towards the unit's rate, which is shrunk towards the overall rate.  The
-    observed outcome is returned beside it for evaluation.
+    The score is an empirical-Bayes rate learnt only from specimens whose horizon
+    had passed before the day began: the follow-up rate of specimens of the same
+    unit and arrival hour, shrunk towards the unit's rate, which is shrunk
+    towards the overall rate.  The observed outcome is returned beside it for
+    evaluation.
     """
-    spec = specimen_outcomes(spark, tables_dir, horizon_hours, config).withColumns({
-        "__day": F.datediff(F.to_date("cbc_in_lab"), F.lit("2000-01-01").cast("date")),
+    known_utc = f"({local_to_utc_sql('cbc_in_lab', config.zone)} + INTERVAL {int(horizon_hours)} HOURS)"
+    epoch = F.lit("2000-01-01").cast("date")
+    spec = Scratch(spark).store(specimen_outcomes(spark, tables_dir, horizon_hours, config).withColumns({
+        "__day": F.datediff(F.to_date("cbc_in_lab"), epoch),
+        "__known": F.datediff(F.to_date(F.expr(utc_to_local_sql(known_utc, config.zone))), epoch),
         "__hour": F.hour("cbc_in_lab"),
         "__k": F.col("followed").cast("int"),
-    })
-    earlier = Window.unboundedPreceding, -1
+    }))
 
-    def prior(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-        daily = df.groupBy(*keys, "__day").agg(F.count(F.lit(1)).alias("n"), F.sum("__k").alias("k"))
-        w = Window.partitionBy(*keys).orderBy("__day").rangeBetween(*earlier)
-        return daily.select(*keys, "__day",
+    def prior(keys: list[str], prefix: str) -> DataFrame:
+        """What was known before each day that has a specimen."""
+        daily = spec.selectExpr(*keys, "inline(array(struct(__day AS day, 0 AS n, 0 AS k), "
+                                       "struct(__known AS day, 1 AS n, __k AS k)))").groupBy(
+            *keys, "day").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+        w = Window.partitionBy(*keys).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+        return daily.select(*keys, F.col("day").alias("__day"),
                             F.coalesce(F.sum("n").over(w), F.lit(0)).alias(f"{prefix}_n"),
                             F.coalesce(F.sum("k").over(w), F.lit(0)).alias(f"{prefix}_k"))
 
-    cell = prior(spec, ["pt_location", "__hour"], "cell")
-    unit = prior(spec, ["pt_location"], "unit")
-    overall = prior(spec, [], "all")
+    cell = prior(["pt_location", "__hour"], "cell")
+    unit = prior(["pt_location"], "unit")
+    overall = prior([], "all")
     scored = (
         spec.join(cell, ["pt_location", "__hour", "__day"], "left")
         .join(unit, ["pt_location", "__day"], "left")

@@ -28,6 +28,7 @@ from specimatch.operators.extracts import (
     micro_extract_wide,
     public_cbc,
     public_micro,
+    results_between,
 )
 from specimatch.operators.ordering import number_rows
 from specimatch.operators.runs import SingleRun, assign_single_run
@@ -42,6 +43,7 @@ SPAN_END = f"{SPAN_LAST_DAY} 23:59:59"
 def run_extracts(tables: LabTables, run: SingleRun, config: StudyConfig = DEFAULT_CONFIG
                  ) -> tuple[DataFrame, DataFrame]:
     tagged = assign_single_run(tables.events, run, config.zone)
+    tables = results_between(tables, run.start, run.end, config.zone)
     return cbc_extract_wide(tagged, tables, config), micro_extract_wide(tagged, tables, config)
 
 
@@ -127,9 +129,12 @@ class ReportPublication:
         )
 
     # -- digest -----------------------------------------------------------
-    def digest(self) -> DataFrame:
+    def digest(self, row_numbers: bool = True) -> DataFrame:
         wide = self.wide()
         cells = F.concat(*[html_cell(wide, c) for c in REPORT_COLUMNS])
+        header = html_header(list(REPORT_COLUMNS))
+        if not row_numbers:
+            header = header.replace("<th></th>", "", 1)
         rows = number_rows(wide.orderBy(*report_sort_keys()).select(cells.alias("cells")), "i", 0)
         agg = rows.agg(
             F.collect_list(F.struct("i", "cells")).alias("l"), F.count(F.lit(1)).alias("rows")
@@ -137,12 +142,14 @@ class ReportPublication:
         body = F.array_join(
             F.transform(
                 F.array_sort(F.col("l")),
-                lambda x: F.concat(F.lit("<tr><th>"), x["i"].cast("string"), F.lit("</th>"),
-                                   x["cells"], F.lit("</tr>")),
+                lambda x: F.concat(
+                    F.lit("<tr>"),
+                    F.concat(F.lit("<th>"), x["i"].cast("string"), F.lit("</th>")) if row_numbers else F.lit(""),
+                    x["cells"], F.lit("</tr>")),
             ),
             "",
         )
-        html = F.concat(F.lit(html_header(list(REPORT_COLUMNS))), body, F.lit("</table>"))
+        html = F.concat(F.lit(header), body, F.lit("</table>"))
         return agg.select(html.alias("html"), F.col("rows").cast("bigint").alias("rows"))
 
     # -- outbox -----------------------------------------------------------
@@ -194,10 +201,10 @@ def report_csv_export(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
 
 
 def report_html_digest(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                       config: StudyConfig = DEFAULT_CONFIG, output_dir: str | None = None
-                       ) -> DataFrame:
-    """The report as one escaped HTML table with numbered rows."""
-    return ReportPublication(spark, tables_dir, as_of, config, output_dir).digest()
+                       config: StudyConfig = DEFAULT_CONFIG, output_dir: str | None = None,
+                       row_numbers: bool = True) -> DataFrame:
+    """The report as one escaped HTML table, its rows numbered unless told otherwise."""
+    return ReportPublication(spark, tables_dir, as_of, config, output_dir).digest(row_numbers)
 
 
 def message_outbox(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,

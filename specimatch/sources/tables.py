@@ -44,14 +44,15 @@ def read_jdbc_table(
     return conform(reader.load(), name)
 
 
-INGESTED_EVENTS = StructType(
-    SCHEMAS["um_charge_event_st"].fields + [StructField("in_lab_date", DateType(), True)]
-)
+def read_ingested(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table written by an ingest job, partitioned by UTC arrival date."""
+    date = StructField("in_lab_date", DateType(), True)
+    return spark.read.schema(StructType(SCHEMAS[name].fields + [date])).parquet(path)
 
 
 def read_ingested_events(spark: SparkSession, path: str) -> DataFrame:
-    """The event table written by the ingest job, partitioned by UTC arrival date."""
-    return spark.read.schema(INGESTED_EVENTS).parquet(path)
+    """The ingested event table."""
+    return read_ingested(spark, path, "um_charge_event_st")
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -80,11 +81,18 @@ class LabTables:
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str,
-             events_path: str | None = None) -> "LabTables":
+             events_path: str | None = None, results_path: str | None = None) -> "LabTables":
         """Load the tables; ``events_path`` names an ingested event table
-        partitioned by ``in_lab_date`` to read instead of the raw events."""
+        partitioned by ``in_lab_date`` to read instead of the raw events.
+
+        ``results_path`` likewise names the folder of ingested results.  These
+        hold a result once per arrival date, so they serve the jobs that report
+        on a window, not those that count results.
+        """
 
         def r(name: str) -> DataFrame:
+            if results_path and name in ("lab_result", "perform_result"):
+                return read_ingested(spark, os.path.join(results_path, name), name)
             return read_table(spark, tables_dir, name)
 
         events = r("um_charge_event_st") if events_path is None else read_ingested_events(

@@ -15,6 +15,8 @@ import specimatch.plans.backfill_jobs_sql
 import specimatch.plans.cohort_jobs_sql
 import specimatch.plans.lookup_jobs_sql
 import specimatch.plans.report_sql
+import specimatch.plans.study_jobs
+import specimatch.plans.study_jobs_sql
 import specimatch.streaming.streaming_sql
 
 CHECKED = [
@@ -76,4 +78,8 @@ CHECKED = [
     ("streaming_new_match_alerts", specimatch.streaming.alerts.streaming_new_match_alerts, specimatch.streaming.streaming_sql.STREAMING_NEW_MATCH_ALERTS_SQL),
     ("streaming_enrollment_match", specimatch.streaming.matching.streaming_enrollment_match, specimatch.streaming.streaming_sql.STREAMING_ENROLLMENT_MATCH_SQL),
     ("unit_daily_match_rate", specimatch.plans.backfill_jobs.unit_daily_match_rate, specimatch.plans.backfill_jobs_sql.UNIT_DAILY_MATCH_RATE_SQL),
+    ("lab_result_ingest", specimatch.plans.cohort_jobs.lab_result_ingest, specimatch.plans.study_jobs_sql.LAB_RESULT_INGEST_SQL),
+    ("mrn_timeline", specimatch.plans.identity_jobs.mrn_timeline, specimatch.plans.study_jobs_sql.MRN_TIMELINE_SQL),
+    ("enrollment_accrual", specimatch.plans.study_jobs.enrollment_accrual, specimatch.plans.study_jobs_sql.ENROLLMENT_ACCRUAL_SQL),
+    ("specimen_request_list", specimatch.plans.study_jobs.specimen_request_list, specimatch.plans.study_jobs_sql.SPECIMEN_REQUEST_LIST_SQL),
 ]

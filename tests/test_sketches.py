@@ -69,7 +69,7 @@ def test_name_normalization_rules():
     assert normalize_name_value(None) is None
 
 
-def test_propensity_uses_only_earlier_days(spark, sf0001):
+def test_propensity_uses_only_known_outcomes(spark, sf0001):
     scored = identity_jobs.micro_order_propensity(spark, sf0001).toPandas()
     outcomes = identity_jobs.specimen_outcomes(spark, sf0001).toPandas()
     assert len(scored) == len(outcomes)
@@ -77,9 +77,11 @@ def test_propensity_uses_only_earlier_days(spark, sf0001):
     s = scored.copy()
     s["day"] = pd.to_datetime(s["cbc_in_lab"]).dt.normalize()
     s["hour"] = pd.to_datetime(s["cbc_in_lab"]).dt.hour
+    known = pd.to_datetime(s["cbc_in_lab"]).dt.tz_localize("America/New_York") + pd.Timedelta(hours=12)
+    s["known"] = known.dt.tz_localize(None).dt.normalize()
     w = 20.0
     for _, r in s.iterrows():
-        prev = s[s["day"] < r["day"]]
+        prev = s[s["known"] < r["day"]]
         a = (prev["followed"].sum() + 1) / (len(prev) + 2)
         unit = prev[prev["pt_location"].fillna("\0") == (r["pt_location"] or "\0")]
         u = (unit["followed"].sum() + w * a) / (len(unit) + w)
