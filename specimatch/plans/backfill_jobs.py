@@ -96,36 +96,41 @@ def backfill_table(spark: SparkSession, tables_dir: str, config: StudyConfig = D
 
 
 def backfill_rows(spark: SparkSession, tables_dir: str, config: StudyConfig,
-                   output_dir: str | None) -> DataFrame:
-    path = backfill_table(spark, tables_dir, config, output_dir)
+                  output_dir: str | None, first_day: str = SPAN_FIRST_DAY,
+                  last_day: str = SPAN_LAST_DAY) -> DataFrame:
+    """The report rows of every run of the span, written first where they are missing."""
+    path = backfill_table(spark, tables_dir, config, output_dir, first_day, last_day)
     written = read_if_written(spark, path)
     if written is not None:
-        return written
+        return written.where(F.col("run_date").between(
+            F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
     tables = load_tables(spark, tables_dir)  # every run was empty
-    empty = schedule_report_wide(tables, twice_daily(config), config).limit(0)
+    empty = schedule_report_wide(tables, twice_daily(config, first_day, last_day), config).limit(0)
     return empty.withColumn("run_date", F.to_date(RUN_AS_OF))
 
 
 def daily_enrollment_backfill(spark: SparkSession, tables_dir: str,
                               config: StudyConfig = DEFAULT_CONFIG,
-                              output_dir: str | None = None) -> DataFrame:
+                              output_dir: str | None = None, first_day: str = SPAN_FIRST_DAY,
+                              last_day: str = SPAN_LAST_DAY) -> DataFrame:
     """Report rows of the early and late run of every day, labelled by run time."""
-    rows = backfill_rows(spark, tables_dir, config, output_dir)
+    rows = backfill_rows(spark, tables_dir, config, output_dir, first_day, last_day)
     return rows.orderBy(RUN_AS_OF, *report_sort_keys()).select(RUN_AS_OF, *REPORT_COLUMNS)
 
 
 def backfill_run_summary(spark: SparkSession, tables_dir: str,
                          config: StudyConfig = DEFAULT_CONFIG,
-                         output_dir: str | None = None) -> DataFrame:
+                         output_dir: str | None = None, first_day: str = SPAN_FIRST_DAY,
+                         last_day: str = SPAN_LAST_DAY) -> DataFrame:
     """One line per replayed run, empty runs included."""
-    rows = backfill_rows(spark, tables_dir, config, output_dir)
+    rows = backfill_rows(spark, tables_dir, config, output_dir, first_day, last_day)
     per_run = rows.groupBy(RUN_AS_OF).agg(
         F.count(F.lit(1)).alias("report_rows"),
         F.count_distinct(F.struct(*KEYS)).alias("matched_keys"),
         F.count_distinct("cbc_accession_nbr").alias("cbc_accessions"),
         F.count_distinct("micro_accession_nbr").alias("micro_accessions"),
     )
-    runs = schedule_runs(spark, twice_daily(config)).select(RUN_AS_OF)
+    runs = schedule_runs(spark, twice_daily(config, first_day, last_day)).select(RUN_AS_OF)
     counts = ["report_rows", "matched_keys", "cbc_accessions", "micro_accessions"]
     return runs.join(per_run, RUN_AS_OF, "left").fillna(0, counts).select(
         RUN_AS_OF, *[F.col(c).cast("bigint").alias(c) for c in counts]
@@ -160,10 +165,12 @@ def enrollment_ledger_upsert(spark: SparkSession, tables_dir: str,
     for i in range(0, len(pending), runs_per_merge):
         batch = pending[i:i + runs_per_merge]
         lo, hi = local_literal(batch[0]), local_literal(batch[-1])
-        days = [r[0] for r in rows.where(F.col(RUN_AS_OF).between(lo, hi))
+        # A window never leaves its run's day, so the run date is the arrival date and prunes the scan.
+        days = [r[0] for r in rows.where(F.col("run_date").between(batch[0].date(), batch[-1].date())
+                                         & F.col(RUN_AS_OF).between(lo, hi))
                 .select("cbc_day").distinct().collect()]
         if days:
-            upto = rows.where((F.col(RUN_AS_OF) <= hi) & F.col("cbc_day").isin(days))
+            upto = rows.where((F.col(RUN_AS_OF) <= hi) & F.col("run_date").isin(days))
             merged = upto.groupBy(*key_cols, "cbc_day").agg(
                 F.min(RUN_AS_OF).alias("first_seen_as_of"),
                 F.max(RUN_AS_OF).alias("last_seen_as_of"),

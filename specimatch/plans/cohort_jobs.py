@@ -170,15 +170,16 @@ def namesake_match_risk(spark: SparkSession, tables_dir: str, start: str = SPAN_
         "cbc_person_id <> micro_person_id").select(*KEYS, "cbc_person_id", "micro_person_id")
 
 
-def _span_micro(spark: SparkSession, tables_dir: str, config: StudyConfig) -> DataFrame:
-    _, micro = _extracts(spark, tables_dir, SingleRun.between(SPAN_START, SPAN_END), config)
+def _span_micro(spark: SparkSession, tables_dir: str, start: str, end: str, config: StudyConfig) -> DataFrame:
+    _, micro = _extracts(spark, tables_dir, SingleRun.between(start, end), config)
     return micro
 
 
 def micro_order_volume_by_unit_hour(spark: SparkSession, tables_dir: str,
-                                    config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+                                    config: StudyConfig = DEFAULT_CONFIG, start: str = SPAN_START,
+                                    end: str = SPAN_END) -> DataFrame:
     """Micro orders and patients per study unit and local arrival hour over the span."""
-    micro = _span_micro(spark, tables_dir, config)
+    micro = _span_micro(spark, tables_dir, start, end, config)
     hour = F.expr("CAST(concat(substring(CAST(micro_date_time_in_lab AS STRING), 1, 13), "
                   "':00:00') AS TIMESTAMP_NTZ)")
     return micro.withColumn("arrival_hour", hour).groupBy("pt_location", "arrival_hour").agg(
@@ -188,9 +189,10 @@ def micro_order_volume_by_unit_hour(spark: SparkSession, tables_dir: str,
 
 
 def top_micro_orders_per_unit(spark: SparkSession, tables_dir: str, top: int = 5,
-                              config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+                              config: StudyConfig = DEFAULT_CONFIG, start: str = SPAN_START,
+                              end: str = SPAN_END) -> DataFrame:
     """The most frequent micro orders of each study unit over the span (a top-k report)."""
-    micro = _span_micro(spark, tables_dir, config)
+    micro = _span_micro(spark, tables_dir, start, end, config)
     counts = micro.groupBy("pt_location", "micro_order_procedure").agg(
         F.count_distinct("micro_accession_nbr").alias("orders")
     )

@@ -5,7 +5,7 @@ import io
 import os
 
 from specimatch.plans import report, study_jobs
-from specimatch.plans.backfill_jobs import backfill_rows
+from specimatch.plans.backfill_jobs import backfill_rows, backfill_run_summary
 from specimatch.plans.cohort_jobs import lab_event_ingest, lab_result_ingest
 from specimatch.sources.tables import LabTables
 from tests.compare import rows_of_spark
@@ -59,3 +59,10 @@ def test_digest_without_row_numbers(spark, odd, out_dir):
     numbered = report.report_html_digest(spark, odd, output_dir=out_dir).first()["html"]
     assert "<th>0</th>" in numbered and "<th>0</th>" not in plain
     assert plain.count("<th>") == len(report.REPORT_COLUMNS)
+
+
+def test_summary_of_chosen_days(spark, odd, out_dir):
+    few = backfill_run_summary(spark, odd, output_dir=out_dir, first_day="2024-02-01", last_day="2024-02-03").collect()
+    assert len(few) == 6
+    every = {repr(r) for r in backfill_run_summary(spark, odd, output_dir=out_dir).collect()}
+    assert {repr(r) for r in few} < every and len(every) == 182
