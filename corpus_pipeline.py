@@ -8,8 +8,9 @@ last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from specimatch.llm.common import read
+from specimatch.llm.common import read, row_id, unused_name
 from specimatch.llm.decontamination import find_leaks
 from specimatch.llm.mixing import mix_sources, repeated
 from specimatch.llm.quality import score_quality, train_quality
@@ -21,7 +22,8 @@ from specimatch.session import Scratch
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = train_quality(docs, read(spark, tables_dir, "labels"))
-    return score_quality(docs, model).where(f"quality_score >= {GOOD_QUALITY}").select(*docs.columns)
+    score = unused_name(docs, "quality_score")
+    return score_quality(docs, model, score).where(F.col(score) >= GOOD_QUALITY).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,13 +33,15 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold benchmark passages."""
-    leaks = find_leaks(docs, read(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    texts = docs.select(row_id().alias("doc_id"), "text")
+    leaks = find_leaks(texts, read(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("__leak")).distinct()
+    return docs.join(leaks, row_id() == leaks["__leak"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    return repeated(mix_sources(docs), docs.columns)
+    column = unused_name(docs, "mix")
+    return repeated(mix_sources(docs, column=column), column)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,19 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def row_id() -> Column:
+    """The id of a document; one without an id gets a hash of its text instead."""
+    return F.coalesce("doc_id", F.xxhash64(F.lit("text"), "text"))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Hint a broadcast only where the counted rows are few; else leave the join to Spark.
 
@@ -22,9 +35,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
 
 
 def held_out(doc_id: Column | str, folds: int, fold: int) -> Column:
-    """True for the documents of one fold by the CRC of their id; they never train a model."""
+    """True for the documents of one fold by the CRC of their id; they never train a model.
+
+    Documents without an id are held out of every model.
+    """
     doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    return F.crc32(doc_id.cast("string").cast("binary")) % folds == fold
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(True))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int,

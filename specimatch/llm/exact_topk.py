@@ -10,8 +10,9 @@ reports only its highest bins up to k scores, and of ties at the k-th score only
 the k smallest ids: more of them can never count.
 
 Scores are integer inner products and exact.  Defined cases: vectors that are
-null or hold a null or non-finite component take no part; missing components
-count as zero; with fewer than k candidates all are returned.
+null, have no id or hold a null or non-finite component take no part; missing
+components count as zero; with fewer than k candidates all are returned; an id
+that stands in several rows is asked once, and each of its rows is a candidate.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ def exact_top_k(vectors: DataFrame, is_query: Callable[[Column], Column], k: int
     ``vectors`` has vec_id and embedding; ``is_query`` picks the queries by id.
     Ties go to the smaller id.
     """
-    parts = vectors.select("vec_id", quantised("embedding", scale).alias("v")).where("v IS NOT NULL")
+    parts = vectors.select("vec_id", quantised("embedding", scale).alias("v")).where("v IS NOT NULL AND vec_id IS NOT NULL")
     sizes = parts.agg(F.max(F.size("v")).alias("dims"), F.count_if(is_query(F.col("vec_id"))).alias("queries"),
                       F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)).alias("square")).first()
     dims, bound = sizes["dims"] or 1, int(sizes["square"] or 0) + 1  # no score exceeds the largest square
@@ -127,7 +128,7 @@ def exact_top_k(vectors: DataFrame, is_query: Callable[[Column], Column], k: int
     found = []
     for i in range(blocks):
         rows = whole.where(is_query(F.col("vec_id")) & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i)
-                           ).toPandas().sort_values("vec_id")
+                           ).groupBy("vec_id").agg(F.min("v").alias("v")).toPandas().sort_values("vec_id")
         if len(rows):
             block = _Block(rows["vec_id"].to_numpy(np.int64), np.stack(rows["v"].to_list()).astype(exact),
                            bound, k)

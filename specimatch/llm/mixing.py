@@ -72,10 +72,13 @@ def cyclic_weights(values: tuple[int, ...] = (3, 1, 2)) -> Callable[[DataFrame],
 
 
 def mix_sources(docs: DataFrame, weights: Callable[[DataFrame], DataFrame] = cyclic_weights(),
-                mix_share: float = 1.5, max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
-    """``docs`` with size, source_size, target and ``copies``: how often the mix takes each row.
+                mix_share: float = 1.5, max_epochs: float = 2.0, seed: int = 17,
+                column: str = "mix") -> DataFrame:
+    """``docs`` with a struct ``column``: the row's words, its source's words and target, and
+    ``copies``, which is how often the mix takes the row.
 
     ``weights`` adds the column ``weight`` to a table with one row per source.
+    ``column`` must not be a column of ``docs``; no other name can clash.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     sized = docs.select("source", "doc_id", word_count("text").alias("size")).withColumns(
@@ -111,21 +114,22 @@ def mix_sources(docs: DataFrame, weights: Callable[[DataFrame], DataFrame] = cyc
     )
     plan = targets.join(cut.select("source", "bin"), same(targets, cut), "left").select(
         targets["source"], "source_size", "target", "rate", F.col("bin").alias("cut_bin"))
-    plan = plan.join(last, same(plan, last), "left").select(
-        plan["source"].alias("plan_source"), "source_size", "target", "rate", "cut_bin", "last"
-    ).checkpoint()
+    plan = plan.join(last, same(plan, last), "left").select(F.struct(
+        plan["source"], "source_size", "target", "rate", "cut_bin", "last").alias(column)).checkpoint()
 
     bin_of = F.pmod(F.shiftrightunsigned(draw, 32), F.lit(BINS)).cast("int")
-    more = (bin_of < F.col("cut_bin")) | (
-        (bin_of == F.col("cut_bin")) & (F.struct(draw.alias("draw"), "doc_id") <= F.col("last")))
-    joined = docs.join(broadcast_if_small(plan), docs["source"].eqNullSafe(plan["plan_source"]))
-    return joined.select(
-        *[docs[c] for c in docs.columns], word_count(docs["text"]).alias("words_each"),
-        F.col("source_size").alias("source_words"), F.col("target").alias("target_words"),
-        (F.floor("rate") + F.coalesce(more, F.lit(False)).cast("int")).cast("int").alias("copies"))
-
-
-def repeated(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """The mix itself: every row as often as it is taken."""
-    return mixed.where("copies > 0").select(
-        *columns, F.explode(F.sequence(F.lit(1), "copies")).alias("__copy")).select(*columns)
+    of = plan[column]
+    more = (bin_of < of["cut_bin"]) | (
+        (bin_of == of["cut_bin"]) & (F.struct(draw.alias("draw"), "doc_id") <= of["last"]))
+    joined = docs.join(broadcast_if_small(plan), docs["source"].eqNullSafe(of["source"]))
+    return joined.withColumn(column, F.struct(
+        word_count("text").alias("words"), of["source_size"].alias("source_words"),
+        of["target"].alias("target_words"),
+        (F.floor(of["rate"]) + F.coalesce(more, F.lit(False)).cast("int")).cast("int").alias("copies")))
+
+
+def repeated(mixed: DataFrame, column: str = "mix") -> DataFrame:
+    """The mix itself: every row as often as it is taken, without the struct ``column``."""
+    copies = mixed[column]["copies"]
+    return mixed.where(copies > 0).withColumn(
+        column, F.explode(F.sequence(F.lit(1), copies))).drop(column)

@@ -101,8 +101,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int
     return fit(x, rows["label"].to_numpy(np.float32))
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """``docs`` with ``quality_score``: the probability that a document is good."""
+def score_quality(docs: DataFrame, model: FactorisationMachine, column: str = "quality_score") -> DataFrame:
+    """``docs`` with the probability that a document is good; it replaces a column of that name."""
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -111,4 +111,4 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
                      for i in range(0, len(batch), 512)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
-    return docs.withColumn("quality_score", score("text"))
+    return docs.withColumn(column, score("text"))

@@ -129,10 +129,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many of its words the mix of all sources takes."""
-    mixed = mix_sources(read(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", F.col("words_each").alias("size"), F.col("source_words").alias("source_size"),
-                        F.col("target_words").alias("target"),
-                        (F.col("words_each") * F.col("copies")).alias("taken"))
+    mixed = mix_sources(read(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    return mixed.select("doc_id", F.col("mix.words").alias("size"), F.col("mix.source_words").alias("source_size"),
+                        F.col("mix.target_words").alias("target"),
+                        (F.col("mix.words") * F.col("mix.copies")).alias("taken"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

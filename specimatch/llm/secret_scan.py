@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(
@@ -85,10 +86,9 @@ def secret_spans(text: str | None) -> list[tuple[int, str, int]]:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): the secrets of every document, an empty list where there are none."""
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": [
-                [{"start": a, "kind": k, "end": b} for a, k, b in secret_spans(t)] for t in batch["text"]]})
+    @F.pandas_udf("array<struct<start:long,kind:string,end:long>>")
+    def scan(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": a, "kind": k, "end": b} for a, k, b in secret_spans(t)] for t in texts],
+                         dtype="object")
 
-    return docs.select("doc_id", "text").mapInPandas(
-        scan, "doc_id long, spans array<struct<start:long,kind:string,end:long>>")
+    return docs.select("doc_id", scan("text").alias("spans"))

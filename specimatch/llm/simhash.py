@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specimatch.llm.common import row_id
 from specimatch.operators.components import connected_components
 
 
@@ -110,7 +111,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays.
 
-    Rows that repeat the same id are reduced to one of them.
+    Rows that repeat both id and text are reduced to one of them.  Documents
+    without an id are told apart by their texts.
     """
-    kept = simhash_groups(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    groups = simhash_groups(docs.select(row_id().alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = groups.where("doc_id = component_id").select(F.col("component_id").alias("__kept")).distinct()
+    return docs.join(kept, row_id() == kept["__kept"], "left_semi").dropDuplicates(["doc_id", "text"])

@@ -15,7 +15,8 @@ repeated and concurrent attempts leave whole files.  The folder may lie in any
 store that Arrow can write.
 
 Defined cases: a null text counts as empty and becomes the end id alone;
-documents with the same id are written once each, next to each other.
+documents with the same id are written once each, next to each other; a document
+without an id is filed under a hash of its text.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from specimatch.llm.common import row_id
+
 CACHED_PIECES = 400_000
 
 
@@ -114,7 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             store.move(f"{own}.{part}", f"{name}.{part}")
         yield pd.DataFrame({"shard": [shard], "width": [len(end)], "docs": [docs_written], "tokens": [at]})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(row_id().alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     shards = ordered.mapInPandas(write, "shard long, width long, docs long, tokens long").checkpoint()
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     table = shards.where("docs > 0").withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))

@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from specimatch.llm import queries
 from specimatch.llm.decontamination import find_leaks
@@ -106,15 +107,16 @@ def test_mix_meets_its_targets(spark):
     docs = documents(spark, [None if i == 5 else prose(i, rng.randrange(1, 60)) for i in range(400)], sources)
     rows = mix_sources(docs).collect()
     assert rows == mix_sources(docs).collect() and len(rows) == 400
-    total = sum(r["words_each"] for r in rows)
-    targets = {r["source"]: r["target_words"] for r in rows}
+    total = sum(r["mix"]["words"] for r in rows)
+    targets = {r["source"]: r["mix"]["target_words"] for r in rows}
     assert sum(targets.values()) == pytest.approx(1.5 * total)
     for source, target in targets.items():
-        own = [r for r in rows if r["source"] == source]
+        own = [r["mix"] for r in rows if r["source"] == source]
         assert target <= 2 * own[0]["source_words"] + 1e-6
-        assert abs(sum(r["words_each"] * r["copies"] for r in own) - target) <= 60
+        assert abs(sum(m["words"] * m["copies"] for m in own) - target) <= 60
     mixed = mix_sources(docs)
-    assert repeated(mixed, docs.columns).count() == sum(r["copies"] for r in rows)
+    assert repeated(mixed).count() == sum(r["mix"]["copies"] for r in rows)
+    assert repeated(mixed).columns == docs.columns
     assert mix_sources(docs.limit(0)).count() == 0
 
 
@@ -207,6 +209,66 @@ def test_span_digests_on_whole_table(spark, odd):
             assert row["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest()
 
 
+# Columns that documents may bring and that operators also use inside.
+CLASHING = ["mix", "quality_score", "toxicity", "words", "size", "target", "copies", "fingerprint", "component_id",
+            "item_id", "hash", "t", "tokens", "label", "spans", "shard", "__kept", "__leak"]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory):
+    """A folder of made-up tables: missing ids, sources and texts, repeated rows, a very long text."""
+    item = "a train leaves the old station with 40 passengers and after 3 hours has lost 17 of them on the way"
+    rows = [(1, prose(1, 80), "a"), (2, prose(1, 80), "a"), (None, prose(2, 80), None), (None, prose(3, 80), None),
+            (None, item, "a"), (None, None, None), (3, None, "b"), (4, "", "b"), (5, item, "a"),
+            (6, prose(4, 50), "a"), (6, prose(4, 50), "a"), (2 ** 60 + 1, "word " * 50_000, "c")]
+    folder = str(tmp_path_factory.mktemp("odd"))
+    docs = spark.createDataFrame([(i, t, "en", s, 0) for i, t, s in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    tables = {
+        "documents": docs.withColumns({c: F.lit("kept") for c in CLASHING}),
+        "benchmark": spark.createDataFrame([(7, item), (None, None), (8, "")], "item_id long, text string"),
+        "labels": spark.createDataFrame([(1, 1, 0), (2, 1, 0), (4, 1, None), (6, 1, 0), (None, 0, 1)],
+                                        "doc_id long, quality int, toxic int"),
+        "embeddings": spark.createDataFrame(
+            [(0, [1.0, 2.0]), (None, [9.0, 9.0]), (2, [1.0, 2.0]), (2, [1.0, 2.0]), (100, [3.0, 1.0]),
+             (100, [3.0, 1.0]), (5, [])], "vec_id long, embedding array<double>").withColumn("score", F.lit(1)),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    queries.licence_scan, queries.document_toxicity, queries.document_tokens, queries.document_secrets,
+    queries.document_personal_data, queries.document_quality, queries.source_mix, queries.near_copies])
+def test_jobs_give_every_odd_row(spark, odd_tables, job):
+    ids = [r["doc_id"] for r in job(spark, odd_tables).collect()]
+    assert len(ids) == 12 and {1, 2, 3, 4, 5, 6, 2 ** 60 + 1} <= set(ids)
+
+
+def test_vectors_without_id_and_repeated_queries(spark, odd_tables):
+    got = [tuple(r) for r in queries.nearest_vectors(spark, odd_tables).orderBy("query_id", "rank").collect()]
+    score = 1024 * 1024 * 5
+    assert got == [(0, 1, 2, score), (0, 2, 2, score), (0, 3, 100, score), (0, 4, 100, score), (0, 5, 5, 0),
+                   (100, 1, 0, score), (100, 2, 2, score), (100, 3, 2, score), (100, 4, 5, 0)]
+
+
+def test_stages_keep_all_columns_and_clean_rows(spark, odd_tables):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{odd_tables}/documents.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, odd_tables)
+        rows = found.collect()
+        assert found.columns == docs.columns and all(r[c] == "kept" for r in rows for c in CLASHING)
+        kept[name] = sorted((r["text"] or "")[:30] for r in rows)
+    texts = [prose(1, 80), prose(2, 80), prose(3, 80), prose(4, 50), "word " * 6]
+    leak = "a train leaves the old station"
+    assert kept["near_copies"] == sorted([t[:30] for t in texts] + [leak, ""])
+    assert len(kept["benchmark_leaks"]) == 10 and leak not in kept["benchmark_leaks"]
+
+
 def test_pipeline_runs_end_to_end(spark, sf0001):
     import corpus_pipeline
 
