@@ -3,16 +3,21 @@
 Texts are brought to templates: numbers, names inside a sentence and units after
 numbers become typed placeholders, all else lower-case words.  Windows of
 template words are hashed, and the documents' windows are joined with the
-benchmark's.  Matches on one diagonal (same distance between both positions)
-belong to one copied passage.  It counts as a leak when it covers enough words
-and every placeholder stands for one value throughout: the same number in the
-question must be the same number in the document.
+benchmark's.  A window with few words besides its placeholders says little, so
+its hash takes the values instead.  Each match lays the item along the document,
+where both are compared word by word.  It counts as a leak when enough words in
+a row agree, most of them unchanged, and every placeholder stands for one value
+throughout: the same number in the question must be the same number in the
+document.
 
 The benchmark's windows are broadcast in blocks of bounded size, so documents
 are never shuffled; only matches are.
 
-Defined cases: null and empty texts match nothing; items shorter than a window
-cannot leak; repeated items are reported under each of their ids.
+Defined cases: null and empty texts match nothing; an item shorter than a window
+is one window of its own length, so a very short one is found wherever its words
+stand; the first word of an item can be a name or not; a passage where no window
+has enough words is found with its own values only; repeated items are reported
+under each of their ids.
 """
 
 from __future__ import annotations
@@ -20,8 +25,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specimatch.llm.common import broadcast_if_small
+
 NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
-NAME_MARK, NUMBER_MARK, UNIT_MARK = "\x01", "\x02", "\x03"
+NAME_MARK, NUMBER_MARK, UNIT_MARK = SLOTS = "\x01", "\x02", "\x03"
 UNITS = """km m cm mm miles mile feet foot inches inch yards kg g mg pounds pound ounces tons l ml litres
 liters gallons s seconds minutes hours days weeks months years percent dollars euros cents degrees
 kmh mph watts volts""".split()
@@ -30,12 +37,13 @@ kmh mph watts volts""".split()
 def _marked(text: Column) -> Column:
     """Names inside a sentence get a mark before them."""
     clean = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{NAME_MARK}{NUMBER_MARK}{UNIT_MARK}]", " ")
+    clean = F.replace(clean, F.lit("\u0130"), F.lit("I"))  # the one letter that is two characters in lower case
     return F.regexp_replace(clean, r"\x20(?<=[\p{L}\p{N},;]\x20)(?=\p{Lu}\p{Ll})", f" {NAME_MARK}")
 
 
 def plain_tokens(text: Column) -> Column:
-    """The words and numbers of a text, one for each template token."""
-    return F.regexp_extract_all(_marked(text), F.lit(rf"({NUMBER}|\p{{L}}+)"))
+    """The lower-case words and numbers of a text, one for each template token."""
+    return F.regexp_extract_all(F.lower(_marked(text)), F.lit(rf"({NUMBER}|\p{{L}}+)"))
 
 
 def template_tokens(text: Column) -> Column:
@@ -47,30 +55,72 @@ def template_tokens(text: Column) -> Column:
     return F.regexp_extract_all(out, F.lit(rf"([{NAME_MARK}{NUMBER_MARK}{UNIT_MARK}]|\p{{L}}+)"))
 
 
-def _hashes(tokens: str, window: int) -> Column:
-    """One hash for each window of tokens, none for shorter texts."""
-    starts = F.when(F.size(tokens) >= window, F.sequence(F.lit(1), F.size(tokens) - window + 1)
-                    ).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i, F.lit(window))))
+def _hashes(length: Column, window: int) -> Column:
+    """For each token of ``t``, the hash of the ``length`` tokens from there, null where fewer are left.
+
+    Where at most half a window are plain words, the values in ``p`` are hashed.
+    """
+    size = F.size("t")
+
+    def one(i: Column) -> Column:
+        plain = F.slice("t", i, length)
+        for mark in SLOTS:
+            plain = F.array_remove(plain, mark)
+        return F.when(i <= size - length + 1, F.when(F.size(plain) * 2 > window, F.xxhash64(F.slice("t", i, length)))
+                      .otherwise(F.xxhash64(F.lit("values"), F.slice("p", i, length))))
+
+    return F.transform(F.when(size > 0, F.sequence(F.lit(1), size)).otherwise(F.array().cast("array<int>")), one)
 
 
 def _is_slot(token: Column) -> Column:
-    return token.isin(NAME_MARK, NUMBER_MARK, UNIT_MARK)
+    return token.isin(*SLOTS)
 
 
-def benchmark_windows(items: DataFrame, window: int) -> DataFrame:
-    """(hash, item_id, at, item_words, slots): windows with more words than placeholders.
+def benchmark_tokens(items: DataFrame) -> DataFrame:
+    """(item_id, item, t, p): templates and values of the items; ``item`` is the same for equal texts.
 
-    ``slots`` has the place and value of each placeholder of the window.
+    An item whose first word could be a name has a second row, where it is one.
     """
-    tokens = items.select("item_id", template_tokens(F.col("text")).alias("t"), plain_tokens(F.col("text")).alias("p"))
-    spread = tokens.select("item_id", "t", "p", F.posexplode_outer(_hashes("t", window)).alias("at", "hash"))
-    here = F.slice("t", F.col("at") + 1, F.lit(window))
-    values = F.slice("p", F.col("at") + 1, F.lit(window))
-    slots = F.filter(F.transform(here, lambda t, i: F.when(
-        _is_slot(t), F.struct(i.alias("place"), F.get(values, i).alias("value")))), lambda s: s.isNotNull())
-    return spread.select("hash", "item_id", "at", F.size("t").alias("item_words"), slots.alias("slots")).where(
-        F.size("slots") * 2 < window)
+    tokens = items.where(F.col("text").isNotNull()).select(
+        "item_id", F.xxhash64("text").alias("item"), template_tokens(F.col("text")).alias("t"),
+        plain_tokens(F.col("text")).alias("p"), F.col("text").rlike(r"^[^\p{L}\p{N}]*\p{Lu}\p{Ll}").alias("named"))
+    as_name = F.concat(F.array(F.lit(NAME_MARK)), F.slice("t", F.lit(2), F.size("t")))
+    return tokens.where(F.size("t") > 0).select("item_id", "item", "p", F.explode(
+        F.when(F.col("named"), F.array("t", as_name)).otherwise(F.array("t"))).alias("t")).distinct()
+
+
+def benchmark_windows(tokens: DataFrame, window: int) -> DataFrame:
+    """(hash, item, at, item_words, length, before): the items' windows, each with the hash of the one before."""
+    length = F.least(F.size("t"), F.lit(window))
+    hashes = tokens.select(
+        "item", F.size("t").alias("item_words"), length.alias("length"), _hashes(length, window).alias("hashes"))
+    return hashes.select("item", "item_words", "length", "hashes", F.posexplode("hashes").alias("at", "hash")).where(
+        F.col("hash").isNotNull()).select(
+        "hash", "item", "at", "item_words", "length", F.get("hashes", F.col("at") - 1).alias("before")).distinct()
+
+
+def _with_matched_words(passages: DataFrame) -> DataFrame:
+    """Add ``matched_words``, the most words in a row that agree between ``t``, ``p`` and ``doc_t``, ``doc_p``.
+
+    Words agree when they are equal or placeholders of one type.  In a row most
+    words must be unchanged, and equal values must stand for equal values.
+    """
+    def agree(w: Column) -> Column:
+        return (w["p"] == w["doc_p"]) | (_is_slot(w["t"]) & (w["t"] == w["doc_t"]))
+
+    def fits(row: Column) -> Column:
+        values = F.array_distinct(F.transform(F.filter(row, lambda w: _is_slot(w["t"])), lambda w: F.struct(
+            w["p"].alias("item"), w["doc_p"].alias("doc"))))
+        return (F.size(F.filter(row, lambda w: w["p"] != w["doc_p"])) * 2 < F.size(row)) & (
+            F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["item"]))))
+
+    words = passages.withColumn("words", F.arrays_zip("t", "p", "doc_t", "doc_p"))
+    ends = words.withColumn("ends", F.concat(
+        F.array(F.lit(0)), F.array_compact(F.transform("words", lambda w, i: F.when(~agree(w), i + 1))),
+        F.array(F.size("words") + 1)))
+    rows = F.transform("ends", lambda end, i: F.slice(
+        "words", end + 1, F.coalesce(F.get("ends", i + 1) - end - 1, F.lit(0))))
+    return ends.withColumn("matched_words", F.array_max(F.transform(F.filter(rows, fits), F.size)).cast("long"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: int = 13,
@@ -80,33 +130,34 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: in
     A passage must cover ``min_words`` consecutive words, or the whole item if
     that is shorter.
     """
-    known = benchmark_windows(items, window).distinct().checkpoint()
+    tokens = benchmark_tokens(items).checkpoint()
+    known = benchmark_windows(tokens, window).checkpoint()
     blocks = max(1, -(-known.count() // block_windows))
-    spread = docs.select("doc_id", "text", template_tokens(F.col("text")).alias("t")).select(
-        "doc_id", "text", _hashes("t", window).alias("hashes"))
+    lengths = {window} | {r["length"] for r in known.select("length").distinct().collect()}
+    spread = docs.select("doc_id", template_tokens(F.col("text")).alias("t"), plain_tokens(F.col("text")).alias("p"))
+    spread = spread.select("doc_id", "t", "p", F.concat(
+        *[_hashes(F.lit(n), window) for n in sorted(lengths)]).alias("hashes"))
     # The outer form: for the inner one the planner would test the hashes before making them,
     # and work out the tokens anew for every window.
-    spread = spread.select("doc_id", "text", F.posexplode_outer("hashes").alias("doc_at", "hash"))
+    spread = spread.select("doc_id", "t", "p", "hashes", F.posexplode_outer("hashes").alias("place", "hash"))
+    shift = F.col("place") % F.size("t") - F.col("at")
+    skipped = F.greatest(-shift, F.lit(0))
     found = None
     for i in range(blocks):
         block = F.broadcast(known.where(F.pmod("hash", F.lit(blocks)) == i))
-        part = spread.join(block, "hash").select(
-            "doc_id", "item_id", "item_words", (F.col("doc_at") - F.col("at")).alias("diagonal"),
-            "doc_at", "slots", F.when(F.size("slots") > 0, F.col("text")).alias("text"))
+        # Of windows that match one after the other, the first is enough.
+        part = spread.join(block, "hash").where(
+            (F.col("at") == 0) | ~F.get("hashes", F.col("place") - 1).eqNullSafe(F.col("before"))
+        ).select("doc_id", "item", skipped.alias("skipped"), *[
+            F.slice(c, F.greatest(shift, F.lit(0)) + 1, F.col("item_words") - skipped).alias(f"doc_{c}")
+            for c in ("t", "p")])
         found = part if found is None else found.unionByName(part)
-    passages = found.groupBy("doc_id", "item_id", "item_words", "diagonal").agg(
-        F.count_distinct("doc_at").alias("windows"), F.max("text").alias("text"),
-        F.flatten(F.collect_set(F.transform("slots", lambda s: F.struct(
-            (F.col("doc_at") + s["place"]).alias("at"), s["value"].alias("value"))))).alias("slots"))
-    tokens = plain_tokens(F.col("text"))
-    pairs = F.when(F.size("slots") > 0, F.array_distinct(F.transform(
-        "slots", lambda s: F.struct(s["value"].alias("item"), F.get(F.col("tokens"), s["at"]).alias("doc")))))
-    checked = passages.withColumn("tokens", F.when(F.size("slots") > 0, tokens)).withColumn("pairs", pairs)
-    consistent = F.col("pairs").isNull() | (
-        F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
-    words = F.col("windows") + window - 1
+    passages = found.distinct().join(broadcast_if_small(tokens, 20_000), "item")
+    compared = _with_matched_words(passages.select(
+        "doc_id", "item_id", F.size("t").cast("long").alias("item_words"), "doc_t", "doc_p",
+        *[F.slice(c, F.col("skipped") + 1, F.size("doc_t")).alias(c) for c in ("t", "p")]))
     return (
-        checked.where(consistent & (words >= F.least(F.lit(min_words), "item_words")))
-        .groupBy("doc_id", "item_id").agg(F.max(words).cast("long").alias("matched_words"),
-                                          F.max("item_words").cast("long").alias("item_words"))
+        compared.where(F.col("matched_words") >= F.least(F.lit(min_words), "item_words"))
+        .groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched_words"),
+                                          F.max("item_words").alias("item_words"))
     )

@@ -101,6 +101,27 @@ def test_leaks_with_other_numbers(spark):
     assert find_leaks(documents(spark, texts), items, block_windows=3).count() == 2
 
 
+def test_leaks_dense_in_numbers_and_names(spark):
+    items = ["A car drives 60 km in 2 hours and 90 km in 3 hours. What is its speed?",
+             "Janet sells 16 eggs for 2 dollars each, Mark sells 12 eggs for 3 dollars each. Who earns more?",
+             "Add 5 kg, 7 kg, 9 kg, 11 kg, 13 kg, 15 kg and 17 kg"]
+    texts = [f"{prose(i, 20)}. {t} {prose(i + 9, 20)}" for i, t in enumerate(items)]
+    texts += [items[0].replace("60", "80").replace("90", "70"), items[0].replace("60 km in 2", "60 km in 3"),
+              "1 kg, 2 kg, 3 kg, 4 kg, 5 kg, 6 kg, 7 kg, 8 kg, 9 kg"]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["matched_words"] for r in find_leaks(documents(spark, texts), table).collect()}
+    assert got == {(0, 0): 18, (1, 1): 19, (2, 2): 16, (3, 0): 18, (4, 0): 18}
+
+
+def test_leaks_of_short_items(spark):
+    items = ["What is the capital of France?", "What is the capital city of the country of Australia?", "Who is Bob?"]
+    texts = [f"{before} {t} {prose(1, 20)}" for t in items for before in ("It ended.", "The question was", "then,")]
+    texts += ["Who is Ann?", "So Paris is the capital of Italy", "the capital city of the country of Australia"]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = sorted((r["doc_id"], r["item_id"]) for r in find_leaks(documents(spark, texts), table).collect())
+    assert got == [(i, i // 3) for i in range(9)]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     sources = [rng.choice(["a", "b", "b", "b", None]) for _ in range(400)]
