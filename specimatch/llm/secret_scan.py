@@ -3,8 +3,9 @@
 Known forms are found by their patterns.  Any other long token near a sensitive
 word is judged by novelty: a zstandard compressor primed with common identifiers
 compresses the text around the token with and without it, and the difference is
-what the token adds.  Identifiers, words and repeated
-strings add next to nothing; random keys cannot be compressed.
+what the token adds.  Identifiers and words add little; random keys add as much
+as other random characters of their alphabet would.  Copies of the token itself
+do not count as text around it.
 
 Spans are (start, end) in code points, end exclusive.  Defined cases: a null
 text counts as empty; a failing match is skipped whole.
@@ -12,7 +13,9 @@ text counts as empty; a failing match is skipped whole.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,6 +32,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"(?:key|secret|token|passw|pwd|credential|auth|bearer|private|signature)", re.IGNORECASE)
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+ALPHABETS = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
 IDENTIFIERS = """access account address admin application array authorization boolean bucket buffer
 callback certificate character client client_id column config configuration connection constructor
 content context controller counter created database default delete description destination device
@@ -58,6 +62,21 @@ def marginal_bytes(candidate: str, around: str) -> int:
     return len(squeeze.compress(both)) - len(squeeze.compress(alone))
 
 
+def random_like(candidate: str) -> str:
+    """A random string with the marks of another one, and letters and digits of the same kinds."""
+    used = "".join(a for a in ALPHABETS if not set(a).isdisjoint(candidate))
+    draw = random.Random(candidate)
+    return "".join(draw.choice(used) if c in string.ascii_letters + string.digits else c for c in candidate)
+
+
+def is_novel(candidate: str, before: str, after: str) -> bool:
+    """Whether a string adds about as many bytes to the text around it as random characters do."""
+    around = before.replace(candidate, "")[-AROUND_CHARS:] + after.replace(candidate, "")[:AROUND_CHARS]
+    added = marginal_bytes(candidate, around)
+    return added >= NOVEL_SHARE * len(candidate) or (
+        added >= NOVEL_SHARE * marginal_bytes(random_like(candidate), around))
+
+
 def _novel(text: str, taken: list[tuple[int, str, int]]) -> Iterator[tuple[int, int]]:
     """Tokens near a sensitive word, outside known spans, that stay incompressible."""
     if not SENSITIVE.search(text):
@@ -67,8 +86,8 @@ def _novel(text: str, taken: list[tuple[int, str, int]]) -> Iterator[tuple[int,
         if not SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start) or any(
                 a < end and start < b for a, _, b in taken):
             continue
-        around = text[max(0, start - AROUND_CHARS):start] + text[end:end + AROUND_CHARS]
-        if marginal_bytes(m[0], around) >= NOVEL_SHARE * len(m[0]):
+        reach = AROUND_CHARS + end - start
+        if is_novel(text[start:end], text[max(0, start - reach):start], text[end:end + reach]):
             yield start, end
 
 

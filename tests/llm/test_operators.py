@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -20,7 +21,7 @@ from specimatch.llm.licences import scan_licences
 from specimatch.llm.mixing import mix_sources, repeated
 from specimatch.llm.personal_data import find_personal_data
 from specimatch.llm.quality import FactorisationMachine, score_quality, train_quality
-from specimatch.llm.secret_scan import find_secrets
+from specimatch.llm.secret_scan import find_secrets, secret_spans
 from specimatch.llm.simhash import drop_near_copies, fingerprint, simhash_groups
 from specimatch.llm.token_files import read_token_files, write_token_files
 from specimatch.llm.toxicity import GRAMMAR, ToxicityModel, compose, score_toxicity, train_toxicity
@@ -76,6 +77,20 @@ def test_secrets(spark):
                    4: [(start, "novel", start + 27)], 5: []}
 
 
+def test_secrets_of_any_alphabet_named_or_repeated():
+    """The keys are random and made up for this test."""
+    draw = random.Random(8)
+    code = "def load(path): config = read_config(path); client = connect(config.endpoint, private_key_data= " * 3
+
+    def found(text, key):
+        return [text[a:b] for a, kind, b in secret_spans(text)].count(key)
+
+    for alphabet in (string.ascii_lowercase + string.digits, string.ascii_letters + string.digits):
+        keys = ["".join(draw.choices(alphabet, k=40)) for _ in range(50)]
+        assert sum(found(f"{code}{k} )", k) == 1 for k in keys) >= 45
+        assert sum(found(f"{code}{k} ); auth_data( {k} )", k) == 2 for k in keys) >= 45
+
+
 def test_near_copies_equal_all_pairs_search(spark):
     base = [prose(i, 60) for i in range(30)]
     texts = base + [f"{t} extra" for t in base[:10]] + base[:5] + [None, "", " \n"]
