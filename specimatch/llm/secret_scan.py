@@ -5,7 +5,7 @@ word is judged by novelty: a zstandard compressor primed with common identifiers
 compresses the text around the token with and without it, and the difference is
 what the token adds.  Identifiers and words add little; random keys add as much
 as other random characters of their alphabet would.  Copies of the token itself
-do not count as text around it.
+do not count as text around it.  In NAME=value the value is the token.
 
 Spans are (start, end) in code points, end exclusive.  Defined cases: a null
 text counts as empty; a failing match is skipped whole.
@@ -32,6 +32,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"(?:key|secret|token|passw|pwd|credential|auth|bearer|private|signature)", re.IGNORECASE)
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+NAMED = re.compile(r"[A-Za-z0-9_/+-]+=(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 ALPHABETS = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
 IDENTIFIERS = """access account address admin application array authorization boolean bucket buffer
 callback certificate character client client_id column config configuration connection constructor
@@ -83,6 +84,8 @@ def _novel(text: str, taken: list[tuple[int, str, int]]) -> Iterator[tuple[int,
         return
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
+        if NAMED.fullmatch(m[0]):
+            start += m[0].index("=") + 1
         if not SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start) or any(
                 a < end and start < b for a, _, b in taken):
             continue

@@ -89,6 +89,7 @@ def test_secrets_of_any_alphabet_named_or_repeated():
         keys = ["".join(draw.choices(alphabet, k=40)) for _ in range(50)]
         assert sum(found(f"{code}{k} )", k) == 1 for k in keys) >= 45
         assert sum(found(f"{code}{k} ); auth_data( {k} )", k) == 2 for k in keys) >= 45
+        assert sum(found(f"a line\nanother line\nAWS_ACCESS_KEY={k}\n", k) == 1 for k in keys) >= 45
 
 
 def test_near_copies_equal_all_pairs_search(spark):
