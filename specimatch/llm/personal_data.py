@@ -46,6 +46,17 @@ def mod97_valid(account: Column) -> Column:
         .otherwise((acc * 10 + F.ascii(c) - 48) % 97)) == 1
 
 
+#: Characters of an account number by country; where blanks divide it, they tell where it ends.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+DIVIDED_ACCOUNT = "|".join(rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                           for length, countries in ACCOUNT_LENGTHS.items())
+
+
 def _digit_count(low: int, high: int) -> Callable[[Column], Column]:
     return lambda span: F.length(_digits(span)).between(low, high)
 
@@ -78,8 +89,9 @@ KINDS = [
          "card|visa|credit|debit|payment", r"[0-9][\x20-]?[0-9]"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _digit_count(9, 15), 0.7,
          "phone|call|tel|mobile|fax", r"\+[0-9]"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])",
-         mod97_valid, 0.8, "iban|account|bank|transfer", r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11}"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{11,30}}|{DIVIDED_ACCOUNT})(?![A-Za-z0-9])",
+         lambda s: mod97_valid(F.replace(s, F.lit(" "), F.lit(""))), 0.8, "iban|account|bank|transfer",
+         r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11}"),
 ]
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 40

@@ -66,6 +66,14 @@ def test_personal_data_spans_and_checks(spark):
     assert got[5] == got[6] == got[7] == []
 
 
+def test_account_numbers_in_groups(spark):
+    texts = ["to GB82 WEST 1234 5698 7654 32.", "ES91 2100 0418 4502 0005 1332 CALL ME", "GB83 WEST 1234 5698 7654 32",
+             "GB82 WEST 1234 5698 7654 32 GB82 WEST 1234 5698 7654 32"]
+    got = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"] if s["kind"] == "iban"]
+           for r in find_personal_data(documents(spark, texts)).collect()}
+    assert got == {0: [(3, 30)], 1: [(0, 29)], 2: [], 3: [(0, 27), (28, 55)]}
+
+
 def test_secrets(spark):
     key = "AKIA" + "ABCDEFGH12345678"
     code = "def load(path): config = read_config(path); client = connect(config.endpoint, private_key_data="
