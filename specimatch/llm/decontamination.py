@@ -43,7 +43,9 @@ def _marked(text: Column) -> Column:
 
 def plain_tokens(text: Column) -> Column:
     """The lower-case words and numbers of a text, one for each template token."""
-    return F.regexp_extract_all(F.lower(_marked(text)), F.lit(rf"({NUMBER}|\p{{L}}+)"))
+    # Marks never stand inside a word or number, so the text needs none here.
+    clean = F.replace(F.coalesce(text, F.lit("")), F.lit("\u0130"), F.lit("I"))
+    return F.regexp_extract_all(F.lower(clean), F.lit(rf"({NUMBER}|\p{{L}}+)"))
 
 
 def template_tokens(text: Column) -> Column:
