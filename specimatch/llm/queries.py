@@ -22,11 +22,14 @@ from specimatch.llm.secret_scan import find_secrets
 from specimatch.llm.simhash import simhash_groups
 from specimatch.llm.token_files import shard_documents, write_token_files
 from specimatch.llm.toxicity import score_toxicity, train_toxicity
+from specimatch.llm.url_rules import judge_urls, site_rules
 from specimatch.session import job_dir
 
 GOOD_QUALITY = 0.7
 END_OF_DOCUMENT = 2
 TOKENIZER = "word_bpe_49k.json"
+SITE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+              ("block", "net/es/"), ("block", "net/fr/")]
 
 
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,3 +142,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its fingerprint and the smallest id of its group of near copies."""
     return simhash_groups(read(spark, tables_dir, "documents"), shingle_words=4, max_bits=4).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its host and path, the site rule that fits, and whether the page is allowed."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, site_rules(spark, SITE_RULES)).withColumnRenamed("url", "judged_url")
+    return pages.join(judged, F.col("url").eqNullSafe(F.col("judged_url"))).select(
+        "page_id", "host", "path", "rule", "verdict")
