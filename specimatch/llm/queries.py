@@ -20,7 +20,7 @@ from specimatch.llm.personal_data import BASE_KINDS, find_personal_data
 from specimatch.llm.quality import score_quality, train_quality
 from specimatch.llm.secret_scan import find_secrets
 from specimatch.llm.simhash import simhash_groups
-from specimatch.llm.token_files import shard_documents, write_token_files
+from specimatch.llm.token_files import full_path, shard_documents, write_token_files
 from specimatch.llm.toxicity import score_toxicity, train_toxicity
 from specimatch.llm.url_rules import judge_urls, site_rules
 from specimatch.session import job_dir
@@ -60,7 +60,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_token_folder(spark: SparkSession) -> str:
     """A fresh folder for token files in the shared work folder."""
-    return job_dir(spark, "token_files", uuid.uuid4().hex)
+    return full_path(spark, job_dir(spark, "token_files", uuid.uuid4().hex))
 
 
 def tokenizer_path(folder: str | None = None) -> str:

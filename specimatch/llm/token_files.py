@@ -34,44 +34,74 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from specimatch.llm.common import row_id
 
 CACHED_PIECES = 400_000
+# Marks that may stand around a word without changing how it is split.
+MARKS = ".,;:!?()[]\"«»"
 
 
 class Encoder:
     """Token ids of whole texts, encoding each distinct piece between blanks once.
 
-    The tokenizer drops blanks and never joins what they separate, so a text's
-    ids are those of its pieces in a row.  Two generations of pieces are kept:
-    when the young one is full it becomes the old one, and what is used again
-    moves back, so frequent pieces stay and memory is bounded.
+    It serves tokenizers that lower-case, drop blanks and split letters from other
+    signs, and never join what these separate.  So a text's ids are those of its
+    pieces in a row, and a word's are the same with and without marks around it.
+    Where all signs of a text are Latin-1, lower-casing first changes no id, and
+    plain words need neither the tokenizer's normaliser nor its splitting.
+
+    Two generations of pieces are kept: when the young one is full it becomes
+    the old one, and what is used again moves back, so frequent pieces stay and
+    memory is bounded.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.words = Tokenizer.from_file(path)
+        self.words.normalizer = normalizers.Sequence([])
+        self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.young: dict[str, bytes] = {}
+        self.young: dict[str, bytes] = {"": b""}
         self.old: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> bytes:
         """The ids as flat unsigned integers."""
-        pieces = (text or "").replace("\n", " ").split(" ")
+        text = text or ""
+        try:
+            text.encode("latin-1")
+            text, plain = text.lower(), True
+        except UnicodeEncodeError:
+            plain = False
+        pieces = text.replace("\n", " ").split(" ")
         if len(self.young) > CACHED_PIECES:
-            self.young, self.old = {}, self.young
-        new = []
-        for piece in set(pieces).difference(self.young):
-            known = self.old.get(piece)
-            if known is None:
-                new.append(piece)
-            else:
-                self.young[piece] = known
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.young[piece] = self.flat(found.ids)
+            self.young, self.old = {"": b""}, self.young
+        self.learn(set(pieces).difference(self.young), plain)
         return b"".join(map(self.young.__getitem__, pieces))
 
+    def learn(self, pieces: set[str], plain: bool) -> None:
+        """Put the ids of pieces into the young generation; ``plain`` ones are lower-case Latin-1."""
+        words, others, marked = set(), set(), []
+        for piece in pieces:
+            if piece in self.old:
+                self.young[piece] = self.old[piece]
+            elif plain and piece.isalpha():
+                words.add(piece)
+            elif plain and (word := piece.strip(MARKS)).isalpha():
+                parts = piece.partition(word)
+                marked.append((piece, parts))
+                words.add(word)
+                others.update((parts[0], parts[2]))
+            else:
+                others.add(piece)
+        for tokenizer, wanted in ((self.words, words), (self.tokenizer, others)):
+            new = list(wanted.difference(self.young))
+            for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.young[piece] = self.flat(found.ids)
+        for piece, parts in marked:
+            self.young[piece] = b"".join(map(self.young.__getitem__, parts))
+
     def flat(self, ids: list[int]) -> bytes:
         """Ids as little-endian integers of the vocabulary's width."""
         out = array(self.code, ids)
@@ -87,12 +117,21 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its store: one without a scheme lies in Spark's default store, not on a task's own disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
+    """Arrow's file system and path of a folder; Spark writes local ones as file:/path."""
+    local = folder.removeprefix("file:") if folder.startswith("file:/") else folder
+    return fs.FileSystem.from_uri(local if "://" in local else f"file://{os.path.abspath(local)}")
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
     """Write every document's ids and ``end_id`` below ``folder``; return the shard table."""
+    folder = full_path(docs.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, shard = encoder(tokenizer_path), TaskContext.get().partitionId()
@@ -142,6 +181,7 @@ def open_flat(folder: str, name: str, kind: str) -> np.ndarray:
 
 def read_token_files(spark: SparkSession, folder: str) -> Iterator[tuple[int, int, np.ndarray]]:
     """Read (doc_id, start, ids) of every document in order, for use outside Spark."""
+    folder = full_path(spark, folder)
     for row in read_shards(spark, folder).orderBy("shard").toLocalIterator():
         yield from shard_documents(folder, row["shard"], row["width"], row["base"])
 

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from specimatch.llm import queries
 from specimatch.llm.decontamination import find_leaks
@@ -23,7 +24,7 @@ from specimatch.llm.personal_data import find_personal_data
 from specimatch.llm.quality import FactorisationMachine, score_quality, train_quality
 from specimatch.llm.secret_scan import find_secrets, secret_spans
 from specimatch.llm.simhash import drop_near_copies, fingerprint, simhash_groups
-from specimatch.llm.token_files import read_token_files, write_token_files
+from specimatch.llm.token_files import Encoder, read_token_files, write_token_files
 from specimatch.llm.toxicity import GRAMMAR, ToxicityModel, compose, score_toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, source string, label string, words string"
@@ -321,3 +322,13 @@ def test_pipeline_runs_end_to_end(spark, sf0001):
     ids = {r["doc_id"] for r in spark.read.parquet(os.path.join(sf0001, "documents.parquet")).collect()}
     assert index and {r["doc_id"] for r in index} <= ids
     assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(index, index[1:]))
+
+
+def test_encoder_gives_the_tokenizers_own_ids():
+    path = queries.tokenizer_path()
+    encode, plain = Encoder(path), Tokenizer.from_file(path)
+    texts = ["Don't (STOP) «Été», 12.5%... it's\tfine!\r\nÇa va?", "ΟΔΟΣ σας İstanbul H̱ello", "étude NBSP", None, "",
+             "...", "«»", "(a).", "x² ½. ß, µ; ª", "'s 's. it'S <|endoftext|>, word.word", "a—b. —. c", "Word word WORD, (word)"]
+    for text in texts * 2:
+        ids = np.frombuffer(encode(text), "<u2").tolist()
+        assert ids == plain.encode(text or "", add_special_tokens=False).ids, text
