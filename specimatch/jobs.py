@@ -13,7 +13,7 @@ from specimatch.streaming.matching import streaming_enrollment_match
 
 _MODULES = (report, lookup_jobs, audit_jobs, cohort_jobs, backfill_jobs, identity_jobs, study_jobs)
 _SKIP = {"load_tables", "output_root", "run_extracts", "report_wide", "schedule_report_wide",
-         "backfill_table", "backfill_rows", "classify_events", "specimen_outcomes", "study_lists"}
+         "refresh_backfill", "backfill_rows", "classify_events", "specimen_outcomes", "study_lists"}
 
 
 def catalogue() -> dict[str, Callable]:

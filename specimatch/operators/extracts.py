@@ -8,8 +8,10 @@ the grouping keys of the report - person id, name, raw accession, local
 arrival and codes - before the MRN and display lookups, so the lookups run
 once per output row and visibly equal rows may remain (person ids differ).
 
-The *wide* frames keep ``run_as_of``, ``person_id`` and the raw accession
-beside the public columns; ``public_*`` projects and sorts them.
+The *wide* frames keep ``run_as_of``, ``person_id``, the raw accession and the
+moment a row was known beside the public columns; ``public_*`` projects and sorts
+them.  A row is known once all rows joined for it are loaded; of rows that are
+equal on the grouping keys the first to be known counts.
 """
 
 from __future__ import annotations
@@ -149,6 +151,12 @@ def cbc_performance_rows(tagged: DataFrame, tables: LabTables,
     return rows.withColumn("in_lab_local", F.expr(utc_to_local_sql("in_lab_dt_tm", config.zone)))
 
 
+def _first_known(rows: DataFrame, prefix: str) -> DataFrame:
+    """The distinct rows and the UTC moment ``<prefix>_known_at`` at which each was first known."""
+    keys = [c for c in rows.columns if c != "known_at"]
+    return rows.groupBy(*keys).agg(F.min("known_at").alias(f"{prefix}_known_at"))
+
+
 def _finish(keys: DataFrame, tables: LabTables, prefix: str) -> DataFrame:
     """MRN at the run time, displays and accession form for de-duplicated rows."""
     df = mrn_at_unique_rows(keys, "person_id", RUN_AT_UTC, tables.person_alias)
@@ -165,8 +173,9 @@ def cbc_extract_wide(tagged: DataFrame, tables: LabTables,
         RUN_AS_OF, RUN_AT_UTC, "person_id", "patient_name", "accession_nbr AS cbc_raw_accession",
         "in_lab_local AS cbc_date_time_in_lab", "catalog_cd", "loc_nurse_unit_cd",
         "activity_type_cd", "assay", "cbc_result", "reference_low", "reference_high",
-    ).distinct()
-    return _finish(keys, tables, "cbc")
+        "greatest(event_updt_dt_tm, perform_updt_dt_tm) AS known_at",
+    )
+    return _finish(_first_known(keys, "cbc"), tables, "cbc")
 
 
 def micro_extract_wide(tagged: DataFrame, tables: LabTables,
@@ -175,9 +184,9 @@ def micro_extract_wide(tagged: DataFrame, tables: LabTables,
     keys = ev.selectExpr(
         RUN_AS_OF, RUN_AT_UTC, "person_id", "patient_name", "accession_nbr AS micro_raw_accession",
         f"{utc_to_local_sql('in_lab_dt_tm', config.zone)} AS micro_date_time_in_lab",
-        "catalog_cd", "loc_nurse_unit_cd", "activity_type_cd",
-    ).distinct()
-    return _finish(keys, tables, "micro")
+        "catalog_cd", "loc_nurse_unit_cd", "activity_type_cd", "updt_dt_tm AS known_at",
+    )
+    return _finish(_first_known(keys, "micro"), tables, "micro")
 
 
 def public_cbc(wide: DataFrame, with_run: bool = False) -> DataFrame:

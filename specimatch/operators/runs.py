@@ -12,7 +12,7 @@ conversion.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,12 +57,18 @@ class DaySchedule:
     """Runs at fixed local times on every day of a span.
 
     Each slot is (window start, run time); the run's window ends at its run
-    time and the MRN is taken at the run time.
+    time and the MRN is taken at the run time.  ``days`` may name some days of
+    the span; without it every day counts.
     """
 
     slots: tuple[tuple[time, time], ...]
     first_day: str = SPAN_FIRST_DAY
     last_day: str = SPAN_LAST_DAY
+    days: tuple[date, ...] = ()
+
+    def on(self, days: list[date]) -> "DaySchedule":
+        """The same runs on the given days only."""
+        return replace(self, first_day=min(days).isoformat(), last_day=max(days).isoformat(), days=tuple(days))
 
     @classmethod
     def report_runs(
@@ -179,6 +185,8 @@ def schedule_runs(spark: SparkSession, schedule: DaySchedule) -> DataFrame:
             F.sequence(F.lit(schedule.first_day).cast("date"), F.lit(schedule.last_day).cast("date"))
         ).alias("d")
     )
+    if schedule.days:
+        days = days.where(F.col("d").isin(list(schedule.days)))
     slots = F.array(
         *[F.struct(_at(F.col("d"), end).alias("as_of"), _at(F.col("d"), start).alias("start"))
           for start, end in schedule.slots]

@@ -2,17 +2,19 @@
 
 Runs follow a day schedule (see ``operators.runs``): each event meets only
 the runs of its own local day, so replaying 182 runs costs one scan and one
-set of joins, not 182.  The backfill is written partitioned by run date, in
-chunks of days recorded in a progress table, so a stopped backfill resumes
-with the first unfinished chunk and never writes a finished run twice.
+set of joins, not 182.  The backfill is stored by run date together with a mark
+of the data behind each day.  A later call compares the marks and replays just
+the days whose data has changed, so a stopped backfill resumes without redoing
+finished days, and no day stays behind when rows are loaded late or corrected.
 """
 
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specimatch.config import DEFAULT_CONFIG, SPAN_FIRST_DAY, SPAN_LAST_DAY, StudyConfig
@@ -21,6 +23,7 @@ from specimatch.functions.timewindow import (
     local_to_utc_sql,
     minutes_between_sql,
     now_local,
+    utc_to_local,
 )
 from specimatch.operators.cohort import key_presence, match_wide, null_safe_keys, report_sort_keys
 from specimatch.operators.extracts import (
@@ -30,6 +33,7 @@ from specimatch.operators.extracts import (
     micro_extract_wide,
     results_between,
 )
+from specimatch.operators.filters import study_order_events
 from specimatch.operators.runs import (
     RUN_AS_OF,
     RUN_AT_UTC,
@@ -39,7 +43,8 @@ from specimatch.operators.runs import (
     twice_daily,
     whole_day,
 )
-from specimatch.plans.common import load_tables, output_root, read_if_written
+from specimatch.plans.common import load_tables, output_root
+from specimatch.plans.day_store import DayStore, batches
 from specimatch.sources.tables import LabTables, read_table
 
 KEYS = ["patient_name", "mrn", "pt_location"]
@@ -56,54 +61,66 @@ def schedule_report_wide(tables: LabTables, schedule: DaySchedule,
                       micro_extract_wide(tagged, tables, config), config)
 
 
-def _chunks(first_day: str, last_day: str, days: int) -> list[tuple[str, str]]:
-    start = datetime.strptime(first_day, "%Y-%m-%d").date()
-    end = datetime.strptime(last_day, "%Y-%m-%d").date()
-    out = []
-    while start <= end:
-        stop = min(start + timedelta(days=days - 1), end)
-        out.append((start.isoformat(), stop.isoformat()))
-        start = stop + timedelta(days=1)
-    return out
-
-
-def _done_chunks(spark: SparkSession, progress_path: str) -> set[tuple[str, str]]:
-    done = read_if_written(spark, progress_path)
-    return set() if done is None else {(r["first_day"], r["last_day"]) for r in done.collect()}
+def day_marks(tables: LabTables, schedule: DaySchedule, config: StudyConfig) -> dict[date, str]:
+    """Per day of the schedule: a text that changes with any row its reports may depend on.
 
+    It holds the number of study order events in the day's windows, their latest
+    load and an order-free sum of hashes over these events and the encounters,
+    people, aliases, results and texts they lead to.  The dictionaries and the
+    study's settings count for every day.
+    """
 
-def backfill_table(spark: SparkSession, tables_dir: str, config: StudyConfig = DEFAULT_CONFIG,
-                   output_dir: str | None = None, first_day: str = SPAN_FIRST_DAY,
-                   last_day: str = SPAN_LAST_DAY, chunk_days: int = CHUNK_DAYS) -> str:
-    """Write (or resume writing) the twice-daily backfill; return its folder."""
-    root = output_root(spark, tables_dir, config, output_dir)
-    path = os.path.join(root, "backfill", "rows")
-    progress = os.path.join(root, "backfill", "progress")
-    done = _done_chunks(spark, progress)
+    def total(*columns: str) -> Column:
+        return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+    def part(kind: str, key: str, table: DataFrame) -> DataFrame:
+        return table.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), F.xxhash64(*table.columns).alias("hash"))
+
+    events = study_order_events(assign_day_schedule(tables.events, schedule, config.zone), config.study_orders,
+                                config).withColumn("run_date", F.to_date(RUN_AS_OF))
+    texts = tables.long_text.select("long_text_id", F.xxhash64("long_text").alias("text_hash"))
+    parts = part("encounter", "encntr_id", tables.encounter)
+    for more in (part("person", "person_id", tables.person), part("person", "person_id", tables.person_alias),
+                 part("result", "result_id", tables.lab_result),
+                 part("result", "result_id", tables.perform_result.join(texts, "long_text_id", "left"))):
+        parts = parts.unionByName(more)
+    led_to = events.selectExpr("run_date", """inline(array(
+        struct('encounter' AS kind, encntr_id AS id), struct('person' AS kind, patient_id AS id),
+        struct('result' AS kind, result_id AS id)))""").distinct().join(parts, ["kind", "id"])
+    own = events.groupBy("run_date").agg(
+        F.count("*").alias("events"), F.max("updt_dt_tm").alias("latest"), total(*tables.events.columns).alias("content"))
+    related = led_to.groupBy("run_date").agg(total("kind", "id", "hash").alias("related"))
+    found = own.join(related, "run_date", "left").select(
+        "run_date", F.concat_ws(" ", "events", F.col("latest").cast("string"), "content", "related").alias("mark"))
+    always = [str(d.agg(total(*d.columns)).first()[0]) for d in (tables.code_value, tables.reference_range, tables.result_format)]
+    always.append(str(crc32(repr(config).encode())))
+    by_day = {r["run_date"]: r["mark"] for r in found.collect()}
+    days = {r["d"] for r in schedule_runs(tables.events.sparkSession, schedule).select(F.to_date(RUN_AS_OF).alias("d")).collect()}
+    return {d: " ".join([by_day.get(d, "0"), *always]) for d in days}
+
+
+def refresh_backfill(spark: SparkSession, tables_dir: str, config: StudyConfig = DEFAULT_CONFIG,
+                     output_dir: str | None = None, first_day: str = SPAN_FIRST_DAY,
+                     last_day: str = SPAN_LAST_DAY, chunk_days: int = CHUNK_DAYS) -> DayStore:
+    """Replay the days of the span whose data is new or has changed; return the store of all days."""
+    store = DayStore(spark, os.path.join(output_root(spark, tables_dir, config, output_dir), "backfill"))
     tables = load_tables(spark, tables_dir)
-    for lo, hi in _chunks(first_day, last_day, chunk_days):
-        if (lo, hi) in done:
-            continue
-        wide = schedule_report_wide(tables, twice_daily(config, lo, hi), config)
-        wide.withColumn("run_date", F.to_date(RUN_AS_OF)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("run_date").parquet(path)
-        if hi < now_local(config.zone).date().isoformat():  # later days still get data
-            spark.createDataFrame([(lo, hi)], "first_day string, last_day string").write.mode(
-                "append"
-            ).parquet(progress)
-    return path
+    schedule = twice_daily(config, first_day, last_day)
+    marks = day_marks(tables, schedule, config)
+    for days in batches(store.outdated(marks), chunk_days):
+        rows = schedule_report_wide(tables, schedule.on(days), config).withColumn("run_date", F.to_date(RUN_AS_OF))
+        store.replace(rows, {d: marks[d] for d in days})
+    return store
 
 
 def backfill_rows(spark: SparkSession, tables_dir: str, config: StudyConfig,
                   output_dir: str | None, first_day: str = SPAN_FIRST_DAY,
                   last_day: str = SPAN_LAST_DAY) -> DataFrame:
-    """The report rows of every run of the span, written first where they are missing."""
-    path = backfill_table(spark, tables_dir, config, output_dir, first_day, last_day)
-    written = read_if_written(spark, path)
-    if written is not None:
-        return written.where(F.col("run_date").between(
-            F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    """The report rows of every run of the span on the tables as they are now."""
+    store = refresh_backfill(spark, tables_dir, config, output_dir, first_day, last_day)
+    rows = store.read(date.fromisoformat(first_day), date.fromisoformat(last_day))
+    if rows is not None:
+        return rows
     tables = load_tables(spark, tables_dir)  # every run was empty
     empty = schedule_report_wide(tables, twice_daily(config, first_day, last_day), config).limit(0)
     return empty.withColumn("run_date", F.to_date(RUN_AS_OF))
@@ -139,54 +156,31 @@ def backfill_run_summary(spark: SparkSession, tables_dir: str,
 
 def enrollment_ledger_upsert(spark: SparkSession, tables_dir: str,
                              config: StudyConfig = DEFAULT_CONFIG,
-                             output_dir: str | None = None, runs_per_merge: int = 62) -> DataFrame:
-    """Merge the backfill's runs, in run order, into a ledger of distinct report rows.
-
-    The ledger is partitioned by the local date of the row's own CBC arrival,
-    so a merge touches only the dates its runs reported and replaces just
-    those partitions; each is recomputed from the backfill rows of every run
-    applied so far.  A log of applied run times makes a merge idempotent and
-    lets a stopped merge resume at the first unapplied run.  Merging a batch
-    of consecutive runs equals merging them one by one: first and last seen
-    are min and max, and runs_seen counts distinct runs.
+                             output_dir: str | None = None, days_per_merge: int = CHUNK_DAYS) -> DataFrame:
+    """Merge the runs up to now, in order, into a ledger of distinct report rows.
+
+    A report row carries its arrival times and no window leaves its run's day,
+    so each row of the ledger belongs to one day and a merge replaces only the
+    days that have a new run or whose reports have changed.  Merging again
+    changes nothing, and a stopped merge resumes at the first day not merged.
     """
+    rows = backfill_rows(spark, tables_dir, config, output_dir)
     root = output_root(spark, tables_dir, config, output_dir)
-    ledger_path = os.path.join(root, "ledger", "rows")
-    log_path = os.path.join(root, "ledger", "applied")
-    rows = backfill_rows(spark, tables_dir, config, output_dir).withColumn(
-        "cbc_day", F.to_date("cbc_date_time_in_lab"))
-    now = now_local(config.zone)
-    past_runs = sorted(r[RUN_AS_OF] for r in schedule_runs(spark, twice_daily(config)).collect()
-                       if r[RUN_AS_OF] <= now)
-    log = read_if_written(spark, log_path)
-    applied = set() if log is None else {r[RUN_AS_OF] for r in log.select(RUN_AS_OF).collect()}
-    pending = [r for r in past_runs if r not in applied]
-    key_cols = list(REPORT_COLUMNS)
-    for i in range(0, len(pending), runs_per_merge):
-        batch = pending[i:i + runs_per_merge]
-        lo, hi = local_literal(batch[0]), local_literal(batch[-1])
-        # A window never leaves its run's day, so the run date is the arrival date and prunes the scan.
-        days = [r[0] for r in rows.where(F.col("run_date").between(batch[0].date(), batch[-1].date())
-                                         & F.col(RUN_AS_OF).between(lo, hi))
-                .select("cbc_day").distinct().collect()]
-        if days:
-            upto = rows.where((F.col(RUN_AS_OF) <= hi) & F.col("run_date").isin(days))
-            merged = upto.groupBy(*key_cols, "cbc_day").agg(
-                F.min(RUN_AS_OF).alias("first_seen_as_of"),
-                F.max(RUN_AS_OF).alias("last_seen_as_of"),
-                F.count_distinct(RUN_AS_OF).cast("bigint").alias("runs_seen"),
-            )
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "cbc_day").parquet(ledger_path)
-        spark.createDataFrame([(r,) for r in batch], f"{RUN_AS_OF} timestamp_ntz").write.mode(
-            "append").parquet(log_path)
-    out_cols = [*key_cols, "first_seen_as_of", "last_seen_as_of", "runs_seen"]
-    ledger = read_if_written(spark, ledger_path)
-    if ledger is not None:
-        return ledger.select(*out_cols)
-    return rows.limit(0).groupBy(*key_cols).agg(  # no run reported anything
-        F.min(RUN_AS_OF).alias("first_seen_as_of"), F.max(RUN_AS_OF).alias("last_seen_as_of"),
-        F.count(F.lit(1)).alias("runs_seen")).select(*out_cols)
+    past = F.col(RUN_AS_OF) <= local_literal(now_local(config.zone))
+    runs = schedule_runs(spark, twice_daily(config)).where(past).groupBy(F.to_date(RUN_AS_OF).alias("run_date")).count()
+    versions = DayStore(spark, os.path.join(root, "backfill")).versions()
+    marks = {r["run_date"]: f"{versions[r['run_date']]} {r['count']}" for r in runs.collect()}
+    ledger = DayStore(spark, os.path.join(root, "ledger"))
+
+    def merged(reported: DataFrame) -> DataFrame:
+        return reported.groupBy(*REPORT_COLUMNS, "run_date").agg(
+            F.min(RUN_AS_OF).alias("first_seen_as_of"), F.max(RUN_AS_OF).alias("last_seen_as_of"),
+            F.count_distinct(RUN_AS_OF).cast("bigint").alias("runs_seen"))
+
+    for days in batches(ledger.outdated(marks), days_per_merge):
+        ledger.replace(merged(rows.where(F.col("run_date").isin(days) & past)), {d: marks[d] for d in days})
+    found = ledger.read(date.fromisoformat(SPAN_FIRST_DAY), date.fromisoformat(SPAN_LAST_DAY))
+    return (merged(rows.limit(0)) if found is None else found).drop("run_date")
 
 
 def report_window_runs(spark: SparkSession, tables_dir: str, first_date: str = SPAN_FIRST_DAY,
@@ -283,12 +277,15 @@ def specimen_age_at_match(spark: SparkSession, tables_dir: str,
 
 def late_verification_loss(spark: SparkSession, tables_dir: str,
                            config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per day, CBC performances of the whole-day window loaded after the day's last run."""
+    """Per day, CBC performances of the whole-day window loaded after the day's last run.
+
+    Of repeated event rows one loaded in time is enough.
+    """
     tables = load_tables(spark, tables_dir)
     tagged = assign_day_schedule(tables.events, whole_day(config), config.zone)
     rows = cbc_performance_rows(tagged, tables, config)
     per_perf = rows.groupBy(RUN_AS_OF, RUN_AT_UTC, "perform_result_id").agg(
-        F.greatest(F.max("perform_updt_dt_tm"), F.max("event_updt_dt_tm")).alias("__loaded")
+        F.greatest(F.max("perform_updt_dt_tm"), F.min("event_updt_dt_tm")).alias("__loaded")
     )
     return per_perf.groupBy(F.to_date(RUN_AS_OF).alias("in_lab_date")).agg(
         F.count(F.lit(1)).alias("total_performances"),
@@ -296,6 +293,48 @@ def late_verification_loss(spark: SparkSession, tables_dir: str,
     )
 
 
+def late_enrollment_catch_up(spark: SparkSession, tables_dir: str, config: StudyConfig = DEFAULT_CONFIG,
+                             output_dir: str | None = None) -> DataFrame:
+    """Report rows that every run missed because data behind them was loaded later.
+
+    ``available_at`` is the first local moment at which a report of any of their
+    runs would have had them.  The specimens may still be there to request.
+    """
+    found = backfill_rows(spark, tables_dir, config, output_dir).groupBy(*REPORT_COLUMNS).agg(
+        F.min("known_at").alias("known_at"), F.bool_or(F.col("known_at") <= F.col(RUN_AT_UTC)).alias("delivered"))
+    return found.where(~F.col("delivered")).select(
+        *REPORT_COLUMNS, utc_to_local(F.col("known_at"), config.zone).alias("available_at"))
+
+
+def weekly_moments(first: str = "2024-01-08", last: str = "2024-04-22") -> list[datetime]:
+    """Midnights (UTC) a week apart, both ends included."""
+    at, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
+    return [at + timedelta(weeks=n) for n in range((end - at).days // 7 + 1)]
+
+
+def rows_known_at(rows: DataFrame, moment: datetime) -> DataFrame:
+    """The stored reports as they were on the data loaded up to a UTC moment."""
+    return rows.where(F.col("known_at") <= F.lit(moment).cast("timestamp_ntz"))
+
+
+def backfill_refresh(spark: SparkSession, tables_dir: str, config: StudyConfig = DEFAULT_CONFIG,
+                     output_dir: str | None = None, moments: list[datetime] | None = None) -> DataFrame:
+    """Bring the stored reports of all runs up to date and log which runs each refresh changed.
+
+    Only days whose data has changed are written.  A load can add rows to the
+    report of any past run and removes none, and every stored row tells when it
+    was known, so the log of all refreshes (UTC ``moments``, weekly by default)
+    comes from one pass.  The last refresh also counts what was loaded after it.
+    """
+    at = F.array(*[F.lit(m).cast("timestamp_ntz") for m in sorted(moments or weekly_moments())])
+    refresh = F.coalesce(F.get(F.filter(at, lambda m: m >= F.col("known_at")), F.lit(0)), F.element_at(at, -1))
+    added = backfill_rows(spark, tables_dir, config, output_dir).groupBy(
+        refresh.alias("refreshed_at"), RUN_AS_OF).agg(F.count("*").alias("added"))
+    so_far = Window.partitionBy(RUN_AS_OF).orderBy("refreshed_at")  # one row per refresh
+    return added.withColumn("rows_after", F.sum("added").over(so_far)).select(
+        "refreshed_at", RUN_AS_OF, (F.col("rows_after") - F.col("added")).alias("rows_before"), "rows_after")
+
+
 def unit_daily_match_rate(spark: SparkSession, tables_dir: str,
                           config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per local day and study unit: CBC patients of the whole-day window, how many of

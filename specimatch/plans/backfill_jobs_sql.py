@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from specimatch.plans.duck_fragments import REPORT_COLS, daily_runs_cte, extract_ctes, to_utc
+from specimatch.plans.duck_fragments import REPORT_COLS, daily_runs_cte, extract_ctes, to_local, to_utc
 
 EARLY = ("early", "04:00:00", "10:35:59")
 LATE = ("late", "10:00:00", "23:59:59")
@@ -68,7 +68,7 @@ SELECT *, CAST(trunc((epoch_us({to_utc('micro_in_lab')}) - epoch_us({to_utc('cbc
 
 LATE_VERIFICATION_LOSS_SQL = DAY + """,
 p AS (SELECT run_as_of, run_at_utc, perform_result_id,
-  greatest(max(perform_updt_dt_tm), max(event_updt_dt_tm)) AS loaded
+  greatest(max(perform_updt_dt_tm), min(event_updt_dt_tm)) AS loaded
   FROM cbc_perf GROUP BY ALL)
 SELECT CAST(run_as_of AS DATE) AS in_lab_date, count(*) AS total_performances,
   count(*) FILTER (WHERE loaded > run_at_utc) AS late_performances
@@ -87,3 +87,18 @@ SELECT CAST(p.run_as_of AS DATE) AS report_date, p.pt_location, count(*) AS cbc_
     AND m.pt_location IS NOT DISTINCT FROM p.pt_location)) AS DOUBLE) / count(*) AS match_rate
 FROM p GROUP BY ALL
 """
+
+LATE_ENROLLMENT_CATCH_UP_SQL = TWICE + f"""
+SELECT {REPORT_COLS}, {to_local('min(known_at)')} AS available_at
+FROM report GROUP BY {REPORT_COLS} HAVING NOT bool_or(known_at <= run_at_utc)
+"""
+
+BACKFILL_REFRESH_SQL = TWICE + """,
+moments AS (SELECT range AS refreshed_at, lead(range) OVER (ORDER BY range) IS NULL AS is_last
+  FROM range(TIMESTAMP '2024-01-08', TIMESTAMP '2024-04-23', INTERVAL 7 DAY)),
+stored AS (SELECT refreshed_at, run_as_of, count(*) AS rows_after
+  FROM moments JOIN report ON known_at <= refreshed_at OR is_last GROUP BY ALL),
+steps AS (SELECT *, coalesce(lag(rows_after) OVER (PARTITION BY run_as_of ORDER BY refreshed_at), 0) AS rows_before
+  FROM stored)
+SELECT refreshed_at, run_as_of, rows_before, rows_after FROM steps WHERE rows_after <> rows_before
+"""

@@ -198,29 +198,29 @@ cbc_perf AS (
     AND pr.result_status_cd IN (SELECT code_value FROM code_value
         WHERE code_set = {config.status_code_set} AND cdf_meaning IN ({meanings}))),
 cbc_rows AS (
-  SELECT DISTINCT run_kind, run_as_of, run_at_utc, person_id, patient_name, accession_nbr, in_lab_local,
+  SELECT run_kind, run_as_of, run_at_utc, person_id, patient_name, accession_nbr, in_lab_local,
     catalog_cd, loc_nurse_unit_cd, activity_type_cd, assay, cbc_result, reference_low,
-    reference_high FROM cbc_perf),
+    reference_high, min(greatest(event_updt_dt_tm, perform_updt_dt_tm)) AS known_at FROM cbc_perf GROUP BY ALL),
 cbc AS (
   SELECT k.run_kind, k.run_as_of, k.patient_name, {fmt_accession('k.accession_nbr')} AS cbc_accession_nbr,
     m.mrn, k.in_lab_local AS cbc_date_time_in_lab, c1.display AS cbc_order_procedure,
     c2.display AS pt_location, c3.display AS cbc_activity_type, k.assay, k.cbc_result,
     k.reference_low, k.reference_high, k.accession_nbr AS cbc_raw_accession,
-    k.person_id AS cbc_person_id
+    k.person_id AS cbc_person_id, k.run_at_utc, k.known_at AS cbc_known_at
   FROM cbc_rows k
   LEFT JOIN mrn m ON m.person_id = k.person_id AND m.run_at_utc = k.run_at_utc
   LEFT JOIN code_value c1 ON c1.code_value = k.catalog_cd
   LEFT JOIN code_value c2 ON c2.code_value = k.loc_nurse_unit_cd
   LEFT JOIN code_value c3 ON c3.code_value = k.activity_type_cd),
 micro_rows AS (
-  SELECT DISTINCT run_kind, run_as_of, run_at_utc, person_id, patient_name, accession_nbr, in_lab_local,
-    catalog_cd, loc_nurse_unit_cd, activity_type_cd
-  FROM base WHERE catalog_cd IN ({codes(config.micro_orders)})),
+  SELECT run_kind, run_as_of, run_at_utc, person_id, patient_name, accession_nbr, in_lab_local,
+    catalog_cd, loc_nurse_unit_cd, activity_type_cd, min(updt_dt_tm) AS known_at
+  FROM base WHERE catalog_cd IN ({codes(config.micro_orders)}) GROUP BY ALL),
 micro AS (
   SELECT k.run_kind, k.run_as_of, k.patient_name, {fmt_accession('k.accession_nbr')} AS micro_accession_nbr,
     m.mrn, k.in_lab_local AS micro_date_time_in_lab, c1.display AS micro_order_procedure,
     c2.display AS pt_location, c3.display AS micro_activity_type,
-    k.accession_nbr AS micro_raw_accession, k.person_id AS micro_person_id
+    k.accession_nbr AS micro_raw_accession, k.person_id AS micro_person_id, k.known_at AS micro_known_at
   FROM micro_rows k
   LEFT JOIN mrn m ON m.person_id = k.person_id AND m.run_at_utc = k.run_at_utc
   LEFT JOIN code_value c1 ON c1.code_value = k.catalog_cd
@@ -228,7 +228,8 @@ micro AS (
   LEFT JOIN code_value c3 ON c3.code_value = k.activity_type_cd),
 report AS (
   SELECT c.*, m.micro_accession_nbr, m.micro_date_time_in_lab, m.micro_order_procedure,
-    m.micro_activity_type, m.micro_raw_accession, m.micro_person_id
+    m.micro_activity_type, m.micro_raw_accession, m.micro_person_id,
+    greatest(c.cbc_known_at, m.micro_known_at) AS known_at
   FROM cbc c JOIN micro m
     ON c.run_kind = m.run_kind AND c.run_as_of = m.run_as_of
    AND c.patient_name IS NOT DISTINCT FROM m.patient_name

@@ -82,4 +82,6 @@ CHECKED = [
     ("mrn_timeline", specimatch.plans.identity_jobs.mrn_timeline, specimatch.plans.study_jobs_sql.MRN_TIMELINE_SQL),
     ("enrollment_accrual", specimatch.plans.study_jobs.enrollment_accrual, specimatch.plans.study_jobs_sql.ENROLLMENT_ACCRUAL_SQL),
     ("specimen_request_list", specimatch.plans.study_jobs.specimen_request_list, specimatch.plans.study_jobs_sql.SPECIMEN_REQUEST_LIST_SQL),
+    ("late_enrollment_catch_up", specimatch.plans.backfill_jobs.late_enrollment_catch_up, specimatch.plans.backfill_jobs_sql.LATE_ENROLLMENT_CATCH_UP_SQL),
+    ("backfill_refresh", specimatch.plans.backfill_jobs.backfill_refresh, specimatch.plans.backfill_jobs_sql.BACKFILL_REFRESH_SQL),
 ]

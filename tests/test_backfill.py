@@ -8,14 +8,16 @@ from specimatch.plans import backfill_jobs, report
 from specimatch.operators.extracts import REPORT_COLUMNS
 
 
+def newest_file(path):
+    return max(os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(path) for f in fs)
+
+
 def test_backfill_resumes_without_rewriting(spark, odd, out_dir):
-    path = backfill_jobs.backfill_table(spark, odd, output_dir=out_dir, chunk_days=31)
-    progress = os.path.join(out_dir, "backfill", "progress")
-    chunks = spark.read.parquet(progress).count()
-    stamp = max(os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(path) for f in fs)
-    backfill_jobs.backfill_table(spark, odd, output_dir=out_dir, chunk_days=31)
-    assert spark.read.parquet(progress).count() == chunks == 3
-    assert max(os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(path) for f in fs) == stamp
+    store = backfill_jobs.refresh_backfill(spark, odd, output_dir=out_dir, chunk_days=31)
+    versions, stamp = store.versions(), newest_file(store.path)
+    assert len(versions) == 91 and len(set(versions.values())) == 3
+    backfill_jobs.refresh_backfill(spark, odd, output_dir=out_dir, chunk_days=31)
+    assert store.versions() == versions and newest_file(store.path) == stamp
 
 
 def test_backfill_run_equals_single_run(spark, odd, out_dir):
@@ -33,7 +35,7 @@ def test_summary_lists_every_run(spark, odd, out_dir):
 
 
 def test_ledger_is_idempotent(spark, odd, out_dir):
-    first = backfill_jobs.enrollment_ledger_upsert(spark, odd, output_dir=out_dir, runs_per_merge=40)
+    first = backfill_jobs.enrollment_ledger_upsert(spark, odd, output_dir=out_dir, days_per_merge=20)
     rows1 = sorted(map(tuple, first.collect()), key=repr)
     again = backfill_jobs.enrollment_ledger_upsert(spark, odd, output_dir=out_dir)
     assert sorted(map(tuple, again.collect()), key=repr) == rows1
