@@ -5,13 +5,13 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from specimatch.plans import audit_jobs, backfill_jobs, cohort_jobs, identity_jobs, lookup_jobs, report, study_jobs
+from specimatch.plans import audit_jobs, backfill_jobs, cohort_jobs, coverage_jobs, identity_jobs, lookup_jobs, report, study_jobs
 from specimatch.streaming.alerts import streaming_new_match_alerts
 from specimatch.streaming.arrivals import streaming_micro_arrivals
 from specimatch.streaming.dedup import streaming_event_dedup
 from specimatch.streaming.matching import streaming_enrollment_match
 
-_MODULES = (report, lookup_jobs, audit_jobs, cohort_jobs, backfill_jobs, identity_jobs, study_jobs)
+_MODULES = (report, lookup_jobs, audit_jobs, cohort_jobs, backfill_jobs, coverage_jobs, identity_jobs, study_jobs)
 _SKIP = {"load_tables", "output_root", "run_extracts", "report_wide", "schedule_report_wide",
          "refresh_backfill", "backfill_rows", "classify_events", "specimen_outcomes", "study_lists"}
 

@@ -124,16 +124,19 @@ def results_between(tables: LabTables, start_local, end_local, zone: str) -> Lab
 def cbc_performance_rows(tagged: DataFrame, tables: LabTables,
                          config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per (run, event, accepted performance) that passes every CBC filter."""
-    ev = study_events(tagged, tables, config, config.cbc_orders).withColumnRenamed(
-        "updt_dt_tm", "event_updt_dt_tm"
-    )
+    ev = study_events(tagged, tables, config, config.cbc_orders)
+    return result_rows(ev, tables.lab_result.where(assay_allowed_sql("task_assay_cd", config)), tables, config)
+
+
+def result_rows(events: DataFrame, lab_result: DataFrame, tables: LabTables,
+                config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per event and accepted performance of its result, rendered with its reference range."""
+    ev = events.withColumnRenamed("updt_dt_tm", "event_updt_dt_tm")
     by = ["result_id"]
-    if "in_lab_date" in tables.lab_result.columns:  # ingested: a result lies under each arrival date
+    if "in_lab_date" in lab_result.columns:  # ingested: a result lies under each arrival date
         by.append("in_lab_date")
         ev = ev.withColumn("in_lab_date", F.expr("CAST(in_lab_dt_tm AS DATE)"))
-    res = tables.lab_result.select(*by, "task_assay_cd").where(
-        assay_allowed_sql("task_assay_cd", config)
-    )
+    res = lab_result.select(*by, "task_assay_cd")
     pr = accepted_performances(tables.perform_result, tables.code_value, config).selectExpr(
         "perform_result_id", *by, "result_type_cd", "reference_range_factor_id",
         "service_resource_cd", "long_text_id", "result_value_alpha", "result_value_numeric",
@@ -168,7 +171,11 @@ def _finish(keys: DataFrame, tables: LabTables, prefix: str) -> DataFrame:
 
 def cbc_extract_wide(tagged: DataFrame, tables: LabTables,
                      config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    rows = cbc_performance_rows(tagged, tables, config)
+    return unique_cbc(cbc_performance_rows(tagged, tables, config), tables)
+
+
+def unique_cbc(rows: DataFrame, tables: LabTables) -> DataFrame:
+    """The wide CBC extract of run-tagged ``result_rows``."""
     keys = rows.selectExpr(
         RUN_AS_OF, RUN_AT_UTC, "person_id", "patient_name", "accession_nbr AS cbc_raw_accession",
         "in_lab_local AS cbc_date_time_in_lab", "catalog_cd", "loc_nurse_unit_cd",
@@ -180,8 +187,12 @@ def cbc_extract_wide(tagged: DataFrame, tables: LabTables,
 
 def micro_extract_wide(tagged: DataFrame, tables: LabTables,
                        config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    ev = study_events(tagged, tables, config, config.micro_orders)
-    keys = ev.selectExpr(
+    return unique_micro(study_events(tagged, tables, config, config.micro_orders), tables, config)
+
+
+def unique_micro(events: DataFrame, tables: LabTables, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The wide micro extract of run-tagged events joined to encounter and person."""
+    keys = events.selectExpr(
         RUN_AS_OF, RUN_AT_UTC, "person_id", "patient_name", "accession_nbr AS micro_raw_accession",
         f"{utc_to_local_sql('in_lab_dt_tm', config.zone)} AS micro_date_time_in_lab",
         "catalog_cd", "loc_nurse_unit_cd", "activity_type_cd", "updt_dt_tm AS known_at",

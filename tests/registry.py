@@ -5,6 +5,8 @@ import specimatch.plans.backfill_jobs
 import specimatch.plans.cohort_jobs
 import specimatch.plans.identity_jobs
 import specimatch.plans.lookup_jobs
+import specimatch.plans.coverage_jobs
+import specimatch.plans.coverage_jobs_sql
 import specimatch.plans.report
 import specimatch.streaming.alerts
 import specimatch.streaming.arrivals
@@ -84,4 +86,6 @@ CHECKED = [
     ("specimen_request_list", specimatch.plans.study_jobs.specimen_request_list, specimatch.plans.study_jobs_sql.SPECIMEN_REQUEST_LIST_SQL),
     ("late_enrollment_catch_up", specimatch.plans.backfill_jobs.late_enrollment_catch_up, specimatch.plans.backfill_jobs_sql.LATE_ENROLLMENT_CATCH_UP_SQL),
     ("backfill_refresh", specimatch.plans.backfill_jobs.backfill_refresh, specimatch.plans.backfill_jobs_sql.BACKFILL_REFRESH_SQL),
+    ("report_row_losses", specimatch.plans.coverage_jobs.report_row_losses, specimatch.plans.coverage_jobs_sql.REPORT_ROW_LOSSES_SQL),
+    ("report_cutoff_comparison", specimatch.plans.coverage_jobs.report_cutoff_comparison, specimatch.plans.coverage_jobs_sql.REPORT_CUTOFF_COMPARISON_SQL),
 ]
