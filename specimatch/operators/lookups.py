@@ -10,7 +10,7 @@ long-text side grows with the data and is joined only for the rows at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specimatch.config import DEFAULT_CONFIG, StudyConfig
@@ -108,26 +108,37 @@ def best_alias() -> Column:
     return F.expr("max(struct(beg_effective_dt_tm, alias)).alias")
 
 
+def mrn_periods(person_alias: DataFrame) -> DataFrame:
+    """(person_id, mrn, valid_from, valid_to): who has which MRN when (UTC, end exclusive), without overlap.
+
+    The value can change only where an alias begins or ends.  A person has few
+    aliases, so they are gathered per person and looked up at each such moment.
+    """
+    known = mrn_candidates(person_alias).where(
+        "end_effective_dt_tm IS NULL OR end_effective_dt_tm > beg_effective_dt_tm").groupBy("person_id").agg(F.expr(
+            "collect_set(struct(beg_effective_dt_tm AS since, alias, end_effective_dt_tm AS until)) AS held"))
+    moments = known.selectExpr("person_id", "held", "explode(array_distinct(concat("
+                               "held.since, array_compact(held.until)))) AS valid_from")
+    valued = moments.selectExpr("person_id", "valid_from", "array_max(filter(held, h -> h.since <= valid_from "
+                                "AND (h.until IS NULL OR h.until > valid_from))).alias AS mrn")
+    in_time = Window.partitionBy("person_id").orderBy("valid_from")
+    changes = valued.withColumn("__before", F.lag("mrn").over(in_time)).where("NOT mrn <=> __before")
+    return changes.withColumn("valid_to", F.lead("valid_from").over(in_time)).where("mrn IS NOT NULL").select(
+        "person_id", "mrn", "valid_from", "valid_to")
+
+
 def mrn_at(
     df: DataFrame, person_col: str, at_col: str, person_alias: DataFrame, out_col: str = "mrn"
 ) -> DataFrame:
     """Attach the MRN of ``person_col`` valid at the UTC moment ``at_col``.
 
-    The distinct (person, moment) pairs are resolved once and joined back, so
-    the lookup keeps the row count whatever the number of alias rows.
+    Periods do not overlap, so a row meets one at most and is read once.  The
+    rows of a busy person may be split over tasks, each with the few periods.
     """
-    p, t = _fresh("person"), _fresh("at")
-    keys = df.selectExpr(f"{person_col} AS {p}", f"{at_col} AS {t}").distinct()
-    cands = mrn_candidates(person_alias)
-    resolved = (
-        keys.join(cands, F.expr(f"{p} = person_id"))
-        .where(valid_at(t))
-        .groupBy(p, t)
-        .agg(best_alias().alias(out_col))
-    )
-    return df.join(
-        resolved, F.expr(f"{person_col} = {p} AND {at_col} = {t}"), "left"
-    ).drop(p, t)
+    p, since, until = _fresh("person"), _fresh("from"), _fresh("to")
+    periods = mrn_periods(person_alias).toDF(p, out_col, since, until)
+    held = F.expr(f"{person_col} = {p} AND {at_col} >= {since} AND ({until} IS NULL OR {at_col} < {until})")
+    return df.join(periods, held, "left").drop(p, since, until)
 
 
 def mrn_at_unique_rows(

@@ -9,7 +9,7 @@ from specimatch.config import DEFAULT_CONFIG, StudyConfig
 from specimatch.functions.timewindow import local_to_utc_sql, utc_to_local_sql
 from specimatch.operators.cohort import null_safe_keys
 from specimatch.operators.components import connected_components, star_edges
-from specimatch.operators.lookups import mrn_candidates
+from specimatch.operators.lookups import mrn_periods
 from specimatch.operators.pairs import band_join
 from specimatch.plans.common import load_tables
 from specimatch.session import Scratch
@@ -39,26 +39,9 @@ def patient_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def mrn_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every person's MRN over time, as the longest periods (UTC, end exclusive) with one value.
-
-    The value can change only where an alias begins or ends.  A person has few
-    aliases, so they are gathered per person and looked up at each such moment.
-    """
+    """Every person's MRN over time, as the longest periods (UTC, end exclusive) with one value."""
     t = load_tables(spark, tables_dir)
-    known = (
-        mrn_candidates(t.person_alias).join(t.person, "person_id", "left_semi")
-        .where("end_effective_dt_tm IS NULL OR end_effective_dt_tm > beg_effective_dt_tm")
-        .groupBy("person_id").agg(F.expr(
-            "collect_set(struct(beg_effective_dt_tm AS since, alias, end_effective_dt_tm AS until)) AS held"))
-    )
-    moments = known.selectExpr("person_id", "held", "explode(array_distinct(concat("
-                               "held.since, array_compact(held.until)))) AS valid_from")
-    valued = moments.selectExpr("person_id", "valid_from", "array_max(filter(held, h -> h.since <= valid_from "
-                                "AND (h.until IS NULL OR h.until > valid_from))).alias AS mrn")
-    in_time = Window.partitionBy("person_id").orderBy("valid_from")
-    changes = valued.withColumn("__before", F.lag("mrn").over(in_time)).where("NOT mrn <=> __before")
-    return changes.withColumn("valid_to", F.lead("valid_from").over(in_time)).where("mrn IS NOT NULL").select(
-        "person_id", "mrn", "valid_from", "valid_to")
+    return mrn_periods(t.person_alias).join(t.person, "person_id", "left_semi")
 
 
 def specimen_outcomes(spark: SparkSession, tables_dir: str, horizon_hours: int = 12,

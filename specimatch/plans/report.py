@@ -38,6 +38,7 @@ from specimatch.sources.tables import LabTables
 
 SPAN_START = f"{SPAN_FIRST_DAY} 00:00:00"
 SPAN_END = f"{SPAN_LAST_DAY} 23:59:59"
+ROWS_PER_PIECE = 10_000
 
 
 def run_extracts(tables: LabTables, run: SingleRun, config: StudyConfig = DEFAULT_CONFIG
@@ -135,22 +136,15 @@ class ReportPublication:
         header = html_header(list(REPORT_COLUMNS))
         if not row_numbers:
             header = header.replace("<th></th>", "", 1)
-        rows = number_rows(wide.orderBy(*report_sort_keys()).select(cells.alias("cells")), "i", 0)
-        agg = rows.agg(
-            F.collect_list(F.struct("i", "cells")).alias("l"), F.count(F.lit(1)).alias("rows")
-        )
-        body = F.array_join(
-            F.transform(
-                F.array_sort(F.col("l")),
-                lambda x: F.concat(
-                    F.lit("<tr>"),
-                    F.concat(F.lit("<th>"), x["i"].cast("string"), F.lit("</th>")) if row_numbers else F.lit(""),
-                    x["cells"], F.lit("</tr>")),
-            ),
-            "",
-        )
-        html = F.concat(F.lit(header), body, F.lit("</table>"))
-        return agg.select(html.alias("html"), F.col("rows").cast("bigint").alias("rows"))
+        number = "'<th>', i, '</th>', " if row_numbers else ""
+        rows = number_rows(wide.orderBy(*report_sort_keys()).select(cells.alias("cells")), "i", 0).selectExpr(
+            f"i div {ROWS_PER_PIECE} AS piece", "i", f"concat('<tr>', {number}cells, '</tr>') AS html")
+        # Rows are joined to pieces of bounded size first, so the last task only puts these together.
+        pieces = rows.groupBy("piece").agg(
+            F.expr("listagg(html) WITHIN GROUP (ORDER BY i)").alias("html"), F.count("*").alias("rows"))
+        agg = pieces.agg(F.expr("listagg(html) WITHIN GROUP (ORDER BY piece)").alias("body"), F.sum("rows").alias("rows"))
+        html = F.concat(F.lit(header), F.coalesce("body", F.lit("")), F.lit("</table>"))
+        return agg.select(html.alias("html"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
     # -- outbox -----------------------------------------------------------
     def subject(self) -> str:

@@ -7,6 +7,8 @@ import specimatch.plans.identity_jobs
 import specimatch.plans.lookup_jobs
 import specimatch.plans.coverage_jobs
 import specimatch.plans.coverage_jobs_sql
+import specimatch.plans.result_jobs
+import specimatch.plans.result_jobs_sql
 import specimatch.plans.report
 import specimatch.streaming.alerts
 import specimatch.streaming.arrivals
@@ -88,4 +90,5 @@ CHECKED = [
     ("backfill_refresh", specimatch.plans.backfill_jobs.backfill_refresh, specimatch.plans.backfill_jobs_sql.BACKFILL_REFRESH_SQL),
     ("report_row_losses", specimatch.plans.coverage_jobs.report_row_losses, specimatch.plans.coverage_jobs_sql.REPORT_ROW_LOSSES_SQL),
     ("report_cutoff_comparison", specimatch.plans.coverage_jobs.report_cutoff_comparison, specimatch.plans.coverage_jobs_sql.REPORT_CUTOFF_COMPARISON_SQL),
+    ("cell_counts_at_micro_order", specimatch.plans.result_jobs.cell_counts_at_micro_order, specimatch.plans.result_jobs_sql.CELL_COUNTS_AT_MICRO_ORDER_SQL),
 ]
