@@ -44,8 +44,8 @@ def held_out(doc_id: Column | str, folds: int, fold: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int,
-                    max_rows: int) -> DataFrame:
-    """(doc_id, text, label) of at most ``max_rows`` labelled documents outside the held-out fold.
+                    max_rows: int, *columns: Column) -> DataFrame:
+    """(doc_id, text, columns, label) of at most ``max_rows`` labelled documents outside the held-out fold.
 
     The choice is by a hash of the id, so it is random to the labels and the
     same in every run.  The sample is bounded, hence safe to broadcast.
@@ -55,5 +55,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
         .select("doc_id", F.col(label).cast("double").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *columns).join(
         F.broadcast(chosen), "doc_id")

@@ -3,8 +3,8 @@
 Texts are brought to templates: numbers, names inside a sentence and units after
 numbers become typed placeholders, all else lower-case words.  Windows of
 template words are hashed, and the documents' windows are joined with the
-benchmark's.  A window with few words besides its placeholders says little, so
-its hash takes the values instead.  Each match lays the item along the document,
+benchmark's, and so are hashes of the values themselves, which do not depend on
+how names are written.  Each match lays the item along the document,
 where both are compared word by word.  It counts as a leak when enough words in
 a row agree, most of them unchanged, and every placeholder stands for one value
 throughout: the same number in the question must be the same number in the
@@ -58,20 +58,23 @@ def template_tokens(text: Column) -> Column:
 
 
 def _hashes(length: Column, window: int) -> Column:
-    """For each token of ``t``, the hash of the ``length`` tokens from there, null where fewer are left.
+    """Two hashes for each token of ``t``, over the ``length`` tokens from there; null where fewer are left.
 
-    Where at most half a window are plain words, the values in ``p`` are hashed.
+    The first half of the array hashes the values in ``p``, so copies in other
+    letter case meet.  The second half hashes the templates of windows that have
+    placeholders, and more than half a window of plain words besides.
     """
     size = F.size("t")
+    places = F.when(size > 0, F.sequence(F.lit(1), size)).otherwise(F.array().cast("array<int>"))
 
-    def one(i: Column) -> Column:
-        plain = F.slice("t", i, length)
-        for mark in SLOTS:
-            plain = F.array_remove(plain, mark)
-        return F.when(i <= size - length + 1, F.when(F.size(plain) * 2 > window, F.xxhash64(F.slice("t", i, length)))
-                      .otherwise(F.xxhash64(F.lit("values"), F.slice("p", i, length))))
+    def values(i: Column) -> Column:
+        return F.when(i <= size - length + 1, F.xxhash64(F.lit("values"), F.slice("p", i, length)))
 
-    return F.transform(F.when(size > 0, F.sequence(F.lit(1), size)).otherwise(F.array().cast("array<int>")), one)
+    def template(i: Column) -> Column:
+        plain = F.size(F.filter(F.slice("t", i, length), lambda w: w > UNIT_MARK))
+        return F.when((i <= size - length + 1) & (plain < length) & (plain * 2 > window), F.xxhash64(F.slice("t", i, length)))
+
+    return F.concat(F.transform(places, values), F.transform(places, template))
 
 
 def _is_slot(token: Column) -> Column:
@@ -98,7 +101,8 @@ def benchmark_windows(tokens: DataFrame, window: int) -> DataFrame:
         "item", F.size("t").alias("item_words"), length.alias("length"), _hashes(length, window).alias("hashes"))
     return hashes.select("item", "item_words", "length", "hashes", F.posexplode("hashes").alias("at", "hash")).where(
         F.col("hash").isNotNull()).select(
-        "hash", "item", "at", "item_words", "length", F.get("hashes", F.col("at") - 1).alias("before")).distinct()
+        "hash", "item", (F.col("at") % F.col("item_words")).alias("at"), "item_words", "length",
+        F.get("hashes", F.col("at") - 1).alias("before")).distinct()
 
 
 def _with_matched_words(passages: DataFrame) -> DataFrame:
@@ -126,13 +130,14 @@ def _with_matched_words(passages: DataFrame) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: int = 13,
-               block_windows: int = 500_000) -> DataFrame:
+               block_windows: int = 500_000, min_item_words: int = 1) -> DataFrame:
     """(doc_id, item_id, matched_words, item_words): documents that hold a benchmark passage.
 
     A passage must cover ``min_words`` consecutive words, or the whole item if
-    that is shorter.
+    that is shorter.  Items below ``min_item_words`` words are left out: a word or
+    two stand in many documents that know nothing of the benchmark.
     """
-    tokens = benchmark_tokens(items).checkpoint()
+    tokens = benchmark_tokens(items).where(F.size("t") >= min_item_words).checkpoint()
     known = benchmark_windows(tokens, window).checkpoint()
     blocks = max(1, -(-known.count() // block_windows))
     lengths = {window} | {r["length"] for r in known.select("length").distinct().collect()}

@@ -1,8 +1,9 @@
 """Document quality by a factorisation machine over hashed words and structure.
 
-Features are the hashed words of a text (their share of the text's words) and
-statistics of its structure: lengths, shares of capitals, symbols, digits and
-line breaks, and how many words repeat.  A factorisation machine scores single
+Features are the hashed words of a text (their share of the text's words), the
+length that the document's metadata states (``n_chars``; the text's own where it
+is missing) and statistics of its structure: lengths, shares of capitals,
+symbols, digits and line breaks, and how many words repeat.  A factorisation machine scores single
 features and their pairwise interactions; the sum-of-squares identity makes that
 linear in the features.  It is trained on a bounded sample of labelled
 documents; Spark tasks score every document.
@@ -20,30 +21,39 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from specimatch.llm.common import labelled_sample
 
 BUCKETS = 1024
 #: Shares of a text's bytes: capitals, digits, line breaks, marks of prose, other symbols.
 GROUPS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n", b".,;:'()-", b"!?\"#$%&*+/<=>@[\\]^_`{|}~"]
-STRUCTURE = 3 + len(GROUPS)
+STRUCTURE = 4 + len(GROUPS)
 _IN_GROUP = np.zeros((256, len(GROUPS)))
 for _i, _group in enumerate(GROUPS):
     _IN_GROUP[list(_group), _i] = 1
 
 
-def features(text: str | None) -> np.ndarray:
-    """Structure statistics, then the share of the text's words in each hash bucket."""
+def stated_length(docs: DataFrame) -> Column:
+    """``n_chars`` of a document, or the length of its text where that is missing."""
+    length = F.length(F.coalesce("text", F.lit(""))).cast("long")
+    stated = "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, IntegralType)
+    return (F.coalesce(F.col("n_chars").cast("long"), length) if stated else length).alias("stated_length")
+
+
+def features(text: str | None, stated: int) -> np.ndarray:
+    """Metadata and structure statistics, then the share of the text's words in each hash bucket."""
     data = (text or "").encode("utf-8")
     words = data.lower().split()
     out = np.zeros(STRUCTURE + BUCKETS, np.float32)
+    out[0] = math.log1p(max(0, stated)) / 12
     if not words:
         return out
     counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
-    out[:3] = math.log1p(len(words)) / 10, min(1.0, len(data) / len(words) / 20), len(set(words)) / len(words)
-    out[3:STRUCTURE] = np.sqrt(counts @ _IN_GROUP / len(data))
+    out[1:4] = math.log1p(len(words)) / 10, min(1.0, len(data) / len(words) / 20), len(set(words)) / len(words)
+    out[4:STRUCTURE] = np.sqrt(counts @ _IN_GROUP / len(data))
     hashed = np.fromiter(map(crc32, words), np.uint32, len(words)) % BUCKETS
     shares = np.bincount(hashed, minlength=BUCKETS)
     out[STRUCTURE:] = shares / np.sqrt((shares * shares).sum())
@@ -94,9 +104,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int
     Tasks turn the sample's texts into features, so the driver holds
     ``max_rows`` feature rows of 4 kB and no text.
     """
-    sample = labelled_sample(docs, labels, "quality", folds, fold, max_rows)
-    vector = F.pandas_udf(lambda t: t.map(lambda x: features(x).tobytes()), "binary")
-    rows = sample.select("doc_id", "label", vector("text").alias("x")).toPandas().sort_values("doc_id")
+    sample = labelled_sample(docs, labels, "quality", folds, fold, max_rows, stated_length(docs))
+    vector = F.pandas_udf(lambda t, n: pd.Series([features(*x).tobytes() for x in zip(t, n)]), "binary")
+    rows = sample.select("doc_id", "label", vector("text", "stated_length").alias("x")).toPandas().sort_values("doc_id")
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, STRUCTURE + BUCKETS)
     return fit(x, rows["label"].to_numpy(np.float32))
 
@@ -105,10 +115,10 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, column: str = "q
     """``docs`` with the probability that a document is good; it replaces a column of that name."""
 
     @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            parts = [model.score(np.stack([features(t) for t in batch.iloc[i:i + 512]]))
-                     for i in range(0, len(batch), 512)]
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, lengths in batches:
+            rows = list(zip(texts, lengths))
+            parts = [model.score(np.stack([features(*x) for x in rows[i:i + 512]])) for i in range(0, len(rows), 512)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
-    return docs.withColumn(column, score("text"))
+    return docs.withColumn(column, score("text", stated_length(docs)))

@@ -100,11 +100,11 @@ def _span_digest(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def _span_columns(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
+def _span_columns(found: DataFrame, base_kinds: tuple[str, ...], *more: Column) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*base_kinds))
     return found.select("doc_id", *[_kind_count(kind) for kind in base_kinds],
                         F.sha2(_span_digest(base), 256).alias("base_sha256"),
-                        _span_digest(F.col("spans")).alias("spans"))
+                        _span_digest(F.col("spans")).alias("spans"), *more)
 
 
 def _kind_count(kind: str) -> Column:
@@ -117,13 +117,14 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: the personal data in it, by kind and place."""
-    return _span_columns(find_personal_data(read(spark, tables_dir, "documents")), BASE_KINDS)
+    """Per document: the personal data in it by kind and place, and how sure each span is given the words before it."""
+    found = find_personal_data(read(spark, tables_dir, "documents"))
+    return _span_columns(found, BASE_KINDS, F.transform("spans", lambda s: s["score"]).alias("scores"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how likely it is good, learnt from the labels of other documents."""
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
     model = train_quality(docs, read(spark, tables_dir, "labels"), folds=4, fold=2)
     return score_quality(docs, model).select(
         "doc_id", held_out("doc_id", 4, 2).alias("held_out"), F.col("quality_score").alias("score"),

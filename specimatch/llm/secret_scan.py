@@ -31,8 +31,8 @@ ASSIGN_HINT = re.compile(r"[:=]")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"(?:key|secret|token|passw|pwd|credential|auth|bearer|private|signature)", re.IGNORECASE)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
-NAMED = re.compile(r"[A-Za-z0-9_/+-]+=(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+NAMED = re.compile(r"[A-Za-z0-9_/+-]+=[A-Za-z0-9+/_=-]{16,}")
 ALPHABETS = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
 IDENTIFIERS = """access account address admin application array authorization boolean bucket buffer
 callback certificate character client client_id column config configuration connection constructor

@@ -35,7 +35,8 @@ TARGETS = """you your yours he him his she her they them their these those peopl
 NEGATIONS = """not never no nobody isn't aren't wasn't don't doesn't won't cannot can't""".split()
 REPORTS = """said says wrote writes quoted claimed claims called reported alleged shouted""".split()
 
-TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
+# An elided article or pronoun, as in l'homme, is a token of its own.
+TOKEN = re.compile(r"(?:[cdjlmnst]|qu)'(?=[^\W\d_])|[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
 CLAUSE_ENDS = frozenset(".!?;:\n")
 
 
@@ -53,8 +54,8 @@ class Transducer(NamedTuple):
 GRAMMAR = [
     Transducer({(0, "insult"): (1, 1.0), (1, "insult"): (1, 1.0)}, {}),
     Transducer({(0, "threat"): (1, 0.5), (1, "threat"): (1, 0.5)}, {}),
-    Transducer({(0, "target"): (1, 1.0), (1, "threat"): (1, 2.0)}, {1: 1.25}),
-    Transducer({(0, "negation"): (1, 1.0), (1, "insult"): (0, 0.4), (1, "threat"): (0, 0.2)}, {}),
+    Transducer({(0, "target"): (1, 1.0), (1, "threat"): (1, 2.0)}, {0: 0.3, 1: 1.25}),
+    Transducer({(0, "negation"): (1, 1.0), (1, "insult"): (0, 0.15), (1, "threat"): (0, 0.1)}, {}),
     Transducer({(0, "report"): (1, 1.0)}, {1: 0.6}),
 ]
 SYMBOLS = ("insult", "threat", "target", "negation", "report")
@@ -82,7 +83,7 @@ class ToxicityModel(NamedTuple):
 
     def clauses(self, text: str | None, grammar: Transducer) -> list[float]:
         """Weights of the clauses that hold an insult or a threat."""
-        tokens = TOKEN.findall((text or "").lower())
+        tokens = TOKEN.findall((text or "").lower().replace("\u2019", "'"))
         if not any(self.lexicon[w][1] for w in self.lexicon.keys() & set(tokens)):
             return []
         found, state, total = [], 0, 0.0
@@ -107,8 +108,8 @@ class ToxicityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.weights, -30, 30)))
 
 
-def _learnt_insults(sample: DataFrame, min_share: float, min_odds: float, max_words: int) -> dict[str, float]:
-    """Words of at least ``min_share`` of the toxic texts and far rarer in the others."""
+def _learnt_insults(sample: DataFrame, min_texts: int, min_odds: float) -> dict[str, float]:
+    """Words of at least ``min_texts`` toxic texts of the bounded sample that are far rarer in the others."""
     words = sample.select("label", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))).alias("word"))
     totals = sample.agg(F.sum("label").alias("bad"), F.count("label").alias("all")).first()
@@ -116,8 +117,7 @@ def _learnt_insults(sample: DataFrame, min_share: float, min_odds: float, max_wo
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (rest + 1))
     rows = (
         words.groupBy("word").agg(F.sum("label").alias("bad"), F.count("label").alias("n"))
-        .where(F.col("bad") >= max(5, min_share * bad)).withColumn("odds", odds)
-        .where(F.col("odds") >= min_odds).orderBy(F.desc("odds"), "word").limit(max_words).collect()
+        .where(F.col("bad") >= min_texts).withColumn("odds", odds).where(F.col("odds") >= min_odds).collect()
     )
     return {r["word"]: float(r["odds"]) for r in rows}
 
@@ -133,14 +133,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, decay: float = 0.01
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0,
-                   max_rows: int = 10_000, min_share: float = 0.01, min_odds: float = 4.0,
-                   max_words: int = 500) -> ToxicityModel:
+                   max_rows: int = 10_000, min_texts: int = 5, min_odds: float = 4.0) -> ToxicityModel:
     """Learn from at most ``max_rows`` labelled documents outside the held-out fold."""
     sample = labelled_sample(docs, labels, "toxic", folds, fold, max_rows).checkpoint()
     lexicon = {w: (symbol, weight) for symbol, words, weight in (
         ("report", REPORTS, 0.0), ("negation", NEGATIONS, 0.0), ("target", TARGETS, 0.0),
         ("threat", THREATS, 1.0), ("insult", INSULTS, 1.0)) for w in words}
-    for word, odds in _learnt_insults(sample, min_share, min_odds, max_words).items():
+    for word, odds in _learnt_insults(sample, min_texts, min_odds).items():
         lexicon[word] = ("insult", min(2.0, odds / 4))
     model = ToxicityModel(lexicon, np.zeros(3))
     evidence = F.pandas_udf(lambda t: pd.Series(list(model.evidence(t))), "array<double>")

@@ -212,6 +212,9 @@ def test_clause_grammar():
     assert weight["you idiot"] > weight["an idiot"] > weight["he said idiot"] > 0
     assert weight["you are not an idiot"] < weight["an idiot"]
     assert weight["you there"] == weight[None] == 0
+    french = ToxicityModel({"imbécile": ("insult", 1.0), "isn't": ("negation", 0.0)}, np.zeros(3))
+    assert french.clauses("L\u2019imbécile", grammar) == french.clauses("imbécile", grammar) != []
+    assert french.clauses("he isn\u2019t imbécile", grammar) < french.clauses("he is imbécile", grammar)
 
 
 def test_classifiers_on_held_out_documents(spark):
@@ -332,3 +335,19 @@ def test_encoder_gives_the_tokenizers_own_ids():
     for text in texts * 2:
         ids = np.frombuffer(encode(text), "<u2").tolist()
         assert ids == plain.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_leaks_in_other_letter_case(spark):
+    item = "Alice gave Bob 3 apples and then Bob gave Carol 2 of the apples he had"
+    texts = [f"so: {item}.", f"so: {item.lower()}.", f"so: {item.upper()}.", "Alice gave Bob a book and then he went home again", "yes"]
+    items = spark.createDataFrame([(1, item), (2, "Yes")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(documents(spark, texts), items).collect()}
+    assert found == {(0, 1), (1, 1), (2, 1), (4, 2)}
+    longer = find_leaks(documents(spark, texts), items, min_item_words=5)
+    assert {(r["doc_id"], r["item_id"]) for r in longer.collect()} == {(0, 1), (1, 1), (2, 1)}
+
+
+def test_secrets_of_letters_only():
+    # Made-up keys beside ordinary words of the same length.
+    assert [k for _, k, _ in secret_spans('the api credential is "qZkVbTgXwPnRmJcHdLsF" for now')] == ["novel"]
+    assert secret_spans("the secret is in getAuthorizationHeader or validateAccessToken") == []
