@@ -18,6 +18,8 @@ from specimatch.llm.queries import GOOD_QUALITY, new_token_folder, tokenised
 from specimatch.llm.simhash import drop_near_copies
 from specimatch.session import Scratch
 
+MIN_ITEM_WORDS = 5
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -32,9 +34,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that hold benchmark passages."""
+    """Drop the documents that hold benchmark passages; shorter items stand in many innocent texts."""
     texts = docs.select(row_id().alias("doc_id"), "text")
-    leaks = find_leaks(texts, read(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("__leak")).distinct()
+    leaks = find_leaks(texts, read(spark, tables_dir, "benchmark"), min_item_words=MIN_ITEM_WORDS).select(F.col("doc_id").alias("__leak")).distinct()
     return docs.join(leaks, row_id() == leaks["__leak"], "left_anti")
 
 
