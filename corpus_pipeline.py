@@ -36,7 +36,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold benchmark passages; shorter items stand in many innocent texts."""
     texts = docs.select(row_id().alias("doc_id"), "text")
-    leaks = find_leaks(texts, read(spark, tables_dir, "benchmark"), min_item_words=MIN_ITEM_WORDS).select(F.col("doc_id").alias("__leak")).distinct()
+    found = find_leaks(texts, read(spark, tables_dir, "benchmark"), min_item_words=MIN_ITEM_WORDS)
+    leaks = found.select(F.col("doc_id").alias("__leak")).distinct()
     return docs.join(leaks, row_id() == leaks["__leak"], "left_anti")
 
 
