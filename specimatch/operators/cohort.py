@@ -26,18 +26,21 @@ def match_wide(cbc_wide: DataFrame, micro_wide: DataFrame,
     """Pair CBC and micro rows of the same run and keys.
 
     Output keeps both sides' person ids and raw accessions for audits, and
-    ``known_at``, the UTC moment from which both sides were loaded.
+    ``known_at``, the UTC moment from which both sides were loaded, if they tell it.
     """
     keys = [RUN_AS_OF, *config.match_keys]
     micro = micro_wide.selectExpr(
         *[f"{k} AS __m_{k}" for k in keys], "person_id AS micro_person_id",
         "micro_raw_accession", "micro_accession_nbr", "micro_date_time_in_lab",
-        "micro_order_procedure", "micro_activity_type", "micro_known_at",
+        "micro_order_procedure", "micro_activity_type",
+        *[c for c in micro_wide.columns if c == "micro_known_at"],
     )
     cbc = cbc_wide.withColumnRenamed("person_id", "cbc_person_id")
     cond = null_safe_keys(keys, [f"__m_{k}" for k in keys])
-    return cbc.join(micro, cond, "inner").drop(*[f"__m_{k}" for k in keys]).withColumn(
-        "known_at", F.greatest("cbc_known_at", "micro_known_at")).drop("cbc_known_at", "micro_known_at")
+    matched = cbc.join(micro, cond, "inner").drop(*[f"__m_{k}" for k in keys])
+    if not {"cbc_known_at", "micro_known_at"} <= set(matched.columns):
+        return matched
+    return matched.withColumn("known_at", F.greatest("cbc_known_at", "micro_known_at")).drop("cbc_known_at", "micro_known_at")
 
 
 def report_sort_keys() -> list[str]:
