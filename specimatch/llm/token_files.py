@@ -34,7 +34,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from specimatch.llm.common import row_id
 
@@ -59,8 +59,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = Tokenizer.from_file(path)
-        self.words.normalizer = normalizers.Sequence([])
+        self.words = Tokenizer(self.tokenizer.model)  # one vocabulary in memory for both
         self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.young: dict[str, bytes] = {"": b""}
