@@ -29,7 +29,7 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -132,7 +132,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """Write every document's ids and ``end_id`` below ``folder``; return the shard table."""
     folder = full_path(docs.sparkSession, folder)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard = encoder(tokenizer_path), TaskContext.get().partitionId()
         store, base = _store(folder)
         store.create_dir(base, recursive=True)
@@ -143,20 +143,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 store.open_output_stream(f"{own}.offsets") as offsets, \
                 store.open_output_stream(f"{own}.docs") as ids:
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    found = encode(text)
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                    found = encode(text.as_py())  # one text at a time leaves Arrow's memory
                     tokens.write(found + end)
                     offsets.write(at.to_bytes(8, "little"))
-                    ids.write(int(doc_id).to_bytes(8, "little", signed=True))
+                    ids.write(doc_id.to_bytes(8, "little", signed=True))
                     at += len(found) // len(end) + 1
                     docs_written += 1
             offsets.write(at.to_bytes(8, "little"))
         for part in ("tokens", "offsets", "docs"):
             store.move(f"{own}.{part}", f"{name}.{part}")
-        yield pd.DataFrame({"shard": [shard], "width": [len(end)], "docs": [docs_written], "tokens": [at]})
+        yield pa.RecordBatch.from_pydict({"shard": [shard], "width": [len(end)], "docs": [docs_written], "tokens": [at]})
 
     ordered = docs.select(row_id().alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    shards = ordered.mapInPandas(write, "shard long, width long, docs long, tokens long").checkpoint()
+    shards = ordered.mapInArrow(write, "shard long, width long, docs long, tokens long").checkpoint()
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     table = shards.where("docs > 0").withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
     table.select("shard", "width", "base", "docs", "tokens").write.parquet(f"{folder}/shards")
