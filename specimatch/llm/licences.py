@@ -1,63 +1,35 @@
-"""Licence mentions in documents, by a positional index of rare licence words.
+"""Licences in documents, by a positional index of rare licence words.
 
-Every template is a run of words with a key phrase that must stand in full.  The
-key phrase is found through its rarest words: their inverse document frequency
-is counted over all documents, the two rarest become the template's postings
-(word, offset), and a place counts only where both stand at their relative
-positions and the whole key phrase follows.  Licence words are rare, so most
-documents cost one pass over their words and nothing more.
+Every template has a key phrase that must stand in full.  How rare its words are
+is counted over all documents, and the two rarest become its postings: a word
+and how far it stands from the phrase's start.  A document looks up those of its
+words that have postings.  Each posting gives a place where the phrase would
+start; where both rare words name the same place, the phrase is compared there.
+Further key phrases of a longer template must stand around that place, with
+room for words that somebody added or left out.
 
-Defined cases: a null text counts as empty and gives zero words and no label.
+The index grows with the templates and not with the documents, so it is part of
+the query, and each document is dealt with where it is read.
+
+Defined cases: a null text counts as empty and gives zero words and no label;
+repeated rows and rows without an id are each reported.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from typing import NamedTuple
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+from specimatch.llm.licence_texts import NAMES, TEMPLATES, Template
 
-# Short names of licences: label and the words that name it.
-NAMES = {
-    "gnu general public license": "gpl",
-    "apache license": "apache",
-    "cc by": "cc-by",
-    "mit license": "mit",
-}
-
-
-class Template(NamedTuple):
-    """A licence label, its mandatory key phrase and the wording that follows it."""
-
-    label: str
-    key: str
-    rest: str = ""
-
-
-# Wording by which files carry a licence without naming it, or name a further one.
-WORDINGS = [
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy",
-             "of this software and associated documentation files"),
-    Template("apache", "licensed under the apache license version 2 0",
-             "the license you may not use this file except in compliance with the license"),
-    Template("gpl", "this program is free software you can redistribute it and or modify it",
-             "under the terms of the gnu general public license"),
-    Template("lgpl", "gnu lesser general public license"),
-    Template("agpl", "gnu affero general public license"),
-    Template("mpl", "mozilla public license"),
-    Template("epl", "eclipse public license"),
-    Template("bsd", "redistribution and use in source and binary forms",
-             "with or without modification are permitted provided that the following conditions are met"),
-    Template("isc", "permission to use copy modify and or distribute this software for any purpose",
-             "with or without fee is hereby granted"),
-    Template("unlicense", "this is free and unencumbered software released into the public domain"),
-    Template("cc-by-sa", "cc by sa"),
-    Template("cc-by-nc", "cc by nc"),
-    Template("cc0", "cc0 1 0 universal"),
-]
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ENTRIES = ("array<struct<label: string, phrase: array<string>, others: array<string>, before: int, length: int, "
+           "weights: array<struct<word: string, weight: double>>>>")
+POSTINGS = "map<string, array<bigint>>"
 
 
 def licence_words(text: Column | str) -> Column:
@@ -66,76 +38,116 @@ def licence_words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f"({WORD})"))
 
 
+def _split(text: str) -> list[str]:
+    return re.findall(WORD, text.lower())
+
+
 def word_rarity(docs: DataFrame, templates: list[Template]) -> dict[str, float]:
     """Inverse document frequency of every template word, over all documents."""
-    vocabulary = sorted({w for t in templates for w in f"{t.key} {t.rest}".split()})
-    counted = docs.select(F.explode(F.array_intersect(
-        licence_words("text"), F.array(*[F.lit(w) for w in vocabulary]))).alias("word"))
-    # One row for each word of the fixed templates at most.
+    vocabulary = sorted({w for t in templates for w in _split(t.text)})
+    counted = docs.select(F.explode(F.array_intersect(licence_words("text"), F.lit(vocabulary))).alias("word"))
+    # One row for each word of the templates at most.
     seen = {r["word"]: r["count"] for r in counted.groupBy("word").count().collect()}
     total = docs.count()
     return {w: math.log((total + 1) / (seen.get(w, 0) + 1)) + 1 for w in vocabulary}
 
 
-def _places(template: Template, rarity: dict[str, float], words: Column, hits: Column) -> Column:
-    """Start positions of a template's key phrase among the words of a document."""
-    key = template.key.split()
-    rare = sorted(range(len(key)), key=lambda i: (-rarity[key[i]], i))[:2]
-    first = rare[0]
-    starts = F.transform(F.filter(hits, lambda h: F.get(words, h) == key[first]), lambda h: h - first)
-
-    def stands(start: Column) -> Column:
-        posting = start >= 0
-        for i in rare[1:]:
-            posting = posting & (F.get(words, start + i) == key[i])
-        whole = F.slice(words, F.greatest(start, F.lit(0)) + 1, len(key)) == F.array(*map(F.lit, key))
-        return F.coalesce(posting & whole, F.lit(False))
-
-    return F.filter(starts, stands)
-
-
-def _coverage(template: Template, rarity: dict[str, float], words: Column, places: Column) -> Column:
-    """Share of a template's word weight that stands in place at its best position."""
-    wording = f"{template.key} {template.rest}".split()
-    total = sum(rarity[w] for w in wording)
-    key_share = sum(rarity[w] for w in template.key.split()) / total
-    rest = [(i, w) for i, w in enumerate(wording) if i >= len(template.key.split())]
-
-    def share(start: Column) -> Column:
-        found = F.lit(key_share)
-        for i, w in rest:
-            found = found + F.when(F.get(words, start + i) == w, rarity[w] / total).otherwise(0.0)
-        return F.least(found, F.lit(1.0))
-
-    return F.coalesce(F.array_max(F.transform(places, share)), F.lit(0.0))
+class LicenceIndex:
+    """Templates with the postings of their rarest key words.
 
+    A place is one number, ``start * len(templates) + template``, so that places
+    named by different postings can be intersected as plain numbers.
+    """
 
-def scan_licences(docs: DataFrame) -> DataFrame:
+    def __init__(self, templates: list[Template], rarity: dict[str, float]):
+        self.size = len(templates)
+        self.entries: list[dict] = []
+        self.first: dict[str, list[int]] = {}
+        self.second: dict[str, list[int]] = {}
+        for number, template in enumerate(templates):
+            wording = _split(template.text)
+            phrase, *others = [_split(k) for k in template.keys or (template.text,)]
+            rare = sorted(range(len(phrase)), key=lambda i: (-rarity[phrase[i]], -len(phrase[i]), i))
+            for postings, offset in ((self.first, rare[0]), (self.second, rare[:2][-1])):
+                postings.setdefault(phrase[offset], []).append(number - offset * self.size)
+            room = 0 if phrase == wording else len(wording) // 4
+            before = next(i for i in range(len(wording)) if wording[i:i + len(phrase)] == phrase)
+            total = sum(rarity[w] for w in set(wording))
+            self.entries.append({
+                "label": template.label, "phrase": phrase, "others": [f" {' '.join(k)} " for k in others],
+                "before": before + room, "length": len(wording) + 2 * room,
+                "weights": [{"word": w, "weight": rarity[w] / total} for w in sorted(set(wording))]})
+
+    def hits(self, words: Column) -> Column:
+        """(word, at) of the words that have postings."""
+        known = sorted(self.first.keys() | self.second.keys())
+        return F.array_compact(F.transform(words, lambda w, i: F.when(
+            w.isin(known), F.struct(w.alias("word"), i.cast("long").alias("at")))))
+
+    def places(self, hits: Column) -> Column:
+        """The places that both rare words of a key phrase name."""
+
+        def named_by(postings: dict[str, list[int]]) -> Column:
+            table, none = F.from_json(F.lit(json.dumps(postings)), POSTINGS), F.lit([]).cast("array<bigint>")
+            return F.flatten(F.transform(hits, lambda h: F.transform(
+                F.coalesce(F.try_element_at(table, h["word"]), none), lambda shift: h["at"] * self.size + shift)))
+
+        return F.filter(F.array_intersect(named_by(self.first), named_by(self.second)), lambda place: place >= 0)
+
+    def matches(self, words: Column, places: Column) -> Column:
+        """(template, label, start, share) where all key phrases stand.
+
+        ``share`` is how much of the template's wording is found around the
+        place, each word weighted by its rarity.
+        """
+        entries = F.from_json(F.lit(json.dumps(self.entries)), ENTRIES)
+
+        def at(place: Column) -> Column:
+            number = F.pmod(place, F.lit(self.size)).cast("int")
+            return F.struct(number.alias("template"), F.floor(place / self.size).cast("int").alias("start"),
+                            F.get(entries, number).alias("entry"))
+
+        def phrase_stands(m: Column) -> Column:
+            phrase = m["entry"]["phrase"]
+            return F.slice(words, m["start"] + 1, F.size(phrase)) == phrase
+
+        def with_window(m: Column) -> Column:
+            begin = m["start"] - m["entry"]["before"]
+            length = m["entry"]["length"] + F.least(begin, F.lit(0))
+            return F.struct(m["template"].alias("template"), m["start"].alias("start"), m["entry"].alias("entry"),
+                            F.slice(words, F.greatest(begin, F.lit(0)) + 1, length).alias("window"))
+
+        def others_stand(m: Column) -> Column:
+            text = F.concat(F.lit(" "), F.array_join(m["window"], " "), F.lit(" "))
+            return F.forall(m["entry"]["others"], lambda key: F.contains(text, key))
+
+        def described(m: Column) -> Column:
+            share = F.aggregate(m["entry"]["weights"], F.lit(0.0), lambda total, w: total + F.when(
+                F.array_contains(m["window"], w["word"]), w["weight"]).otherwise(0.0))
+            return F.struct(m["template"].alias("template"), m["entry"]["label"].alias("label"),
+                            m["start"].cast("long").alias("start"), F.least(share, F.lit(1.0)).alias("share"))
+
+        verified = F.filter(F.transform(places, at), phrase_stands)
+        return F.transform(F.filter(F.transform(verified, with_window), others_stand), described)
+
+
+def scan_licences(docs: DataFrame, templates: list[Template] = TEMPLATES) -> DataFrame:
     """The documents' ids with their word count, named licences and best template match.
 
-    ``named`` lists (label, start) of each place where a licence's name stands;
-    ``worded`` lists the labels of the further templates; ``score`` is the
-    share of the best template, weighted by word rarity, that stands in place.
+    ``named`` lists (label, start) of each place where a licence's short name
+    stands; ``worded`` lists the labels of the ``templates`` found; ``score`` is
+    the largest share of a name's or template's wording that was found.
     """
-    names = [Template(label, phrase) for phrase, label in NAMES.items()]
-    rarity = word_rarity(docs, names + WORDINGS)
-    anchors = sorted({max(t.key.split(), key=lambda w: (rarity[w], -t.key.split().index(w)))
-                      for t in names + WORDINGS})
-    words, hits = F.col("words"), F.col("hits")
+    searched = NAMES + templates
+    index = LicenceIndex(searched, word_rarity(docs, searched))
     found = docs.select("doc_id", licence_words("text").alias("words")).select(
-        "doc_id", "words",
-        F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(anchors), i))).alias("hits"))
-    plain = found.select("doc_id", F.size("words").cast("long").alias("n_words"), "words", "hits")
-    columns = {f"t{i}": _places(t, rarity, words, hits) for i, t in enumerate(names + WORDINGS)}
-    placed = plain.select("doc_id", "n_words", "words", *[c.alias(n) for n, c in columns.items()])
-    named = F.concat(*[F.transform(f"t{i}", _tagged(t.label)) for i, t in enumerate(names)])
-    worded = F.array_compact(F.array(*[F.when(F.size(f"t{i}") > 0, F.lit(t.label))
-                                       for i, t in enumerate(names + WORDINGS) if i >= len(names)]))
-    score = F.greatest(*[_coverage(t, rarity, words, F.col(f"t{i}"))
-                         for i, t in enumerate(names + WORDINGS)])
-    return placed.select("doc_id", "n_words", named.alias("named"), worded.alias("worded"),
-                         score.alias("score"))
-
-
-def _tagged(label: str):
-    return lambda start: F.struct(F.lit(label).alias("label"), start.cast("long").alias("start"))
+        "doc_id", "words", index.hits(F.col("words")).alias("hits")).select(
+        "doc_id", F.size("words").cast("long").alias("n_words"),
+        index.matches(F.col("words"), index.places(F.col("hits"))).alias("matches"))
+    named = F.filter("matches", lambda m: m["template"] < len(NAMES))
+    worded = F.filter("matches", lambda m: m["template"] >= len(NAMES))
+    return found.select(
+        "doc_id", "n_words",
+        F.transform(named, lambda m: F.struct(m["label"].alias("label"), m["start"].alias("start"))).alias("named"),
+        F.array_sort(F.array_distinct(F.transform(worded, lambda m: m["label"]))).alias("worded"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
