@@ -19,6 +19,8 @@ from specimatch.llm.simhash import drop_near_copies
 from specimatch.session import Scratch
 
 MIN_ITEM_WORDS = 5
+# Workers still hold what earlier stages left in memory, so they remember fewer words than in a job of their own.
+CACHED_PIECES = 100_000
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write token files and return where each document stands in them."""
-    return tokenised(docs, new_token_folder(spark))
+    return tokenised(docs, new_token_folder(spark), cached_pieces=CACHED_PIECES)
 
 
 STAGES = [

@@ -20,7 +20,7 @@ from specimatch.llm.personal_data import BASE_KINDS, find_personal_data
 from specimatch.llm.quality import score_quality, train_quality
 from specimatch.llm.secret_scan import find_secrets
 from specimatch.llm.simhash import simhash_groups
-from specimatch.llm.token_files import full_path, shard_documents, write_token_files
+from specimatch.llm.token_files import CACHED_PIECES, full_path, shard_documents, write_token_files
 from specimatch.llm.toxicity import score_toxicity, train_toxicity
 from specimatch.llm.url_rules import judge_urls, site_rules
 from specimatch.session import job_dir
@@ -68,9 +68,10 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def tokenised(docs: DataFrame, folder: str, end_id: int = END_OF_DOCUMENT) -> DataFrame:
+def tokenised(docs: DataFrame, folder: str, end_id: int = END_OF_DOCUMENT,
+              cached_pieces: int = CACHED_PIECES) -> DataFrame:
     """Write the documents' token files, read them back and describe every document in them."""
-    shards = write_token_files(docs, folder, tokenizer_path(), end_id)
+    shards = write_token_files(docs, folder, tokenizer_path(), end_id, cached_pieces)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -57,7 +57,8 @@ class Encoder:
     memory is bounded.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
+        self.cached_pieces = cached_pieces
         self.tokenizer = Tokenizer.from_file(path)
         self.words = Tokenizer.from_file(path)
         self.words.normalizer = normalizers.Sequence([])
@@ -75,7 +76,7 @@ class Encoder:
         except UnicodeEncodeError:
             plain = False
         pieces = text.replace("\n", " ").split(" ")
-        if len(self.young) > CACHED_PIECES:
+        if len(self.young) > self.cached_pieces:
             self.young, self.old = {"": b""}, self.young
         self.learn(set(pieces).difference(self.young), plain)
         return b"".join(map(self.young.__getitem__, pieces))
@@ -111,10 +112,10 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, cached_pieces: int) -> Encoder:
     """One encoder per worker process, on one thread: Spark runs a worker for each core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(path)
+    return Encoder(path, cached_pieces)
 
 
 def full_path(spark: SparkSession, folder: str) -> str:
@@ -129,12 +130,16 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(local if "://" in local else f"file://{os.path.abspath(local)}")
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Write every document's ids and ``end_id`` below ``folder``; return the shard table."""
+def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
+                      cached_pieces: int = CACHED_PIECES) -> DataFrame:
+    """Write every document's ids and ``end_id`` below ``folder``; return the shard table.
+
+    A worker remembers the ids of up to twice ``cached_pieces`` words, 100,000 of which take about 13 MB.
+    """
     folder = full_path(docs.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, shard = encoder(tokenizer_path), TaskContext.get().partitionId()
+        encode, shard = encoder(tokenizer_path, cached_pieces), TaskContext.get().partitionId()
         store, base = _store(folder)
         store.create_dir(base, recursive=True)
         name, own = f"{base}/shard-{shard:06d}", f"{base}/attempt-{uuid.uuid4().hex}"
