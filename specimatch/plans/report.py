@@ -151,9 +151,9 @@ class ReportPublication:
         return (f"{self.config.subject_prefix} {as_text(self.window.start)} to "
                 f"{as_text(self.window.end)}")
 
-    def outbox_row(self) -> DataFrame:
+    def outbox_row(self, row_numbers: bool = True) -> DataFrame:
         subject = self.subject()
-        return self.digest().select(
+        return self.digest(row_numbers).select(
             F.array(*[F.lit(r) for r in self.config.recipients]).alias("recipients"),
             F.lit(subject).alias("subject"),
             F.concat(F.lit(f"<h2>{subject}</h2> <br> "), F.col("html"), F.lit(" <br>")).alias("body"),
@@ -163,16 +163,16 @@ class ReportPublication:
             F.lit(self.stamp).alias("run_stamp"),
         )
 
-    def write_outbox(self) -> str:
-        self.outbox_row().write.mode("overwrite").option(
+    def write_outbox(self, row_numbers: bool = True) -> str:
+        self.outbox_row(row_numbers).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("run_stamp").parquet(self.outbox_path)
         return self.outbox_path
 
-    def publish(self) -> "ReportPublication":
+    def publish(self, row_numbers: bool = True) -> "ReportPublication":
         self.materialize()
         self.write_csv()
-        self.write_outbox()
+        self.write_outbox(row_numbers)
         return self
 
 
@@ -202,10 +202,10 @@ def report_html_digest(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
 
 
 def message_outbox(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                   config: StudyConfig = DEFAULT_CONFIG, output_dir: str | None = None
-                   ) -> DataFrame:
-    """Compose and store the run's notification; return the outbox row of this run."""
-    pub = ReportPublication(spark, tables_dir, as_of, config, output_dir).publish()
+                   config: StudyConfig = DEFAULT_CONFIG, output_dir: str | None = None,
+                   row_numbers: bool = True) -> DataFrame:
+    """Compose and store the run's notification, its rows numbered unless told otherwise; return its outbox row."""
+    pub = ReportPublication(spark, tables_dir, as_of, config, output_dir).publish(row_numbers)
     return spark.read.parquet(pub.outbox_path).where(F.col("run_stamp").cast("string") == pub.stamp).select(
         "recipients", "subject", "body", "attachment", "report_rows"
     )

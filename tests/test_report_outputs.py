@@ -74,3 +74,11 @@ def test_digest_numbers_rows_from_zero(spark, sf001, out_dir):
     for i in range(html.rows):
         assert f"<tr><th>{i}</th>" in html.html
     assert f"<tr><th>{html.rows}</th>" not in html.html
+
+
+def test_message_without_row_numbers(spark, sf001, out_dir):
+    numbered = report.message_outbox(spark, sf001, RANGE_RUN, output_dir=out_dir).first()
+    plain = report.message_outbox(spark, sf001, RANGE_RUN, output_dir=out_dir, row_numbers=False).first()
+    assert numbered.report_rows == plain.report_rows > 0
+    assert "<tr><th>0</th>" in numbered.body and "<tr><th>0</th>" not in plain.body
+    assert "<table><tr><th>patient_name</th>" in plain.body
