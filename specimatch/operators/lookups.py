@@ -76,16 +76,29 @@ def plain_long_text(long_text: DataFrame) -> DataFrame:
     return long_text.select("long_text_id", plain_text("long_text").alias("plain_text"))
 
 
-def attach_plain_text(df: DataFrame, id_col: str, out_col: str, long_text: DataFrame) -> DataFrame:
+def join_texts(df: DataFrame, texts: DataFrame, id_col: str = "long_text_id",
+               row_id: str = "perform_result_id") -> DataFrame:
+    """Add the columns of ``texts`` but its ``long_text_id`` to every row; ids 0 or below have no text.
+
+    Most rows have none, and their common id would bring them all to one task.
+    They get unmatched negative keys instead, spread by ``row_id``.
+    """
+    key, wanted = _fresh("text"), _fresh("wanted")
+    side = texts.where("long_text_id > 0").withColumnRenamed("long_text_id", key)
+    spread = f"CASE WHEN {id_col} > 0 THEN {id_col} ELSE -1 - pmod(xxhash64({row_id}), 1000000) END"
+    return df.withColumn(wanted, F.expr(spread)).join(side, F.expr(f"{wanted} = {key}"), "left").drop(key, wanted)
+
+
+def attach_plain_text(df: DataFrame, id_col: str, out_col: str, long_text: DataFrame,
+                      row_id: str = "perform_result_id") -> DataFrame:
     """Plain narrative for ``id_col``; ids 0 or below are never looked up.
 
     The raw text is joined first and converted after, so only the narratives
     the rows refer to are parsed, not the whole text table.
     """
-    key, raw = _fresh("text"), _fresh("raw")
-    side = long_text.selectExpr(f"long_text_id AS {key}", f"long_text AS {raw}")
-    joined = df.join(side, F.expr(f"{id_col} = {key} AND {id_col} > 0"), "left")
-    return joined.withColumn(out_col, plain_text(raw)).drop(key, raw)
+    raw = _fresh("raw")
+    joined = join_texts(df, long_text.selectExpr("long_text_id", f"long_text AS {raw}"), id_col, row_id)
+    return joined.withColumn(out_col, plain_text(raw)).drop(raw)
 
 
 def mrn_candidates(person_alias: DataFrame) -> DataFrame:
