@@ -26,6 +26,7 @@ UNIT, CBC_ORDER, MICRO_ORDER, ASSAY, FACILITY = "unit", "cbc_order", "micro_orde
 COLUMNS = {UNIT: "loc_nurse_unit_cd", CBC_ORDER: "catalog_cd", MICRO_ORDER: "catalog_cd",
            ASSAY: "task_assay_cd", FACILITY: "patient_fac_cd"}
 OPTIONAL = (ASSAY, FACILITY)
+PARTS = 64  # over which the rows of one code are dealt out
 
 
 def hourly_windows(run_log: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -61,20 +62,30 @@ def codes(study_lists: DataFrame, name: str) -> DataFrame:
         "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to"))
 
 
-def ever_listed(rows: DataFrame, study_lists: DataFrame, *names: str) -> DataFrame:
-    """Rows whose codes were on each of the lists at any time."""
+def on_lists(rows: DataFrame, study_lists: DataFrame, names: tuple[str, ...], spread_by: str,
+             valid: str = "true") -> DataFrame:
+    """Rows whose codes are on each of the lists in an entry that is ``valid``.
+
+    A few codes cover most rows.  Each code is listed once per part, and the
+    values of ``spread_by`` deal its rows out to the parts, so no task gets them all.
+    """
+    rows = rows.withColumn("part", F.expr(f"pmod(xxhash64({spread_by}), {PARTS})"))
     for name in names:
-        rows = rows.join(codes(study_lists, name), F.col(COLUMNS[name]).eqNullSafe(F.col("listed_code")), "left_semi")
-    return rows
+        listed = codes(study_lists, name).withColumn("listed_part", F.expr(f"explode(sequence(0L, {PARTS - 1}L))"))
+        same = F.col(COLUMNS[name]).eqNullSafe(F.col("listed_code")) & (F.col("part") == F.col("listed_part"))
+        rows = rows.join(listed, same & F.expr(valid), "left_semi")
+    return rows.drop("part")
+
+
+def ever_listed(rows: DataFrame, study_lists: DataFrame, *names: str, spread_by: str = "in_lab_dt_tm") -> DataFrame:
+    """Rows whose codes were on each of the lists at any time."""
+    return on_lists(rows, study_lists, names, spread_by)
 
 
 def listed_at_run(rows: DataFrame, study_lists: DataFrame, *names: str) -> DataFrame:
     """Run-tagged rows whose codes are on each of the lists at the run time."""
-    valid = F.expr(f"(valid_from IS NULL OR valid_from <= {RUN_AS_OF}) AND (valid_to IS NULL OR valid_to > {RUN_AS_OF})")
-    for name in names:
-        same = F.col(COLUMNS[name]).eqNullSafe(F.col("listed_code"))
-        rows = rows.join(codes(study_lists, name), same & valid, "left_semi")
-    return rows
+    return on_lists(rows, study_lists, names, "in_lab_dt_tm", f"(valid_from IS NULL OR valid_from <= {RUN_AS_OF}) "
+                    f"AND (valid_to IS NULL OR valid_to > {RUN_AS_OF})")
 
 
 def replay_run_log(tables: LabTables, run_log: DataFrame, study_lists: DataFrame,
@@ -87,13 +98,15 @@ def replay_run_log(tables: LabTables, run_log: DataFrame, study_lists: DataFrame
     """
     windows = hourly_windows(run_log, config)
     people = tables.person.selectExpr("person_id", "name_full_formatted AS patient_name")
-    units = ever_listed(tables.encounter.select("encntr_id", "loc_nurse_unit_cd"), study_lists, UNIT)
+    units = ever_listed(tables.encounter.select("encntr_id", "loc_nurse_unit_cd"), study_lists, UNIT,
+                        spread_by="encntr_id")
 
     def events(order: str) -> DataFrame:
         return ever_listed(tables.events, study_lists, order, FACILITY).join(units, "encntr_id").join(
             people, F.col("patient_id") == F.col("person_id"))
 
-    results = result_rows(events(CBC_ORDER), ever_listed(tables.lab_result, study_lists, ASSAY), tables, config)
+    assays = ever_listed(tables.lab_result, study_lists, ASSAY, spread_by="result_id")
+    results = result_rows(events(CBC_ORDER), assays, tables, config)
     cbc = listed_at_run(assign_runs(results, windows), study_lists, CBC_ORDER, FACILITY, UNIT, ASSAY)
     micro = listed_at_run(assign_runs(events(MICRO_ORDER), windows), study_lists, MICRO_ORDER, FACILITY, UNIT)
     return public_report(match_wide(unique_cbc(cbc, tables), unique_micro(micro, tables, config), config), with_run=True)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specimatch.operators.lookups import attach_plain_text
+from specimatch.plans.run_log import CBC_ORDER, ever_listed, listed_at_run
 
 
 @pytest.fixture()
@@ -34,3 +35,15 @@ def test_performances_without_a_text_are_spread(shuffled):
         (6, "six"), (7, "seven"), (8, None), (0, None), (-5, None), (None, None)}
     assert found.count() == 1000
     assert largest_share(found) < 0.3
+
+
+def test_rows_of_a_frequent_code_are_spread(shuffled):
+    rows = shuffled.range(1000).selectExpr(
+        "TIMESTAMP_NTZ '2024-01-15 12:00:00' + make_dt_interval(0, 0, id) AS in_lab_dt_tm", "if(id < 10, 2, 1) AS catalog_cd",
+        "TIMESTAMP_NTZ '2024-01-16 12:00:00' AS run_as_of")
+    lists = shuffled.createDataFrame([("cbc_order", 1, None, None), ("cbc_order", 1, None, None)],
+                                     "list string, code long, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    for found in (ever_listed(rows, lists, CBC_ORDER), listed_at_run(rows, lists, CBC_ORDER)):
+        assert found.columns == rows.columns
+        assert found.count() == 990
+        assert largest_share(found) < 0.3
