@@ -34,6 +34,7 @@ from specimatch.operators.extracts import (
     results_between,
 )
 from specimatch.operators.filters import study_order_events
+from specimatch.operators.lookups import join_texts
 from specimatch.operators.runs import (
     RUN_AS_OF,
     RUN_AT_UTC,
@@ -61,6 +62,13 @@ def schedule_report_wide(tables: LabTables, schedule: DaySchedule,
                       micro_extract_wide(tagged, tables, config), config)
 
 
+def performances_with_texts(tables: LabTables) -> DataFrame:
+    """Every performance with a hash of its narrative; the text's id leads, as in the marks of days stored before."""
+    texts = tables.long_text.select("long_text_id", F.xxhash64("long_text").alias("text_hash"))
+    return join_texts(tables.perform_result, texts).select(
+        "long_text_id", *[c for c in tables.perform_result.columns if c != "long_text_id"], "text_hash")
+
+
 def day_marks(tables: LabTables, schedule: DaySchedule, config: StudyConfig) -> dict[date, str]:
     """Per day of the schedule: a text that changes with any row its reports may depend on.
 
@@ -78,11 +86,10 @@ def day_marks(tables: LabTables, schedule: DaySchedule, config: StudyConfig) ->
 
     events = study_order_events(assign_day_schedule(tables.events, schedule, config.zone), config.study_orders,
                                 config).withColumn("run_date", F.to_date(RUN_AS_OF))
-    texts = tables.long_text.select("long_text_id", F.xxhash64("long_text").alias("text_hash"))
     parts = part("encounter", "encntr_id", tables.encounter)
     for more in (part("person", "person_id", tables.person), part("person", "person_id", tables.person_alias),
                  part("result", "result_id", tables.lab_result),
-                 part("result", "result_id", tables.perform_result.join(texts, "long_text_id", "left"))):
+                 part("result", "result_id", performances_with_texts(tables))):
         parts = parts.unionByName(more)
     led_to = events.selectExpr("run_date", """inline(array(
         struct('encounter' AS kind, encntr_id AS id), struct('person' AS kind, patient_id AS id),

@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specimatch.operators.lookups import attach_plain_text
+from specimatch.plans.backfill_jobs import performances_with_texts
+from specimatch.plans.common import load_tables
 from specimatch.plans.run_log import CBC_ORDER, ever_listed, listed_at_run
+from tests.made_up import Lab
 
 
 @pytest.fixture()
@@ -47,3 +50,13 @@ def test_rows_of_a_frequent_code_are_spread(shuffled):
         assert found.columns == rows.columns
         assert found.count() == 990
         assert largest_share(found) < 0.3
+
+
+def test_narratives_of_marked_performances_are_spread(shuffled, tmp_path):
+    lab = Lab()
+    result = lab.cbc(lab.person("A"), "A1", "15 12:00")
+    for _ in range(400):
+        lab.perform(result, "7", "15 13:00")
+    found = performances_with_texts(load_tables(shuffled, lab.write(shuffled, str(tmp_path))))
+    assert found.count() == 401
+    assert largest_share(found) < 0.3
