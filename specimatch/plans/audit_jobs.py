@@ -23,6 +23,8 @@ from specimatch.plans.common import load_tables, output_root
 from specimatch.sources.schemas import EVENT_COLUMNS
 from specimatch.sources.tables import read_table
 
+PARTS = 8  # over which the events of one key are dealt out
+
 
 def _keys(df: DataFrame, col: str, alias: str, unique: bool = True) -> DataFrame:
     """Key column of a lookup side; tables promised unique on it need no distinct."""
@@ -30,17 +32,27 @@ def _keys(df: DataFrame, col: str, alias: str, unique: bool = True) -> DataFrame
     return keys if unique else keys.distinct()
 
 
+def _attach_partner(events: DataFrame, col: str, table: DataFrame, key: str, out_col: str) -> DataFrame:
+    """Add the unique ``key`` of ``table`` that equals ``col``, NULL where it is missing.
+
+    The table grows with the events, so every task holds only its share of it.
+    A control patient has a tenth of all events: the events of one key are dealt
+    out to parts, each with its own copy of the key.
+    """
+    keys = table.selectExpr(f"{key} AS {out_col}", f"explode(sequence(0L, {PARTS - 1}L)) AS __key_part")
+    part = F.expr(f"pmod(xxhash64(in_lab_dt_tm, accession_nbr), {PARTS})")
+    return events.withColumn("__part", part).join(
+        keys.hint("shuffle_hash"), (F.col(col) == F.col(out_col)) & (F.col("__part") == F.col("__key_part")), "left"
+    ).drop("__part", "__key_part")
+
+
 def orphan_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event rows whose encounter, person, result or performance is missing, by reason."""
     t = load_tables(spark, tables_dir)
-    df = (
-        t.events.select("encntr_id", "patient_id", "result_id")
-        .join(_keys(t.encounter, "encntr_id", "__e"), F.col("encntr_id") == F.col("__e"), "left")
-        .join(_keys(t.person, "person_id", "__p"), F.col("patient_id") == F.col("__p"), "left")
-        .join(_keys(t.lab_result, "result_id", "__r"), F.col("result_id") == F.col("__r"), "left")
-        .join(_keys(t.perform_result, "result_id", "__f", unique=False),
-              F.col("__r") == F.col("__f"), "left")
-    )
+    df = _attach_partner(t.events, "encntr_id", t.encounter, "encntr_id", "__e")
+    df = _attach_partner(df, "patient_id", t.person, "person_id", "__p")
+    df = df.join(_keys(t.lab_result, "result_id", "__r"), F.col("result_id") == F.col("__r"), "left")
+    df = df.join(_keys(t.perform_result, "result_id", "__f", unique=False), F.col("__r") == F.col("__f"), "left")
     counts = df.agg(
         F.count_if(F.col("__e").isNull()).alias("no_encounter"),
         F.count_if(F.col("__p").isNull()).alias("no_person"),
@@ -188,12 +200,10 @@ LOAD_RULES = ("no_arrival", "no_accession", "no_encounter", "no_person", "unknow
 def classify_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event row with the load rules it breaks (empty when clean)."""
     t = load_tables(spark, tables_dir)
-    df = (
-        t.events
-        .join(_keys(t.encounter, "encntr_id", "__e"), F.col("encntr_id") == F.col("__e"), "left")
-        .join(_keys(t.person, "person_id", "__p"), F.col("patient_id") == F.col("__p"), "left")
-        .join(_keys(t.code_value, "code_value", "__o"), F.col("catalog_cd") == F.col("__o"), "left")
-    )
+    df = _attach_partner(t.events, "encntr_id", t.encounter, "encntr_id", "__e")
+    df = _attach_partner(df, "patient_id", t.person, "person_id", "__p")
+    orders = F.broadcast(_keys(t.code_value, "code_value", "__o"))  # a dictionary of fixed size
+    df = df.join(orders, F.col("catalog_cd") == F.col("__o"), "left")
     reasons = F.expr(
         "filter(array("
         "CASE WHEN in_lab_dt_tm IS NULL THEN 'no_arrival' END, "

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specimatch.operators.lookups import attach_plain_text
+from specimatch.plans.audit_jobs import classify_events
 from specimatch.plans.backfill_jobs import performances_with_texts
 from specimatch.plans.common import load_tables
 from specimatch.plans.run_log import CBC_ORDER, ever_listed, listed_at_run
-from tests.made_up import Lab
+from tests.made_up import CBC, Lab
 
 
 @pytest.fixture()
@@ -60,3 +61,16 @@ def test_narratives_of_marked_performances_are_spread(shuffled, tmp_path):
     found = performances_with_texts(load_tables(shuffled, lab.write(shuffled, str(tmp_path))))
     assert found.count() == 401
     assert largest_share(found) < 0.3
+
+
+def test_events_of_one_busy_patient_are_spread(shuffled, tmp_path):
+    lab = Lab()
+    control = lab.person("Control")
+    for n in range(400):
+        lab.event(control, f"C{n}", "15 12:00", CBC)
+    lab.event((1, 2), "lost", "15 12:00", CBC)
+    found = classify_events(shuffled, lab.write(shuffled, str(tmp_path)))
+    assert [(r["accession_nbr"], r["reasons"]) for r in found.where("size(reasons) > 0").collect()] == [
+        ("lost", ["no_encounter", "no_person"])]
+    assert found.count() == 401
+    assert largest_share(found) < 0.5
